@@ -125,12 +125,14 @@ def yyyymmdd(c: Column | str) -> Column:
 
 def month_name(c: Column | str) -> Column:
     """Full English month name, independent of locale settings."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(col_of(c)))
+    d = col_of(c)
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(d)))
 
 
 def day_name(c: Column | str) -> Column:
     """Full English weekday name, independent of locale settings."""
-    return F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.dayofweek(col_of(c)))
+    d = col_of(c)
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.dayofweek(d)))
 
 
 def first_day_of_month(c: Column | str) -> Column:

@@ -55,9 +55,19 @@ def quality_report(df: DataFrame, unique_keys: list[str], required: list[str]) -
     return out
 
 
-def require_valid(df: DataFrame, unique_keys: list[str], required: list[str]) -> None:
-    """Raise ``ValueError`` listing every failing check; return quietly otherwise."""
-    failing = [(r["check_name"], r["failing_rows"])
-               for r in quality_report(df, unique_keys, required).where("failing_rows > 0").collect()]
+def require_valid(df: DataFrame, unique_keys: list[str], required: list[str]) -> int:
+    """Check, in one aggregation, that every ``unique_keys`` column is unique and no
+    ``required`` column holds a NULL; raise ``ValueError`` naming every failing check.
+    Returns the row count."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_distinct(k).alias(f"_u{i}") for i, k in enumerate(unique_keys)],
+        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(required)],
+    ).first()
+    rows = row["_rows"]
+    failing = [f"duplicate_{k}={rows - row[f'_u{i}']}" for i, k in enumerate(unique_keys)
+               if row[f"_u{i}"] != rows and row[f"_u{i}"] is not None]
+    failing += [f"null_{c}={row[f'_n{i}']}" for i, c in enumerate(required) if row[f"_n{i}"]]
     if failing:
-        raise ValueError("data-quality checks failed: " + ", ".join(f"{n}={c}" for n, c in failing))
+        raise ValueError("data-quality checks failed: " + ", ".join(failing))
+    return rows

@@ -4,9 +4,11 @@ business-day counters.
 The build is one plan. Per-date attributes are column expressions; the counters and
 business-day bounds are window aggregates over month, quarter and year. Every window
 is partitioned by ``year`` first (plus the request key when several calendars are
-built together), so one hash exchange serves all of them. The range is padded to
-whole years before the windows run and trimmed after, so a partial range carries
-the values of whole periods.
+built together). Only the year rows are shuffled: they are hash-partitioned by
+``(key, year)`` and the days are generated inside those partitions, so the windows
+find their input already clustered. The range is padded to whole years before the
+windows run and trimmed after, so a partial range carries the values of whole
+periods.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 
 from datedim.functions import dates as D
 from datedim.functions import holidays as H
-from datedim.sources.series import as_date, date_range, padded_sequence
+from datedim.sources.series import as_date, date_range, whole_years, whole_years_of
 
 # (name, type, nullable, description) of every dimension column, in table order.
 CALENDAR_COLUMNS: list[tuple[str, T.DataType, bool, str]] = [
@@ -115,11 +117,12 @@ def add_day_attributes(days: DataFrame, mask: int | Column, week_scheme: str | C
                        date_col: str = "calendar_date") -> DataFrame:
     """Per-date columns of the dimension, plus a helper ``_business`` flag."""
     d = F.col(date_col)
+    year = {} if "year" in days.columns else {"year": D.year(d)}
     return days.withColumns({
+        **year,
         "is_weekend": D.is_weekend(d),
         "is_holiday": H.is_holiday(d, mask),
         "is_leap_year": D.is_leap_year(d),
-        "year": D.year(d),
         "quarter": D.quarter(d),
         "month": D.month(d),
         "week": D.week(d, week_scheme),
@@ -144,7 +147,8 @@ def add_period_counters(days: DataFrame, keys: list[str] | None = None,
                         date_col: str = "calendar_date") -> DataFrame:
     """Business-day number and count per month, and first/last business day of month,
     quarter and year, from the ``_business`` flag. ``days`` must hold exactly one row
-    per date over whole years (per key)."""
+    per date over whole years (per key); when it is already clustered by
+    ``(keys, year)`` the windows add no shuffle."""
     keys = list(keys or [])
     d, biz = F.col(date_col), F.col("_business")
     by_year = [*keys, "year"]
@@ -154,8 +158,7 @@ def add_period_counters(days: DataFrame, keys: list[str] | None = None,
     running = w_month.orderBy(d).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     biz_date = F.when(biz, d)
     return (
-        days.repartition(*[F.col(k) for k in by_year])
-        .withColumns({
+        days.withColumns({
             "business_day_of_month": F.when(biz, F.count_if(biz).over(running)).cast("smallint"),
             "business_days_in_month": F.count_if(biz).over(w_month).cast("smallint"),
             "first_business_day_of_month": F.min(biz_date).over(w_month),
@@ -177,7 +180,7 @@ def _select_calendar(df: DataFrame, key: str | None = None) -> DataFrame:
 
 def build_calendar(spark: SparkSession, spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
     """The dimension for one calendar spec: one row per date in ``spec.start..spec.end``."""
-    days = date_range(spark, spec.padded_start, spec.padded_end)
+    days = whole_years(spark, spec.start.year, spec.end.year)
     full = add_period_counters(add_day_attributes(days, spec.mask, spec.week_scheme))
     trimmed = full.where(F.col("calendar_date").between(F.lit(spec.start), F.lit(spec.end)))
     return _select_calendar(trimmed)
@@ -190,14 +193,14 @@ def build_calendars(requests: DataFrame, key: str = "config_id") -> DataFrame:
     requests that passed validation. Masks and schemes are read per row, so many
     calendars share the same code and the same exchange on ``(key, year)``.
     """
-    days = requests.select(
+    slim = requests.select(
         F.col(key),
         F.col("start_date").alias("_start"),
         F.col("end_date").alias("_end"),
         F.col("holiday_mask").cast("bigint").alias("_mask"),
         D.week_scheme_col("week_scheme").alias("_scheme"),
-        F.explode(padded_sequence(F.col("start_date"), F.col("end_date"))).alias("calendar_date"),
     )
+    days = whole_years_of(slim, [key], start="_start", end="_end")
     full = add_period_counters(add_day_attributes(days, F.col("_mask"), F.col("_scheme")), keys=[key])
     trimmed = full.where(F.col("calendar_date").between(F.col("_start"), F.col("_end")))
     return _select_calendar(trimmed, key=key)
@@ -218,7 +221,10 @@ def cumulative_business_days(spark: SparkSession, spec: CalendarSpec = US_BANK_C
     The running count is computed within each year, then shifted by the totals of
     earlier years, so only the one-row-per-year offsets need an unpartitioned window.
     """
-    flags = business_day_flags(spark, spec)
+    d = F.col("calendar_date")
+    flags = whole_years(spark, spec.start.year, spec.end.year).where(
+        d.between(F.lit(spec.start), F.lit(spec.end))).select(
+        d, "year", H.is_business_day(d, spec.mask).alias("is_business_day"))
     biz = F.col("is_business_day")
     in_year = flags.withColumn(
         "_in_year",

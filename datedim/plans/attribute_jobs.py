@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from datedim.functions import dates as D
 from datedim.functions import holidays as H
+from datedim.plans.calendar_sql import with_calendar
 from datedim.sources.tables import read_input
 
 
@@ -111,3 +112,106 @@ def business_day_filter(spark: SparkSession, root: str) -> DataFrame:
     orders = read_input(spark, root, "orders")
     d = D.to_date("o_orderdate")
     return orders.where(D.in_range(d) & H.is_business_day(d, H.US_BANK))
+
+
+# DuckDB SQL stating each job's result (tables registered as views under their names).
+HOLIDAY_NAME_CASE_SQL = """CASE
+    WHEN month({d}) = 1 AND day({d}) = 1 THEN 'New Year''s Day'
+    WHEN month({d}) = 12 AND day({d}) = 31 AND isodow({d}) = 5 THEN 'New Year''s Day'
+    WHEN month({d}) = 1 AND day({d}) = 2 AND isodow({d}) = 1 THEN 'New Year''s Day'
+    WHEN month({d}) = 1 AND isodow({d}) = 1 AND day({d}) BETWEEN 15 AND 21 THEN 'Martin Luther King Jr. Day'
+    WHEN month({d}) = 5 AND isodow({d}) = 1 AND day({d}) > day(last_day({d})) - 7 THEN 'Memorial Day'
+    WHEN month({d}) = 7 AND day({d}) = 4 THEN 'Independence Day'
+    WHEN month({d}) = 7 AND day({d}) = 3 AND isodow({d}) = 5 THEN 'Independence Day'
+    WHEN month({d}) = 7 AND day({d}) = 5 AND isodow({d}) = 1 THEN 'Independence Day'
+    WHEN month({d}) = 9 AND isodow({d}) = 1 AND day({d}) <= 7 THEN 'Labor Day'
+    WHEN month({d}) = 11 AND isodow({d}) = 4 AND day({d}) BETWEEN 22 AND 28 THEN 'Thanksgiving Day'
+    WHEN month({d}) = 12 AND day({d}) = 25 THEN 'Christmas'
+    WHEN month({d}) = 12 AND day({d}) = 24 AND isodow({d}) = 5 THEN 'Christmas'
+    WHEN month({d}) = 12 AND day({d}) = 26 AND isodow({d}) = 1 THEN 'Christmas'
+    WHEN month({d}) = 11 AND day({d}) = 11 THEN 'Veterans Day'
+    WHEN month({d}) = 11 AND day({d}) = 10 AND isodow({d}) = 5 THEN 'Veterans Day'
+    WHEN month({d}) = 11 AND day({d}) = 12 AND isodow({d}) = 1 THEN 'Veterans Day'
+    WHEN month({d}) = 2 AND isodow({d}) = 1 AND day({d}) BETWEEN 15 AND 21 THEN 'Presidents Day'
+    WHEN month({d}) = 10 AND isodow({d}) = 1 AND day({d}) BETWEEN 8 AND 14 THEN 'Columbus Day'
+END"""
+
+DATE_PARTS_SQL = """
+SELECT entry_id, posting_date,
+       CAST(year(posting_date) AS SMALLINT) AS year, CAST(quarter(posting_date) AS SMALLINT) AS quarter,
+       CAST(month(posting_date) AS SMALLINT) AS month, CAST(day(posting_date) AS SMALLINT) AS day
+FROM ledger_entries
+"""
+
+WEEK_OF_YEAR_SQL = """
+SELECT event_id, CAST(ts AS DATE) AS event_date,
+       CAST((dayofyear(CAST(ts AS DATE)) + isodow(make_date(year(ts), 1, 1)) % 7 - 1) // 7 + 1 AS SMALLINT) AS week_us,
+       CAST(weekofyear(CAST(ts AS DATE)) AS SMALLINT) AS week_iso
+FROM events
+"""
+
+DAY_OF_WEEK_SQL = """
+SELECT event_id, CAST(ts AS DATE) AS event_date,
+       CAST(isodow(ts) % 7 + 1 AS SMALLINT) AS day_of_week_us, CAST(isodow(ts) AS SMALLINT) AS day_of_week_iso
+FROM events
+"""
+
+WEEKEND_FLAG_SQL = """
+SELECT ticket_id, CAST(opened_at AS DATE) AS opened_date, isodow(opened_at) >= 6 AS is_weekend
+FROM service_tickets
+"""
+
+LEAP_YEAR_FLAG_SQL = """
+SELECT entry_id, posting_date,
+       (year(posting_date) % 4 = 0 AND year(posting_date) % 100 <> 0) OR year(posting_date) % 400 = 0
+           AS is_leap_year
+FROM ledger_entries
+"""
+
+DATE_KEYS_SQL = """
+SELECT entry_id, posting_date,
+       CAST(year(posting_date) * 100 + month(posting_date) AS INTEGER) AS yyyymm,
+       CAST(year(posting_date) * 10000 + month(posting_date) * 100 + day(posting_date) AS INTEGER) AS yyyymmdd
+FROM ledger_entries
+"""
+
+DATE_NAMES_SQL = """
+SELECT event_id, CAST(ts AS DATE) AS event_date, strftime(ts, '%B') AS month_name, strftime(ts, '%A') AS day_name
+FROM events
+"""
+
+MONTH_BOUNDS_SQL = """
+SELECT entry_id, value_date, CAST(date_trunc('month', value_date) AS DATE) AS first_day_of_month,
+       CAST(last_day(value_date) AS DATE) AS last_day_of_month
+FROM ledger_entries
+"""
+
+QUARTER_BOUNDS_SQL = """
+SELECT ticket_id, CAST(resolved_at AS DATE) AS resolved_date,
+       CAST(date_trunc('quarter', resolved_at) AS DATE) AS first_day_of_quarter,
+       CAST(date_trunc('quarter', resolved_at) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS last_day_of_quarter
+FROM service_tickets
+"""
+
+YEAR_BOUNDS_SQL = """
+SELECT o_orderkey, CAST(o_orderdate AS DATE) AS order_date,
+       make_date(year(o_orderdate), 1, 1) AS first_day_of_year, make_date(year(o_orderdate), 12, 31) AS last_day_of_year
+FROM orders
+"""
+
+HOLIDAY_FLAG_SQL = f"""
+SELECT entry_id, posting_date,
+       CASE WHEN posting_date IS NOT NULL THEN ({HOLIDAY_NAME_CASE_SQL.format(d="posting_date")}) IS NOT NULL END
+           AS is_holiday
+FROM ledger_entries
+"""
+
+HOLIDAY_NAME_SQL = f"""
+SELECT event_id, CAST(ts AS DATE) AS event_date, {HOLIDAY_NAME_CASE_SQL.format(d="CAST(ts AS DATE)")} AS holiday_name
+FROM events
+"""
+
+BUSINESS_DAY_FILTER_SQL = with_calendar("""
+SELECT o.* FROM orders AS o JOIN calendar AS c ON c.calendar_date = CAST(o.o_orderdate AS DATE)
+WHERE c.is_business_day
+""")

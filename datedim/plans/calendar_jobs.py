@@ -24,7 +24,7 @@ from datedim.operators.update import update_from
 from datedim.sources import store
 from datedim.sources.calendar_store import UNIQUE_KEYS, build_and_store, read_calendar, schema_catalog
 from datedim.sources.configs import invalid_configs, request_range, request_spec, valid_configs
-from datedim.sources.series import date_range
+from datedim.sources.series import date_range, whole_years_of
 from datedim.sources.tables import read_input
 from datedim.sources.workspace import job_output
 
@@ -145,11 +145,10 @@ def date_range_series(spark: SparkSession, root: str, request: str = STANDARD_RE
 
 def holiday_dates_by_config(spark: SparkSession, root: str) -> DataFrame:
     """Holiday dates each valid request selects within its own range."""
-    valid = valid_configs(configs(spark, root))
-    days = valid.select(
-        "config_id", F.col("holiday_mask").cast("bigint").alias("_mask"),
-        F.explode(F.sequence("start_date", "end_date")).alias("calendar_date"),
-    )
+    valid = valid_configs(configs(spark, root)).select(
+        "config_id", "start_date", "end_date", F.col("holiday_mask").cast("bigint").alias("_mask"))
+    days = whole_years_of(valid, ["config_id"]).where(
+        F.col("calendar_date").between(F.col("start_date"), F.col("end_date")))
     return holiday_rows(days, F.col("_mask")).select("config_id", "calendar_date", "rule_bit", "holiday_name")
 
 

@@ -20,6 +20,7 @@ from datedim.operators.densify import densify
 from datedim.operators.enrich import enrich
 from datedim.operators.periods import per_business_day, period_report
 from datedim.sources import store
+from datedim.plans.calendar_sql import business_days_expr, with_calendar
 from datedim.sources.tables import LEDGER_SCHEMA, read_declared, read_input
 from datedim.sources.workspace import job_output, table_path
 
@@ -209,3 +210,134 @@ def approx_active_accounts_per_business_day(spark: SparkSession, root: str) -> D
         F.count(F.lit(1)).cast("bigint").alias("entries"),
         F.approx_count_distinct("account_id", rsd=0.01).cast("bigint").alias("accounts_estimate"),
     )
+
+
+# DuckDB SQL stating each job's result (tables registered as views under their names).
+# Copies of an entry are identical, so "any row per entry_id" is the deduplicated ledger.
+ONCE_PER_ENTRY_SQL = """entries AS (
+    SELECT * FROM ledger_entries QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY batch_id) = 1
+)"""
+
+LEDGER_DUPLICATE_ENTRIES_SQL = """
+SELECT entry_id, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT (entry_id, account_id, posting_date, value_date, booked_at, amount, currency,
+                            entry_kind, memo, batch_id)) AS BIGINT) AS versions
+FROM ledger_entries GROUP BY entry_id HAVING count(*) > 1
+"""
+
+LEDGER_NULL_COUNTS_SQL = """
+SELECT column_name, CAST(null_count AS BIGINT) AS null_count, CAST(total_rows AS BIGINT) AS total_rows FROM (
+    UNPIVOT (
+        SELECT count(*) AS total_rows,
+               count(*) - count(entry_id) AS entry_id, count(*) - count(account_id) AS account_id,
+               count(*) - count(posting_date) AS posting_date, count(*) - count(value_date) AS value_date,
+               count(*) - count(booked_at) AS booked_at, count(*) - count(amount) AS amount,
+               count(*) - count(currency) AS currency, count(*) - count(entry_kind) AS entry_kind,
+               count(*) - count(memo) AS memo, count(*) - count(batch_id) AS batch_id
+        FROM ledger_entries
+    ) ON entry_id, account_id, posting_date, value_date, booked_at, amount, currency, entry_kind, memo, batch_id
+    INTO NAME column_name VALUE null_count
+)
+"""
+
+ENRICH_LEDGER_BY_POSTING_DATE_SQL = with_calendar("""
+SELECT l.entry_id, l.account_id, l.posting_date, l.amount, l.currency, c.yyyymm, c.is_weekend, c.is_holiday,
+       c.holiday_name, c.business_day_of_month, c.business_days_in_month, c.last_business_day_of_month
+FROM ledger_entries AS l LEFT JOIN calendar AS c ON c.calendar_date = l.posting_date
+""")
+
+LEDGER_BOOKING_LAG_BUSINESS_DAYS_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL}
+SELECT e.entry_id, e.posting_date, CAST(e.booked_at AS DATE) AS booked_date,
+       CAST({business_days_expr('ca', 'cb')} AS INTEGER) AS lag_business_days
+FROM entries AS e
+LEFT JOIN calendar AS ca ON ca.calendar_date = e.posting_date
+LEFT JOIN calendar AS cb ON cb.calendar_date = CAST(e.booked_at AS DATE)
+""")
+
+QUARTERLY_LEDGER_REPORT_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL},
+quarters AS (SELECT year, quarter, CAST(count(*) FILTER (WHERE is_business_day) AS SMALLINT) AS business_days
+             FROM calendar GROUP BY year, quarter),
+agg AS (
+    SELECT CAST(year(posting_date) AS SMALLINT) AS year, CAST(quarter(posting_date) AS SMALLINT) AS quarter,
+           upper(trim(currency)) AS currency, count(*) AS entries,
+           CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount
+    FROM entries WHERE posting_date BETWEEN DATE '1900-01-01' AND DATE '2099-12-31' GROUP BY 1, 2, 3
+)
+SELECT a.year, a.quarter, a.currency, CAST(a.entries AS BIGINT) AS entries, a.total_amount, q.business_days,
+       CAST(a.total_amount AS DOUBLE) / q.business_days AS amount_per_business_day
+FROM agg AS a JOIN quarters AS q USING (year, quarter)
+""")
+
+MONTHLY_ACCOUNT_TOTALS_DENSE_SQL = f"""
+WITH {ONCE_PER_ENTRY_SQL},
+monthly AS (
+    SELECT account_id, upper(trim(currency)) AS currency, CAST(date_trunc('month', posting_date) AS DATE) AS month,
+           count(*) AS entries, CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount
+    FROM entries WHERE posting_date BETWEEN DATE '1900-01-01' AND DATE '2099-12-31' GROUP BY 1, 2, 3
+),
+spans AS (SELECT account_id, currency, min(month) AS lo, max(month) AS hi FROM monthly GROUP BY 1, 2),
+grid AS (
+    SELECT s.account_id, s.currency, CAST(g.m AS DATE) AS month
+    FROM spans AS s, generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 MONTH) AS g(m)
+)
+SELECT g.account_id, g.currency, CAST(year(g.month) * 100 + month(g.month) AS INTEGER) AS yyyymm,
+       CAST(coalesce(m.entries, 0) AS BIGINT) AS entries,
+       CAST(coalesce(m.total_amount, 0) AS DECIMAL(28, 2)) AS total_amount,
+       m.month IS NULL AS is_filled
+FROM grid AS g LEFT JOIN monthly AS m
+  ON m.account_id = g.account_id AND m.currency IS NOT DISTINCT FROM g.currency AND m.month = g.month
+"""
+
+LEDGER_BUSINESS_DAY_OF_MONTH_PROFILE_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL}
+SELECT c.business_day_of_month, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(DISTINCT e.account_id) AS BIGINT) AS accounts, CAST(count(DISTINCT c.yyyymm) AS BIGINT) AS months
+FROM entries AS e JOIN calendar AS c ON c.calendar_date = e.posting_date
+GROUP BY 1
+""")
+
+LEDGER_LAST_BUSINESS_DAY_ENTRIES_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL}
+SELECT e.entry_id, e.account_id, e.posting_date, e.amount, e.currency
+FROM entries AS e JOIN calendar AS c ON c.calendar_date = e.posting_date
+WHERE e.posting_date = c.last_business_day_of_month
+""")
+
+HOLIDAY_ACTIVITY_BY_YEAR_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL}
+SELECT c.year, c.holiday_name, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(DISTINCT e.account_id) AS BIGINT) AS accounts, CAST(count(DISTINCT e.posting_date) AS BIGINT) AS days
+FROM entries AS e JOIN calendar AS c ON c.calendar_date = e.posting_date
+WHERE c.is_holiday GROUP BY 1, 2
+""")
+
+LEDGER_NON_BUSINESS_VALUE_DATES_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL}
+SELECT e.entry_id, e.value_date,
+       CASE WHEN c.calendar_date IS NULL THEN 'out_of_range' WHEN c.is_holiday THEN 'holiday' ELSE 'weekend' END
+           AS reason,
+       CASE WHEN c.is_holiday THEN c.holiday_name END AS holiday_name
+FROM entries AS e LEFT JOIN calendar AS c ON c.calendar_date = e.value_date
+WHERE e.value_date IS NOT NULL AND (c.calendar_date IS NULL OR NOT c.is_business_day)
+""")
+
+LEDGER_ENRICHED_EXPORT_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL}
+SELECT e.*, c.yyyymm, c.is_business_day, c.business_day_of_month
+FROM entries AS e JOIN calendar AS c ON c.calendar_date = e.posting_date
+""")
+
+LOAD_LEDGER_ENTRIES_SQL = f"""
+WITH {ONCE_PER_ENTRY_SQL}
+SELECT * FROM entries WHERE posting_date BETWEEN DATE '1900-01-01' AND DATE '2099-12-31'
+"""
+
+ACTIVE_ACCOUNTS_PER_BUSINESS_DAY_EXACT_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL}
+SELECT e.posting_date, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(DISTINCT e.account_id) AS BIGINT) AS accounts_estimate
+FROM entries AS e JOIN calendar AS c ON c.calendar_date = e.posting_date
+WHERE c.is_business_day GROUP BY 1
+""")

@@ -11,6 +11,7 @@ from datedim.functions import holidays as H
 from datedim.operators.densify import densify
 from datedim.operators.enrich import enrich
 from datedim.operators.readings import merge_latest, split_deliveries
+from datedim.plans.calendar_sql import with_calendar
 from datedim.sources.tables import read_input
 from datedim.sources.workspace import job_output
 from datedim.streaming.upsert import upsert_readings, read_current_readings
@@ -86,3 +87,66 @@ def meter_day_type_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("days"),
         F.avg("reading_value").alias("mean_value"),
     )
+
+
+# DuckDB SQL stating each job's result (tables registered as views under their names).
+_MERGED_READINGS_SQL = """valid AS (
+    SELECT DISTINCT r.series_id, r.date_key, c.calendar_date AS reading_date, r.reading_value, r.unit,
+           r.quality_flag, r.received_at
+    FROM meter_readings AS r JOIN calendar AS c ON c.yyyymmdd = r.date_key
+),
+merged AS (
+    SELECT series_id, reading_date, reading_value, unit, quality_flag, received_at,
+           CAST(count(*) OVER (PARTITION BY series_id, date_key) AS INTEGER) AS deliveries
+    FROM valid
+    QUALIFY row_number() OVER (PARTITION BY series_id, date_key ORDER BY received_at DESC) = 1
+)"""
+
+MERGE_METER_READINGS_SQL = with_calendar(f"""
+{_MERGED_READINGS_SQL}
+SELECT * FROM merged
+""")
+
+READING_DUPLICATE_KEYS_SQL = """
+SELECT series_id, date_key, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT reading_value) + max(CASE WHEN reading_value IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+           AS distinct_values,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM meter_readings WHERE date_key IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+ENRICH_READINGS_BY_DATE_KEY_SQL = with_calendar("""
+SELECT r.series_id, r.date_key, r.reading_value, r.received_at, c.calendar_date, c.day_name, c.is_weekend,
+       c.is_holiday, c.business_day_of_month
+FROM meter_readings AS r LEFT JOIN calendar AS c ON c.yyyymmdd = r.date_key
+""")
+
+DENSIFY_METER_READINGS_SQL = with_calendar(f"""
+{_MERGED_READINGS_SQL},
+spans AS (SELECT series_id, min(reading_date) AS lo, max(reading_date) AS hi FROM merged GROUP BY 1),
+grid AS (
+    SELECT s.series_id, CAST(g.d AS DATE) AS reading_date
+    FROM spans AS s, generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
+)
+SELECT g.series_id, g.reading_date,
+       CASE WHEN m.reading_date IS NULL THEN 0.0 ELSE m.reading_value END AS reading_value,
+       m.reading_date IS NULL AS is_filled
+FROM grid AS g LEFT JOIN merged AS m ON m.series_id = g.series_id AND m.reading_date = g.reading_date
+""")
+
+METER_MISSING_DAYS_SQL = with_calendar("""
+days AS (
+    SELECT DISTINCT r.series_id, c.calendar_date AS d
+    FROM meter_readings AS r JOIN calendar AS c ON c.yyyymmdd = r.date_key
+)
+SELECT series_id, min(d) AS first_day, max(d) AS last_day, CAST(count(*) AS INTEGER) AS days_with_reading,
+       CAST(date_diff('day', min(d), max(d)) + 1 - count(*) AS INTEGER) AS missing_days
+FROM days GROUP BY 1
+""")
+
+METER_DAY_TYPE_PROFILE_SQL = with_calendar(f"""
+{_MERGED_READINGS_SQL}
+SELECT m.series_id, c.is_business_day, CAST(count(*) AS BIGINT) AS days, avg(m.reading_value) AS mean_value
+FROM merged AS m JOIN calendar AS c ON c.calendar_date = m.reading_date
+GROUP BY 1, 2
+""")

@@ -16,6 +16,7 @@ from datedim.operators.business_days import with_business_days_between
 from datedim.operators.dimension import CALENDAR_COLUMN_NAMES, US_BANK_CALENDAR
 from datedim.operators.enrich import enrich
 from datedim.operators.periods import per_business_day, period_report
+from datedim.plans.calendar_sql import CALENDAR_COLUMNS_SQL, business_days_expr, with_calendar
 from datedim.sources.tables import read_input
 
 
@@ -108,3 +109,73 @@ def orders_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(D.day_name(d).alias("day_name"), D.day_of_week_us(d).alias("day_of_week"))
         .agg(F.count(F.lit(1)).alias("orders"), money_sum("o_totalprice").alias("revenue"))
     )
+
+
+# DuckDB SQL stating each job's result (tables registered as views under their names).
+ENRICH_ORDERS_CALENDAR_SQL = with_calendar(f"""
+SELECT o.o_orderkey, o.o_custkey, o.o_orderstatus, o.o_totalprice, o.o_orderdate, o.o_orderpriority,
+       {", ".join("c." + c.strip() for c in CALENDAR_COLUMNS_SQL.split(","))}
+FROM orders AS o LEFT JOIN calendar AS c ON c.calendar_date = CAST(o.o_orderdate AS DATE)
+""")
+
+BUSINESS_DAYS_ORDER_TO_SHIP_SQL = with_calendar(f"""
+SELECT l.l_orderkey, l.l_linenumber, CAST(o.o_orderdate AS DATE) AS order_date,
+       CAST(l.l_shipdate AS DATE) AS ship_date, CAST({business_days_expr('ca', 'cb')} AS INTEGER) AS business_days
+FROM lineitem AS l
+LEFT JOIN orders AS o ON o.o_orderkey = l.l_orderkey
+LEFT JOIN calendar AS ca ON ca.calendar_date = CAST(o.o_orderdate AS DATE)
+LEFT JOIN calendar AS cb ON cb.calendar_date = CAST(l.l_shipdate AS DATE)
+""")
+
+MONTHLY_ORDER_REVENUE_PER_BUSINESS_DAY_SQL = with_calendar("""
+months AS (SELECT yyyymm, any_value(business_days_in_month) AS business_days FROM calendar GROUP BY yyyymm),
+agg AS (
+    SELECT CAST(year(o_orderdate) * 100 + month(o_orderdate) AS INTEGER) AS yyyymm, count(*) AS orders,
+           CAST(sum(CAST(round(o_totalprice, 2) AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS revenue
+    FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1
+)
+SELECT a.yyyymm, CAST(a.orders AS BIGINT) AS orders, a.revenue, m.business_days,
+       CAST(a.revenue AS DOUBLE) / m.business_days AS revenue_per_business_day
+FROM agg AS a LEFT JOIN months AS m USING (yyyymm)
+""")
+
+YEARLY_ORDER_REPORT_SQL = with_calendar("""
+years AS (SELECT year, CAST(count(*) FILTER (WHERE is_business_day) AS SMALLINT) AS business_days
+          FROM calendar GROUP BY year),
+agg AS (
+    SELECT CAST(year(o_orderdate) AS SMALLINT) AS year, count(*) AS orders,
+           CAST(sum(CAST(round(o_totalprice, 2) AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS revenue
+    FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1
+)
+SELECT a.year, CAST(a.orders AS BIGINT) AS orders, a.revenue, y.business_days,
+       CAST(a.revenue AS DOUBLE) / y.business_days AS revenue_per_business_day
+FROM agg AS a LEFT JOIN years AS y USING (year)
+""")
+
+YEARLY_SHIPMENT_REPORT_SQL = with_calendar("""
+years AS (SELECT year, CAST(count(*) FILTER (WHERE is_business_day) AS SMALLINT) AS business_days
+          FROM calendar GROUP BY year),
+agg AS (
+    SELECT CAST(year(l_shipdate) AS SMALLINT) AS year, count(*) AS lines, sum(l_quantity) AS quantity,
+           sum(l_extendedprice) AS extended_price
+    FROM lineitem WHERE l_shipdate IS NOT NULL GROUP BY 1
+)
+SELECT a.year, CAST(a.lines AS BIGINT) AS lines, a.quantity, a.extended_price, y.business_days,
+       a.extended_price / y.business_days AS price_per_business_day
+FROM agg AS a LEFT JOIN years AS y USING (year)
+""")
+
+ORDERS_DAY_TYPE_COUNTS_SQL = with_calendar("""
+SELECT CASE WHEN c.calendar_date IS NULL THEN 'unknown' WHEN c.is_holiday THEN 'holiday'
+            WHEN c.is_weekend THEN 'weekend' ELSE 'business' END AS day_type,
+       CAST(count(*) AS BIGINT) AS orders
+FROM orders AS o LEFT JOIN calendar AS c ON c.calendar_date = CAST(o.o_orderdate AS DATE)
+GROUP BY 1
+""")
+
+ORDERS_WEEKDAY_PROFILE_SQL = """
+SELECT strftime(o_orderdate, '%A') AS day_name, CAST(isodow(o_orderdate) % 7 + 1 AS SMALLINT) AS day_of_week,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(CAST(round(o_totalprice, 2) AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS revenue
+FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1, 2
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from datedim.functions import dates as D
 from datedim.operators.business_days import with_business_days_between
+from datedim.plans.calendar_sql import business_days_expr, with_calendar
 from datedim.sources.tables import read_input
 
 # Reporting date of the backlog age report.
@@ -72,3 +73,36 @@ def approx_ticket_resolution_quantiles(spark: SparkSession, root: str) -> DataFr
         F.count(F.lit(1)).cast("bigint").alias("tickets"),
         F.percentile_approx("business_days", [0.5, 0.9], 10000).alias("_q"),
     ).select("queue", "tickets", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
+
+
+# DuckDB SQL stating each job's result (tables registered as views under their names).
+_RESOLUTION_DAYS_SQL = f"""resolution AS (
+    SELECT t.*, CAST(t.opened_at AS DATE) AS opened_date, CAST(t.resolved_at AS DATE) AS resolved_date,
+           CAST({business_days_expr('ca', 'cb')} AS INTEGER) AS business_days
+    FROM service_tickets AS t
+    LEFT JOIN calendar AS ca ON ca.calendar_date = CAST(t.opened_at AS DATE)
+    LEFT JOIN calendar AS cb ON cb.calendar_date = CAST(t.resolved_at AS DATE)
+)"""
+
+TICKET_BUSINESS_DAYS_TO_RESOLVE_SQL = with_calendar(f"""
+{_RESOLUTION_DAYS_SQL}
+SELECT ticket_id, opened_date, resolved_date, business_days FROM resolution
+""")
+
+OPEN_TICKET_AGE_BUSINESS_DAYS_SQL = with_calendar(f"""
+SELECT t.ticket_id, lower(trim(t.queue)) AS queue, CAST(t.opened_at AS DATE) AS opened_date,
+       CAST({business_days_expr('ca', 'cb')} AS INTEGER) AS age_business_days
+FROM service_tickets AS t
+LEFT JOIN calendar AS ca ON ca.calendar_date = CAST(t.opened_at AS DATE)
+LEFT JOIN calendar AS cb ON cb.calendar_date = DATE '2025-12-31'
+WHERE t.resolved_at IS NULL
+""")
+
+TICKET_MONTHLY_RESOLUTION_REPORT_SQL = with_calendar(f"""
+{_RESOLUTION_DAYS_SQL}
+SELECT CAST(year(opened_date) * 100 + month(opened_date) AS INTEGER) AS yyyymm, lower(trim(queue)) AS queue,
+       CAST(count(*) AS BIGINT) AS tickets,
+       CAST(count(*) FILTER (WHERE resolved_at IS NOT NULL AND resolved_at >= opened_at) AS BIGINT) AS resolved,
+       avg(business_days) FILTER (WHERE resolved_at IS NOT NULL AND resolved_at >= opened_at) AS mean_business_days
+FROM resolution GROUP BY 1, 2
+""")

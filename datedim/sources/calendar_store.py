@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +29,31 @@ def with_descriptions(cal: DataFrame) -> DataFrame:
     return cal.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in calendar_schema().fields])
 
 
+# Rows per output file of the stored dimension; 1900-2099 fits in one file.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_calendar(spark: SparkSession, cal: DataFrame, path: str, spec: CalendarSpec | None = None) -> dict:
     """Validate ``cal``, write it ordered by date and commit it as the table at ``path``.
-    Returns the commit record. Raises ``ValueError`` before writing when a check fails."""
-    require_valid(cal, UNIQUE_KEYS, REQUIRED_COLUMNS)
-    ordered = with_descriptions(cal).orderBy("calendar_date")
-    extra = {}
-    if spec is not None:
-        extra = {"spec": {"start": spec.start.isoformat(), "end": spec.end.isoformat(),
-                          "mask": spec.mask, "week_scheme": spec.week_scheme},
-                 "rows": spec.days}
-    return store.write_table(spark, ordered, path, schema=calendar_schema(),
-                             description=TABLE_DESCRIPTION, extra=extra)
+    Returns the commit record. Raises ``ValueError`` before writing when a check fails.
+
+    The dimension is computed once and kept (memory, then disk) for the check and the
+    write; a lost executor only means recomputing its part from the plan."""
+    kept = cal.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = require_valid(kept, UNIQUE_KEYS, REQUIRED_COLUMNS)
+        files = max(1, -(-rows // ROWS_PER_FILE))
+        described = with_descriptions(kept)
+        ordered = (described.repartitionByRange(files, "calendar_date") if files > 1
+                   else described.repartition(1)).sortWithinPartitions("calendar_date")
+        extra = {"rows": rows}
+        if spec is not None:
+            extra["spec"] = {"start": spec.start.isoformat(), "end": spec.end.isoformat(),
+                             "mask": spec.mask, "week_scheme": spec.week_scheme}
+        return store.write_table(spark, ordered, path, schema=calendar_schema(),
+                                 description=TABLE_DESCRIPTION, extra=extra)
+    finally:
+        kept.unpersist()
 
 
 def build_and_store(spark: SparkSession, spec: CalendarSpec, path: str) -> dict:

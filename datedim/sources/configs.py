@@ -52,26 +52,27 @@ def normalized_name(c: Column | str = "config_name") -> Column:
 def request_spec(configs: DataFrame, name: str) -> CalendarSpec:
     """The calendar a named request asks for (name trimmed, case ignored).
 
-    The request's distinct parameter sets are fetched (a handful of rows at most):
-    repeats must agree, and the request must pass validation.
+    Copies of the request that fail validation are left out (they are reported by
+    :func:`invalid_configs`); the distinct parameter sets of the valid copies are
+    fetched, a handful of rows at most, and must agree.
     """
     wanted = name.strip().lower()
+    named = configs.where(normalized_name() == F.lit(wanted))
     rows = (
-        configs.where(normalized_name() == F.lit(wanted))
-        .select("start_date", "end_date", "holiday_mask",
-                D.week_scheme_col("week_scheme").alias("week_scheme"),
-                config_problem().alias("reason"))
+        named.where(config_problem().isNull())
+        .select("start_date", "end_date", "holiday_mask", D.week_scheme_col("week_scheme").alias("week_scheme"))
         .distinct()
         .limit(2)
         .collect()
     )
     if not rows:
+        reasons = [r["reason"] for r in named.select(config_problem().alias("reason")).distinct().limit(8).collect()]
+        if reasons:
+            raise ValueError(f"calendar request {name!r} cannot be built: {sorted(map(str, reasons))}")
         raise LookupError(f"no calendar request named {name!r}")
     if len(rows) > 1:
         raise ValueError(f"calendar request {name!r} is repeated with different parameters: {rows}")
     row = rows[0]
-    if row["reason"] is not None:
-        raise ValueError(f"calendar request {name!r} cannot be built: {row['reason']}")
     return CalendarSpec(row["start_date"], row["end_date"], int(row["holiday_mask"]), row["week_scheme"])
 
 

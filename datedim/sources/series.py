@@ -43,6 +43,35 @@ def date_range(
     return ids.select(F.date_add(base, (F.col("id") * step_days).cast("int")).alias(column))
 
 
+def year_days(year: Column) -> Column:
+    """Array of every date of a year."""
+    return F.sequence(F.make_date(year.cast("int"), F.lit(1), F.lit(1)),
+                      F.make_date(year.cast("int"), F.lit(12), F.lit(31)))
+
+
+def whole_years(spark: SparkSession, first_year: int, last_year: int, column: str = "calendar_date") -> DataFrame:
+    """Every day of the years ``first_year..last_year`` with a ``year`` column.
+
+    The year rows (a few hundred) are hash-partitioned by ``year`` before the days are
+    generated, so the days come out already clustered by year: windows and
+    aggregations per year, quarter or month run on them without another shuffle.
+    """
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("smallint").alias("year"))
+    return years.repartition("year").select("year", F.explode(year_days(F.col("year"))).alias(column))
+
+
+def whole_years_of(requests: DataFrame, keys: list[str], start: str = "start_date", end: str = "end_date",
+                   column: str = "calendar_date") -> DataFrame:
+    """Every day of the whole years each request's ``start..end`` touches, with its keys
+    and other columns kept and a ``year`` column; clustered by ``(keys, year)``."""
+    others = [c for c in requests.columns if c not in keys]
+    years = requests.select(
+        *keys, *others, F.explode(F.sequence(F.year(start), F.year(end))).alias("_y"),
+    ).withColumn("year", F.col("_y").cast("smallint")).drop("_y")
+    return years.repartition(*keys, "year").select(
+        *keys, *others, "year", F.explode(year_days(F.col("year"))).alias(column))
+
+
 def padded_sequence(start: Column, end: Column) -> Column:
     """Array of every date from January 1 of ``start``'s year to December 31 of
     ``end``'s year, for building whole-year periods from column-valued bounds."""

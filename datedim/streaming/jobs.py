@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from datedim.functions import dates as D
 from datedim.functions import holidays as H
+from datedim.plans.calendar_sql import with_calendar
+from datedim.plans.ledger_jobs import ONCE_PER_ENTRY_SQL
+from datedim.plans.meter_jobs import MERGE_METER_READINGS_SQL
 from datedim.sources import store
 from datedim.sources.tables import EVENTS_SCHEMA, LEDGER_SCHEMA, METER_SCHEMA
 from datedim.sources.workspace import job_output
@@ -136,3 +139,22 @@ def stream_merge_meter_readings(spark: SparkSession, root: str) -> DataFrame:
     table = base + "/table"
     run_merge_meter_readings(spark, stream_path(root, "meter_readings"), table, base + "/checkpoint")
     return read_current_readings(spark, table)
+
+
+# DuckDB SQL stating each stream's final table (tables registered as views under their names).
+STREAM_EVENTS_DAILY_BUSINESS_COUNTS_SQL = with_calendar("""
+SELECT CAST(e.ts AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS events, sum(e.value) AS total_value,
+       coalesce(any_value(c.is_business_day), false) AS is_business_day, any_value(c.holiday_name) AS holiday_name
+FROM events AS e LEFT JOIN calendar AS c ON c.calendar_date = CAST(e.ts AS DATE)
+WHERE e.ts IS NOT NULL GROUP BY 1
+""")
+
+STREAM_LEDGER_MONTHLY_TOTALS_SQL = f"""
+WITH {ONCE_PER_ENTRY_SQL}
+SELECT CAST(year(posting_date) * 100 + month(posting_date) AS INTEGER) AS yyyymm, upper(trim(currency)) AS currency,
+       CAST(count(*) AS BIGINT) AS entries, CAST(sum(amount) AS DECIMAL(28, 2)) AS total_amount
+FROM entries WHERE posting_date BETWEEN DATE '1900-01-01' AND DATE '2099-12-31' GROUP BY 1, 2
+"""
+
+# The stream's final table equals the batch merge.
+STREAM_MERGE_METER_READINGS_SQL = MERGE_METER_READINGS_SQL
