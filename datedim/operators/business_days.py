@@ -8,6 +8,8 @@ twice, so fact rows are never shuffled and no range join is needed.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,29 +18,40 @@ from datedim.operators.dimension import US_BANK_CALENDAR, CalendarSpec, cumulati
 from datedim.operators.lookup import maybe_broadcast
 
 
-def with_business_days_between(df: DataFrame, start: Column | str, end: Column | str,
+def with_business_days_between(df: DataFrame, start: Column | str | _dt.date, end: Column | str | _dt.date,
                                out: str = "business_days",
                                spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
-    """``df`` plus ``out``: business days from ``start`` to ``end`` (dates or timestamps).
+    """``df`` plus ``out``: business days from ``start`` to ``end`` (date or timestamp
+    columns, or a fixed ``datetime.date`` such as a reporting date).
 
     NULL when either date is NULL or outside the calendar's range; negative when
-    ``end`` precedes ``start``.
+    ``end`` precedes ``start``. A fixed date is looked up once, as a scalar subquery,
+    instead of being joined.
     """
     cum = cumulative_business_days(df.sparkSession, spec)
 
-    def side(tag: str) -> DataFrame:
-        return maybe_broadcast(cum.select(
+    def lookup(tag: str, value) -> tuple[DataFrame, dict[str, Column]]:
+        if isinstance(value, _dt.date):
+            row = cum.where(F.col("calendar_date") == F.lit(value))
+            return df, {
+                f"_{tag}": F.lit(value),
+                f"_{tag}_date": row.select("calendar_date").scalar(),
+                f"_{tag}_biz": row.select(F.col("is_business_day").cast("int")).scalar(),
+                f"_{tag}_cum": row.select("cum_business_days").scalar(),
+            }
+        side = maybe_broadcast(cum.select(
             F.col("calendar_date").alias(f"_{tag}_date"),
             F.col("is_business_day").cast("int").alias(f"_{tag}_biz"),
             F.col("cum_business_days").alias(f"_{tag}_cum"),
         ), spec.days)
+        return side, {f"_{tag}": D.to_date(value)}
 
-    a, b = D.to_date(start), D.to_date(end)
-    joined = (
-        df.withColumns({"_a": a, "_b": b})
-        .join(side("a"), F.col("_a") == F.col("_a_date"), "left")
-        .join(side("b"), F.col("_b") == F.col("_b_date"), "left")
-    )
+    joined = df
+    for tag, value in (("a", start), ("b", end)):
+        side, cols = lookup(tag, value)
+        joined = joined.withColumns(cols)
+        if side is not df:
+            joined = joined.join(side, F.col(f"_{tag}") == F.col(f"_{tag}_date"), "left")
     forward = F.col("_b_cum") - F.col("_a_cum") + F.col("_a_biz")
     backward = -(F.col("_a_cum") - F.col("_b_cum") + F.col("_b_biz"))
     count = (

@@ -38,9 +38,8 @@ def ticket_business_days_to_resolve(spark: SparkSession, root: str) -> DataFrame
 def open_ticket_age(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """For each ticket without a resolution time: business days from opening to ``as_of``."""
     rows = tickets(spark, root).where(F.col("resolved_at").isNull()).select(
-        "ticket_id", queue_key().alias("queue"), D.to_date("opened_at").alias("opened_date"),
-        F.lit(as_of).alias("_as_of"))
-    out = with_business_days_between(rows, "opened_date", "_as_of", out="age_business_days")
+        "ticket_id", queue_key().alias("queue"), D.to_date("opened_at").alias("opened_date"))
+    out = with_business_days_between(rows, "opened_date", as_of, out="age_business_days")
     return out.select("ticket_id", "queue", "opened_date", "age_business_days")
 
 
