@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datedim.functions import dates as D
-from datedim.operators.dimension import US_BANK_CALENDAR, CalendarSpec, cumulative_business_days
+from datedim.operators.dimension import US_BANK_CALENDAR, CalendarSpec, cached_cumulative_business_days
 from datedim.operators.lookup import maybe_broadcast
 
 
@@ -28,7 +28,7 @@ def with_business_days_between(df: DataFrame, start: Column | str | _dt.date, en
     ``end`` precedes ``start``. A fixed date is looked up once, as a scalar subquery,
     instead of being joined.
     """
-    cum = cumulative_business_days(df.sparkSession, spec)
+    cum = cached_cumulative_business_days(df.sparkSession, spec)
 
     def lookup(tag: str, value) -> tuple[DataFrame, dict[str, Column]]:
         if isinstance(value, _dt.date):

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -244,3 +245,27 @@ def cumulative_business_days(spark: SparkSession, spec: CalendarSpec = US_BANK_C
         "calendar_date", "is_business_day",
         (F.col("_offset") + F.col("_in_year")).cast("int").alias("cum_business_days"),
     )
+
+
+# Calendars kept per application and spec: small, bounded by their range, reused by
+# every lookup in a session and recomputed from their plan if a cached block is lost.
+_KEPT: dict[tuple[str, str, CalendarSpec], DataFrame] = {}
+
+
+def _kept(spark: SparkSession, kind: str, spec: CalendarSpec, build) -> DataFrame:
+    key = (spark.sparkContext.applicationId, kind, spec)
+    df = _KEPT.get(key)
+    if df is None or not df.is_cached:
+        df = build(spark, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        _KEPT[key] = df
+    return df
+
+
+def cached_calendar(spark: SparkSession, spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
+    """The dimension for ``spec``, built once per session and kept."""
+    return _kept(spark, "calendar", spec, build_calendar)
+
+
+def cached_cumulative_business_days(spark: SparkSession, spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
+    """The running business-day count for ``spec``, built once per session and kept."""
+    return _kept(spark, "cumulative", spec, cumulative_business_days)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datedim.functions import dates as D
-from datedim.operators.dimension import CALENDAR_COLUMN_NAMES, US_BANK_CALENDAR, CalendarSpec, build_calendar
+from datedim.operators.dimension import CALENDAR_COLUMN_NAMES, US_BANK_CALENDAR, CalendarSpec, cached_calendar
 from datedim.operators.lookup import maybe_broadcast
 
 
@@ -23,7 +23,7 @@ def enrich(facts: DataFrame, date_expr: Column | str, columns: list[str] | None
     """
     columns = list(columns or CALENDAR_COLUMN_NAMES)
     if cal is None:
-        cal, cal_rows = build_calendar(facts.sparkSession, spec), spec.days
+        cal, cal_rows = cached_calendar(facts.sparkSession, spec), spec.days
     join_key = "_enrich_key"
     lookup = cal.select(F.col(key).alias(join_key), *[F.col(c).alias(prefix + c) for c in columns])
     fact_key = D.col_of(date_expr)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from datedim.functions import dates as D
-from datedim.operators.dimension import US_BANK_CALENDAR, CalendarSpec, build_calendar
+from datedim.operators.dimension import US_BANK_CALENDAR, CalendarSpec, cached_calendar
 from datedim.operators.lookup import maybe_broadcast
 
 PERIODS = ("month", "quarter", "year")
@@ -38,7 +38,7 @@ def period_summary(spark: SparkSession, period: str, spec: CalendarSpec = US_BAN
                    cal: DataFrame | None = None) -> DataFrame:
     """One row per period of the calendar: its keys, first and last day, first and last
     business day and number of business days."""
-    cal = cal if cal is not None else build_calendar(spark, spec)
+    cal = cal if cal is not None else cached_calendar(spark, spec)
     keys = list(period_keys("calendar_date", period))
     biz = F.col("business_day_of_month").isNotNull()
     biz_date = F.when(biz, F.col("calendar_date"))

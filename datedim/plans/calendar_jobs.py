@@ -15,7 +15,7 @@ from datedim.functions import holidays as H
 from datedim.operators.business_days import with_business_days_between
 from datedim.operators.checks import quality_report
 from datedim.operators.dimension import (
-    BUSINESS_BOUND_COLUMNS, CALENDAR_COLUMN_NAMES, REQUIRED_COLUMNS, CalendarSpec, build_calendar, build_calendars,
+    BUSINESS_BOUND_COLUMNS, CALENDAR_COLUMN_NAMES, REQUIRED_COLUMNS, CalendarSpec, build_calendars, cached_calendar,
     calendar_schema,
 )
 from datedim.operators.lookup import maybe_broadcast
@@ -41,7 +41,7 @@ def standard_spec(spark: SparkSession, root: str) -> CalendarSpec:
 
 
 def standard_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return build_calendar(spark, standard_spec(spark, root))
+    return cached_calendar(spark, standard_spec(spark, root))
 
 
 def calendar_table_path(spark: SparkSession, root: str) -> str:
@@ -188,7 +188,7 @@ def calendar_business_bounds_by_join(spark: SparkSession, root: str) -> DataFram
     """Fill the six business-day bound columns from per-period aggregates matched on
     period keys: an independent check of the window-based build."""
     spec = standard_spec(spark, root)
-    cal = build_calendar(spark, spec)
+    cal = cached_calendar(spark, spec)
     target = cal.withColumns({c: F.lit(None).cast("date") for c in BUSINESS_BOUND_COLUMNS})
     business = cal.where(F.col("business_day_of_month").isNotNull())
     years = spec.end.year - spec.start.year + 1
@@ -209,8 +209,8 @@ def calendar_mask_difference(spark: SparkSession, root: str) -> DataFrame:
     the differing columns (compared NULL-safely, in ascending order)."""
     cfg = configs(spark, root)
     full_spec, alt_spec = request_spec(cfg, STANDARD_REQUEST), request_spec(cfg, ALTERNATE_REQUEST)
-    a = build_calendar(spark, full_spec).alias("a")
-    b = maybe_broadcast(build_calendar(spark, alt_spec), alt_spec.days).alias("b")
+    a = cached_calendar(spark, full_spec).alias("a")
+    b = maybe_broadcast(cached_calendar(spark, alt_spec), alt_spec.days).alias("b")
     compared = sorted(c for c in CALENDAR_COLUMN_NAMES if c != "calendar_date")
     joined = a.join(b, F.col("a.calendar_date") == F.col("b.calendar_date"), "full")
     diffs = F.array_compact(F.array(*[

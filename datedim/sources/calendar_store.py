@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from datedim.operators.checks import require_valid
 from datedim.operators.dimension import (
-    CALENDAR_COLUMN_NAMES, REQUIRED_COLUMNS, TABLE_DESCRIPTION, CalendarSpec, build_calendar, calendar_schema,
+    CALENDAR_COLUMN_NAMES, REQUIRED_COLUMNS, TABLE_DESCRIPTION, CalendarSpec, cached_calendar, calendar_schema,
 )
 from datedim.sources import store
 
@@ -39,7 +39,8 @@ def write_calendar(spark: SparkSession, cal: DataFrame, path: str, spec: Calenda
 
     The dimension is computed once and kept (memory, then disk) for the check and the
     write; a lost executor only means recomputing its part from the plan."""
-    kept = cal.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not cal.is_cached
+    kept = cal.persist(StorageLevel.MEMORY_AND_DISK) if owned else cal
     try:
         rows = require_valid(kept, UNIQUE_KEYS, REQUIRED_COLUMNS)
         files = max(1, -(-rows // ROWS_PER_FILE))
@@ -53,12 +54,13 @@ def write_calendar(spark: SparkSession, cal: DataFrame, path: str, spec: Calenda
         return store.write_table(spark, ordered, path, schema=calendar_schema(),
                                  description=TABLE_DESCRIPTION, extra=extra)
     finally:
-        kept.unpersist()
+        if owned:
+            kept.unpersist()
 
 
 def build_and_store(spark: SparkSession, spec: CalendarSpec, path: str) -> dict:
     """Build the dimension for ``spec`` and commit it at ``path`` (rerunnable)."""
-    return write_calendar(spark, build_calendar(spark, spec), path, spec)
+    return write_calendar(spark, cached_calendar(spark, spec), path, spec)
 
 
 def read_calendar(spark: SparkSession, path: str, lo: _dt.date | str | None = None,

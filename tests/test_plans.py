@@ -33,8 +33,10 @@ def test_enrichment_broadcasts_the_calendar(spark, small):
 
 def test_business_days_between_uses_broadcast_lookups(spark, small):
     plan = plan_of(ticket_jobs.ticket_business_days_to_resolve(spark, small))
-    # Two lookups of the running count, each built with a broadcast of its per-year offsets.
-    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+    # Two broadcast lookups of the running count (whose own build adds more inside the cache).
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+    facts_side = plan.split("InMemoryRelation")[0]
+    assert "Exchange hashpartitioning" not in facts_side
 
 
 def test_fixed_reporting_date_is_a_scalar_lookup(spark, small):
