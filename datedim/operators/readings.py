@@ -49,12 +49,18 @@ def merge_latest(usable: DataFrame) -> DataFrame:
     """One row per ``(series_id, reading_date)``: the delivery with the greatest
     ``received_at`` (its value, NULL included, unit and flag as delivered) and
     ``deliveries``, the number of distinct rows for the key. Two different rows with
-    the same key and ``received_at`` make the job fail."""
-    cols = ["series_id", "date_key", "reading_date", "reading_value", "unit", "quality_flag", "received_at"]
-    distinct = usable.select(*cols).repartition(*[F.col(k) for k in KEY]).dropDuplicates(cols)
-    per_stamp = distinct.groupBy(*KEY, "received_at").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.first(F.struct("reading_date", "reading_value", "unit", "quality_flag")).alias("_v"),
+    the same key and ``received_at`` make the job fail.
+
+    Copies collapse before any shuffle: the distinct count per ``(key, received_at)``
+    is planned as a partial aggregation on the full row, one exchange on
+    ``(key, received_at)``, then a final aggregation; the latest delivery per key is
+    again combined map-side before its exchange. A key holding a large share of the
+    rows (many copies, or many deliveries) therefore never lands whole in one task.
+    """
+    payload = F.struct("reading_date", "reading_value", "unit", "quality_flag")
+    per_stamp = usable.groupBy(*KEY, "received_at").agg(
+        F.count_distinct(payload).alias("_rows"),
+        F.first(payload).alias("_v"),
     )
     latest = per_stamp.groupBy(*KEY).agg(
         F.max_by(F.struct("received_at", "_v"), "received_at").alias("_latest"),

@@ -47,10 +47,10 @@ def once_per_entry(df: DataFrame) -> DataFrame:
 
 def ledger_duplicate_entries(spark: SparkSession, root: str) -> DataFrame:
     """Entry ids found in two or more rows, with the number of copies and of distinct
-    versions among them. Rows are hash-partitioned once by ``entry_id``; both grouping
-    steps reuse that partitioning."""
-    rows = ledger(spark, root).repartition("entry_id")
-    versions = rows.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    versions among them. Identical copies are counted map-side (partial aggregation
+    on the whole row) before any shuffle, so an id with a huge number of copies costs
+    one row per task, not one task holding all of them."""
+    versions = ledger(spark, root).groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy("entry_id")
         .agg(F.sum("_n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions"))
