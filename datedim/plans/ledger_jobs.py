@@ -201,14 +201,18 @@ def load_ledger_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_active_accounts_per_business_day(spark: SparkSession, root: str) -> DataFrame:
-    """Exact entries and estimated distinct accounts (HyperLogLog++, 1% relative
-    standard deviation) per business posting day."""
+    """Exact entries and estimated distinct accounts per business posting day.
+
+    The estimate is a DataSketches HLL sketch (2^14 buckets, about 0.8% relative
+    standard error) built map-side and merged per day. Small days stay in the
+    sketch's coupon-list mode, which counts them essentially exactly; plain
+    HyperLogLog registers would already collide on a few dozen accounts."""
     d = F.col("posting_date")
     rows = ledger(spark, root).where(D.in_range(d) & H.is_business_day(d, H.US_BANK)).select(
         "entry_id", "account_id", "posting_date")
     return once_per_entry(rows).groupBy("posting_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("entries"),
-        F.approx_count_distinct("account_id", rsd=0.01).cast("bigint").alias("accounts_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", 14)).cast("bigint").alias("accounts_estimate"),
     )
 
 
