@@ -23,6 +23,35 @@ SUNDAY_BIT = 2
 MONDAY, THURSDAY, FRIDAY = 0, 3, 4
 
 
+@dataclass(frozen=True)
+class DateParts:
+    """The date parts every rule tests: month, day of month, weekday (Monday 0), the
+    n-th occurrence of that weekday in the month, and whether it is the last one."""
+
+    month: Column
+    day: Column
+    weekday: Column
+    nth: Column
+    is_last: Column
+
+    @staticmethod
+    def of(d: Column) -> "DateParts":
+        return DateParts(
+            month=F.month(d), day=F.dayofmonth(d), weekday=F.weekday(d),
+            nth=F.floor((F.dayofmonth(d) + 6) / 7), is_last=F.month(F.date_add(d, 7)) != F.month(d),
+        )
+
+    @staticmethod
+    def columns(d: Column, prefix: str = "_p_") -> dict[str, Column]:
+        """The parts as named columns, to be added once and then referenced."""
+        p = DateParts.of(d)
+        return {f"{prefix}{k}": getattr(p, k) for k in ("month", "day", "weekday", "nth", "is_last")}
+
+    @staticmethod
+    def from_columns(prefix: str = "_p_") -> "DateParts":
+        return DateParts(*[F.col(f"{prefix}{k}") for k in ("month", "day", "weekday", "nth", "is_last")])
+
+
 @dataclass(frozen=True)
 class HolidayRule:
     """One holiday rule: a fixed date (optionally only on one weekday), the n-th
@@ -35,17 +64,15 @@ class HolidayRule:
     weekday: int | None = None
     nth: int | None = None
 
-    def matches(self, d: Column) -> Column:
-        cond = F.month(d) == self.month
+    def matches(self, d: Column | DateParts) -> Column:
+        p = d if isinstance(d, DateParts) else DateParts.of(d)
+        cond = p.month == self.month
         if self.day is not None:
-            cond = cond & (F.dayofmonth(d) == self.day)
+            cond = cond & (p.day == self.day)
         if self.weekday is not None:
-            cond = cond & (F.weekday(d) == self.weekday)
+            cond = cond & (p.weekday == self.weekday)
         if self.nth is not None:
-            if self.nth == -1:
-                cond = cond & (F.month(F.date_add(d, 7)) != self.month)
-            else:
-                cond = cond & (F.floor((F.dayofmonth(d) + 6) / 7) == self.nth)
+            cond = cond & (p.is_last if self.nth == -1 else p.nth == self.nth)
         return cond
 
     def describe(self) -> str:
@@ -112,28 +139,16 @@ def _bit_set(mask: Column, bit: int) -> Column:
     return mask.cast("bigint").bitwiseAND(F.lit(bit).cast("bigint")) != 0
 
 
-def _selected(mask: int | Column, d: Column) -> list[tuple[HolidayRule, Column]]:
+def _selected(mask: int | Column, d: Column | DateParts) -> list[tuple[HolidayRule, Column]]:
     """(rule, predicate) pairs for the rules a mask selects, in matching order."""
     if isinstance(mask, int):
         return [(r, r.matches(d)) for r in rules_for(mask)]
     return [(r, _bit_set(mask, r.bit) & r.matches(d)) for r in US_BANK_RULES]
 
 
-def is_holiday(c: Column | str, mask: int | Column = US_BANK) -> Column:
-    """True when a selected holiday rule matches the date, weekend or not. The weekend
-    bits play no part: an ordinary Saturday is not a holiday."""
-    d = col_of(c)
-    preds = [p for _, p in _selected(mask, d)]
-    any_rule = F.lit(False)
-    for p in preds:
-        any_rule = any_rule | p
-    return F.when(d.isNotNull(), any_rule)
-
-
-def holiday_name(c: Column | str, mask: int | Column = US_BANK) -> Column:
+def holiday_name(c: Column | str, mask: int | Column = US_BANK, parts: DateParts | None = None) -> Column:
     """Name of the first selected rule matching the date, else NULL."""
-    d = col_of(c)
-    pairs = _selected(mask, d)
+    pairs = _selected(mask, parts if parts is not None else col_of(c))
     if not pairs:
         return F.lit(None).cast("string")
     expr = None
@@ -142,6 +157,14 @@ def holiday_name(c: Column | str, mask: int | Column = US_BANK) -> Column:
     return expr
 
 
+def is_holiday(c: Column | str, mask: int | Column = US_BANK, parts: DateParts | None = None) -> Column:
+    """True when a selected holiday rule matches the date, weekend or not; NULL for a
+    NULL date. The weekend bits play no part: an ordinary Saturday is not a holiday.
+    One chain of rule tests serves both this flag and :func:`holiday_name`."""
+    d = col_of(c)
+    return F.when(d.isNotNull(), holiday_name(d, mask, parts).isNotNull())
+
+
 def matching_rules(c: Column | str, mask: int | Column = US_BANK) -> Column:
     """Array of ``struct(rule_bit, holiday_name)`` for every selected rule matching the
     date, in matching order; empty when none matches."""
@@ -170,9 +193,9 @@ def is_non_working_weekend(c: Column | str, mask: int | Column = US_BANK) -> Col
     return ((wd == 5) & _bit_set(mask, SATURDAY_BIT)) | ((wd == 6) & _bit_set(mask, SUNDAY_BIT))
 
 
-def is_business_day(c: Column | str, mask: int | Column = US_BANK) -> Column:
+def is_business_day(c: Column | str, mask: int | Column = US_BANK, parts: DateParts | None = None) -> Column:
     """Neither a non-working weekend day nor a holiday under ``mask``; NULL for NULL."""
-    return ~(is_non_working_weekend(c, mask) | is_holiday(c, mask))
+    return ~(is_non_working_weekend(c, mask) | is_holiday(c, mask, parts))
 
 
 def rules_table_rows(mask: int = US_BANK) -> list[tuple[int, str]]:

@@ -116,13 +116,20 @@ US_BANK_CALENDAR = CalendarSpec()
 
 def add_day_attributes(days: DataFrame, mask: int | Column, week_scheme: str | Column,
                        date_col: str = "calendar_date") -> DataFrame:
-    """Per-date columns of the dimension, plus a helper ``_business`` flag."""
+    """Per-date columns of the dimension, plus a helper ``_business`` flag.
+
+    The date parts the holiday rules test are added once as columns, and the rule
+    chain is evaluated once, for the holiday name; the holiday flag and the business
+    flag are read off the name. This keeps the generated code small enough to be
+    compiled by the JVM's JIT, which matters when masks are per-row columns."""
     d = F.col(date_col)
     year = {} if "year" in days.columns else {"year": D.year(d)}
-    return days.withColumns({
+    with_parts = days.withColumns(H.DateParts.columns(d))
+    named = with_parts.withColumn("holiday_name", H.holiday_name(d, mask, H.DateParts.from_columns()))
+    return named.withColumns({
         **year,
         "is_weekend": D.is_weekend(d),
-        "is_holiday": H.is_holiday(d, mask),
+        "is_holiday": F.col("holiday_name").isNotNull(),
         "is_leap_year": D.is_leap_year(d),
         "quarter": D.quarter(d),
         "month": D.month(d),
@@ -139,9 +146,8 @@ def add_day_attributes(days: DataFrame, mask: int | Column, week_scheme: str | C
         "last_day_of_quarter": D.last_day_of_quarter(d),
         "first_day_of_year": D.first_day_of_year(d),
         "last_day_of_year": D.last_day_of_year(d),
-        "holiday_name": H.holiday_name(d, mask),
-        "_business": H.is_business_day(d, mask),
-    })
+        "_business": ~H.is_non_working_weekend(d, mask) & F.col("holiday_name").isNull(),
+    }).drop(*H.DateParts.columns(d))
 
 
 def add_period_counters(days: DataFrame, keys: list[str] | None = None,

@@ -54,21 +54,27 @@ def whole_years(spark: SparkSession, first_year: int, last_year: int, column: st
 
     The year rows (a few hundred) are hash-partitioned by ``year`` before the days are
     generated, so the days come out already clustered by year: windows and
-    aggregations per year, quarter or month run on them without another shuffle.
+    aggregations per year, quarter or month run on them without another shuffle. The
+    partition count is given explicitly (one slice per year up to the cluster's
+    parallelism): the year rows are tiny, and adaptive execution would otherwise merge
+    them into one partition and generate every day in a single task.
     """
     years = spark.range(first_year, last_year + 1).select(F.col("id").cast("smallint").alias("year"))
-    return years.repartition("year").select("year", F.explode(year_days(F.col("year"))).alias(column))
+    slices = max(1, min(last_year - first_year + 1, spark.sparkContext.defaultParallelism))
+    return years.repartition(slices, "year").select("year", F.explode(year_days(F.col("year"))).alias(column))
 
 
 def whole_years_of(requests: DataFrame, keys: list[str], start: str = "start_date", end: str = "end_date",
                    column: str = "calendar_date") -> DataFrame:
     """Every day of the whole years each request's ``start..end`` touches, with its keys
-    and other columns kept and a ``year`` column; clustered by ``(keys, year)``."""
+    and other columns kept and a ``year`` column; clustered by ``(keys, year)`` over an
+    explicit number of partitions, for the reason given in :func:`whole_years`."""
     others = [c for c in requests.columns if c not in keys]
     years = requests.select(
         *keys, *others, F.explode(F.sequence(F.year(start), F.year(end))).alias("_y"),
     ).withColumn("year", F.col("_y").cast("smallint")).drop("_y")
-    return years.repartition(*keys, "year").select(
+    slices = max(1, requests.sparkSession.sparkContext.defaultParallelism)
+    return years.repartition(slices, *keys, "year").select(
         *keys, *others, "year", F.explode(year_days(F.col("year"))).alias(column))
 
 

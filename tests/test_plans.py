@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from datedim.operators.dimension import build_calendar
+from datedim.operators.dimension import CalendarSpec, build_calendar
 from datedim.plans import attribute_jobs, ledger_jobs, order_jobs, ticket_jobs
 from tests.test_oracles import CASES
 
@@ -55,5 +55,6 @@ def test_posting_date_filter_reaches_the_scan(spark, small):
 
 
 def test_dimension_build_shuffles_only_year_rows(spark):
-    plan = build_calendar(spark)._jdf.queryExecution().executedPlan().toString()
+    # A range no other test caches, so the plan is built, not read from the cache.
+    plan = build_calendar(spark, CalendarSpec("1901-03-01", "2098-10-31"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "RoundRobinPartitioning" not in plan
