@@ -7,8 +7,8 @@ even when its last batch is replayed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from datedim.operators.readings import MERGED_COLUMNS, merge_latest, split_deliveries
 from datedim.sources import store
@@ -39,8 +39,16 @@ def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> d
     with the reason). Only meter-days touched by new deliveries are recomputed.
     """
     usable, quarantined = split_deliveries(deliveries)
-    incoming = usable.select(*DELIVERY_COLUMNS).dropDuplicates(DELIVERY_COLUMNS)
+    # Kept for the three parts that read it; recomputed from the batch if a block is lost.
+    incoming = usable.select(*DELIVERY_COLUMNS).dropDuplicates(DELIVERY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     bad = quarantined.dropDuplicates()
+    try:
+        return _commit_readings(spark, table, incoming, bad)
+    finally:
+        incoming.unpersist()
+
+
+def _commit_readings(spark: SparkSession, table: str, incoming: DataFrame, bad: DataFrame) -> dict:
     record = store.latest_commit(spark, table)
     if record is None:
         history, current, quarantine = incoming, merge_latest(incoming), bad
@@ -59,9 +67,8 @@ def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> d
         q_same = [bad[c].eqNullSafe(old_quarantine[c]) for c in old_quarantine.columns]
         quarantine = old_quarantine.unionByName(bad.join(old_quarantine, q_same, "left_anti"))
     return store.write_parts(spark, table, {
-        "history": history.repartition("series_id").sortWithinPartitions("series_id", "date_key", "received_at"),
-        "current": current.select(*MERGED_COLUMNS).repartition("series_id")
-        .sortWithinPartitions("series_id", "reading_date"),
+        "history": history.sortWithinPartitions("series_id", "date_key", "received_at"),
+        "current": current.select(*MERGED_COLUMNS).sortWithinPartitions("series_id", "reading_date"),
         "quarantine": quarantine,
     }, description="Current meter readings: latest delivery per meter and day.")
 
@@ -72,7 +79,3 @@ def read_current_readings(spark: SparkSession, table: str) -> DataFrame:
 
 def read_reading_quarantine(spark: SparkSession, table: str) -> DataFrame:
     return store.read_part(spark, table, "quarantine")
-
-
-def drop_helper_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in df.columns if not c.startswith("_")])
