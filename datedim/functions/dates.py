@@ -43,6 +43,15 @@ def in_range(c: Column | str, start: _dt.date = CALENDAR_START, end: _dt.date =
     return d.between(F.lit(start), F.lit(end))
 
 
+def timestamp_in_range(c: Column | str, start: _dt.date = CALENDAR_START, end: _dt.date = CALENDAR_END) -> Column:
+    """For a timestamp column: its calendar date lies in ``start..end``, stated on the raw
+    column (``start <= ts < end + 1 day``) so the Parquet scan can prune row groups."""
+    ts = col_of(c)
+    lo = _dt.datetime.combine(start, _dt.time())
+    hi = _dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time())
+    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+
+
 def year(c: Column | str) -> Column:
     return F.year(col_of(c)).cast("smallint")
 

@@ -111,7 +111,7 @@ def business_day_filter(spark: SparkSession, root: str) -> DataFrame:
     """Orders placed on a business day of the standard calendar, all columns unchanged."""
     orders = read_input(spark, root, "orders")
     d = D.to_date("o_orderdate")
-    return orders.where(D.in_range(d) & H.is_business_day(d, H.US_BANK))
+    return orders.where(D.timestamp_in_range("o_orderdate") & H.is_business_day(d, H.US_BANK))
 
 
 # DuckDB SQL stating each job's result (tables registered as views under their names).

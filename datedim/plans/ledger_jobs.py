@@ -81,6 +81,14 @@ def ledger_booking_lag_business_days(spark: SparkSession, root: str) -> DataFram
     return out.select("entry_id", "posting_date", "booked_date", "lag_business_days")
 
 
+def ledger_settlement_lag_business_days(spark: SparkSession, root: str) -> DataFrame:
+    """Business days from each entry's posting date to its value (settlement) date, for
+    entries that carry a value date; negative when value-dated before posting."""
+    rows = ledger(spark, root).where(F.col("value_date").isNotNull()).select("entry_id", "posting_date", "value_date")
+    out = with_business_days_between(once_per_entry(rows), "posting_date", "value_date", out="lag_business_days")
+    return out.select("entry_id", "posting_date", "value_date", "lag_business_days")
+
+
 def quarterly_ledger_report(spark: SparkSession, root: str) -> DataFrame:
     """Entries and amount per quarter and currency, with the quarter's business days."""
     rows = once_per_entry(ledger(spark, root).where(usable_posting_date())
@@ -345,3 +353,12 @@ SELECT e.posting_date, CAST(count(*) AS BIGINT) AS entries,
 FROM entries AS e JOIN calendar AS c ON c.calendar_date = e.posting_date
 WHERE c.is_business_day GROUP BY 1
 """)
+
+LEDGER_SETTLEMENT_LAG_BUSINESS_DAYS_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL}
+SELECT e.entry_id, e.posting_date, e.value_date, CAST({business_days_expr('ca', 'cb')} AS INTEGER) AS lag_business_days
+FROM entries AS e
+LEFT JOIN calendar AS ca ON ca.calendar_date = e.posting_date
+LEFT JOIN calendar AS cb ON cb.calendar_date = e.value_date
+WHERE e.value_date IS NOT NULL
+""")

@@ -10,6 +10,7 @@ from datedim.functions import dates as D
 from datedim.functions import holidays as H
 from datedim.operators.densify import densify
 from datedim.operators.enrich import enrich
+from datedim.operators.periods import per_business_day, period_report
 from datedim.operators.readings import merge_latest, split_deliveries
 from datedim.plans.calendar_sql import with_calendar
 from datedim.sources.tables import read_input
@@ -78,6 +79,18 @@ def meter_missing_days(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def meter_monthly_consumption_per_business_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per meter and month of the merged readings: days with a reading, their total, the
+    month's business days and the total per business day."""
+    merged = merged_readings(spark, root)
+    rep = period_report(merged, "reading_date", "month", {
+        "days": F.count(F.lit(1)).cast("bigint"),
+        "total_value": F.sum("reading_value"),
+    }, by={"series_id": F.col("series_id")})
+    return rep.select("series_id", "yyyymm", "days", "total_value", "business_days",
+                      per_business_day("total_value").alias("value_per_business_day"))
+
+
 def meter_day_type_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per meter: merged readings on business days against the other days."""
     merged = merged_readings(spark, root)
@@ -150,3 +163,16 @@ SELECT m.series_id, c.is_business_day, CAST(count(*) AS BIGINT) AS days, avg(m.r
 FROM merged AS m JOIN calendar AS c ON c.calendar_date = m.reading_date
 GROUP BY 1, 2
 """)
+
+METER_MONTHLY_CONSUMPTION_PER_BUSINESS_DAY_SQL = with_calendar(f"""
+{_MERGED_READINGS_SQL},
+months AS (SELECT yyyymm, any_value(business_days_in_month) AS business_days FROM calendar GROUP BY yyyymm),
+agg AS (
+    SELECT series_id, CAST(year(reading_date) * 100 + month(reading_date) AS INTEGER) AS yyyymm,
+           count(*) AS days, sum(reading_value) AS total_value
+    FROM merged GROUP BY 1, 2
+)
+SELECT a.series_id, a.yyyymm, CAST(a.days AS BIGINT) AS days, a.total_value, m.business_days,
+       a.total_value / m.business_days AS value_per_business_day
+FROM agg AS a LEFT JOIN months AS m USING (yyyymm)
+""")

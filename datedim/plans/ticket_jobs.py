@@ -63,6 +63,16 @@ def ticket_monthly_resolution_report(spark: SparkSession, root: str) -> DataFram
     )
 
 
+def ticket_first_response_business_days(spark: SparkSession, root: str) -> DataFrame:
+    """Business days from each ticket's opening to its first response (a service-level
+    measure), with the queue and priority normalized for reporting."""
+    rows = tickets(spark, root).select(
+        "ticket_id", queue_key().alias("queue"), F.upper(F.trim("priority")).alias("priority"),
+        D.to_date("opened_at").alias("opened_date"), D.to_date("first_response_at").alias("first_response_date"))
+    out = with_business_days_between(rows, "opened_date", "first_response_date")
+    return out.select("ticket_id", "queue", "priority", "opened_date", "first_response_date", "business_days")
+
+
 def approx_ticket_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median and 90th percentile of business days to resolve per queue, estimated with
     Spark's streaming quantile summary (relative rank error 1/10,000)."""
@@ -105,3 +115,12 @@ SELECT CAST(year(opened_date) * 100 + month(opened_date) AS INTEGER) AS yyyymm,
        avg(business_days) FILTER (WHERE resolved_at IS NOT NULL AND resolved_at >= opened_at) AS mean_business_days
 FROM resolution GROUP BY 1, 2
 """)
+
+TICKET_FIRST_RESPONSE_BUSINESS_DAYS_SQL = with_calendar(f"""
+SELECT t.ticket_id, lower(trim(t.queue)) AS queue, upper(trim(t.priority)) AS priority,
+       CAST(t.opened_at AS DATE) AS opened_date, CAST(t.first_response_at AS DATE) AS first_response_date,
+       CAST({business_days_expr('ca', 'cb')} AS INTEGER) AS business_days
+FROM service_tickets AS t
+LEFT JOIN calendar AS ca ON ca.calendar_date = CAST(t.opened_at AS DATE)
+LEFT JOIN calendar AS cb ON cb.calendar_date = CAST(t.first_response_at AS DATE)
+""")

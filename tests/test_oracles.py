@@ -79,6 +79,12 @@ CASES = {
                                       ticket_jobs.OPEN_TICKET_AGE_BUSINESS_DAYS_SQL),
     "ticket_monthly_resolution_report": (ticket_jobs.ticket_monthly_resolution_report,
                                          ticket_jobs.TICKET_MONTHLY_RESOLUTION_REPORT_SQL),
+    "ticket_first_response_business_days": (ticket_jobs.ticket_first_response_business_days,
+                                            ticket_jobs.TICKET_FIRST_RESPONSE_BUSINESS_DAYS_SQL),
+    "ledger_settlement_lag_business_days": (ledger_jobs.ledger_settlement_lag_business_days,
+                                            ledger_jobs.LEDGER_SETTLEMENT_LAG_BUSINESS_DAYS_SQL),
+    "meter_monthly_consumption_per_business_day": (meter_jobs.meter_monthly_consumption_per_business_day,
+                                                   meter_jobs.METER_MONTHLY_CONSUMPTION_PER_BUSINESS_DAY_SQL),
     "events_calendar_enrichment": (event_jobs.events_calendar_enrichment, event_jobs.EVENTS_CALENDAR_ENRICHMENT_SQL),
     "stream_events_daily_business_counts": (stream_jobs.stream_events_daily_business_counts,
                                             stream_jobs.STREAM_EVENTS_DAILY_BUSINESS_COUNTS_SQL),

@@ -58,3 +58,8 @@ def test_dimension_build_shuffles_only_year_rows(spark):
     # A range no other test caches, so the plan is built, not read from the cache.
     plan = build_calendar(spark, CalendarSpec("1901-03-01", "2098-10-31"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "RoundRobinPartitioning" not in plan
+
+
+def test_timestamp_range_reaches_the_scan(spark, small):
+    plan = plan_of(attribute_jobs.business_day_filter(spark, small))
+    assert "PushedFilters: [IsNotNull(o_orderdate), GreaterThanOrEqual(o_orderdate,1900-01-01T00:00)" in plan
