@@ -103,14 +103,6 @@ def day_of_week(c: Column | str, scheme: str | Column = "us") -> Column:
     return F.when(scheme == F.lit("iso"), day_of_week_iso(c)).otherwise(day_of_week_us(c))
 
 
-def is_saturday(c: Column | str) -> Column:
-    return F.weekday(col_of(c)) == 5
-
-
-def is_sunday(c: Column | str) -> Column:
-    return F.weekday(col_of(c)) == 6
-
-
 def is_weekend(c: Column | str) -> Column:
     """Saturday or Sunday."""
     return F.weekday(col_of(c)) >= 5

@@ -75,10 +75,6 @@ class HolidayRule:
             cond = cond & (p.is_last if self.nth == -1 else p.nth == self.nth)
         return cond
 
-    def describe(self) -> str:
-        return f"{self.name} ({self.bit})"
-
-
 # The US bank holiday rules in their matching order: the first matching rule names a
 # date. Observed days (the Friday before or the Monday after a fixed holiday) carry the
 # plain holiday name.
@@ -197,7 +193,3 @@ def is_business_day(c: Column | str, mask: int | Column = US_BANK, parts: DatePa
     """Neither a non-working weekend day nor a holiday under ``mask``; NULL for NULL."""
     return ~(is_non_working_weekend(c, mask) | is_holiday(c, mask, parts))
 
-
-def rules_table_rows(mask: int = US_BANK) -> list[tuple[int, str]]:
-    """``(rule_bit, holiday_name)`` for the rules a mask selects, in matching order."""
-    return [(r.bit, r.name) for r in rules_for(mask)]

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from datedim.functions import dates as D
 from datedim.functions import holidays as H
-from datedim.sources.series import as_date, date_range, whole_years, whole_years_of
+from datedim.sources.series import as_date, whole_years, whole_years_of
 
 # (name, type, nullable, description) of every dimension column, in table order.
 CALENDAR_COLUMNS: list[tuple[str, T.DataType, bool, str]] = [
@@ -102,14 +102,6 @@ class CalendarSpec:
         """Rows of the dimension; the proven size bound used before broadcasting it."""
         return (self.end - self.start).days + 1
 
-    @property
-    def padded_start(self) -> _dt.date:
-        return _dt.date(self.start.year, 1, 1)
-
-    @property
-    def padded_end(self) -> _dt.date:
-        return _dt.date(self.end.year, 12, 31)
-
 
 US_BANK_CALENDAR = CalendarSpec()
 
@@ -213,14 +205,6 @@ def build_calendars(requests: DataFrame, key: str = "config_id") -> DataFrame:
     return _select_calendar(trimmed, key=key)
 
 
-def business_day_flags(spark: SparkSession, spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
-    """``calendar_date, year, is_business_day`` over ``spec``'s range: the lightest
-    lookup for business-day questions."""
-    days = date_range(spark, spec.start, spec.end)
-    d = F.col("calendar_date")
-    return days.select(d, D.year(d).alias("year"), H.is_business_day(d, spec.mask).alias("is_business_day"))
-
-
 def cumulative_business_days(spark: SparkSession, spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
     """``calendar_date, is_business_day, cum_business_days``: business days from
     ``spec.start`` up to and including each date.

@@ -77,8 +77,3 @@ def whole_years_of(requests: DataFrame, keys: list[str], start: str = "start_dat
     return years.repartition(slices, *keys, "year").select(
         *keys, *others, "year", F.explode(year_days(F.col("year"))).alias(column))
 
-
-def padded_sequence(start: Column, end: Column) -> Column:
-    """Array of every date from January 1 of ``start``'s year to December 31 of
-    ``end``'s year, for building whole-year periods from column-valued bounds."""
-    return F.sequence(F.trunc(start, "year"), F.make_date(F.year(end), F.lit(12), F.lit(31)))
