@@ -111,7 +111,11 @@ def run_merge_meter_readings(spark: SparkSession, source: str, table: str, check
     deliveries = _source(spark, source, METER_SCHEMA, max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_readings(batch.sparkSession, batch, table)
+        kept = batch.persist()
+        try:
+            upsert_readings(batch.sparkSession, kept, table)
+        finally:
+            kept.unpersist()
 
     _run(deliveries, sink, checkpoint, mode="append", trigger=trigger)
 
@@ -135,7 +139,7 @@ def stream_ledger_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_merge_meter_readings(spark: SparkSession, root: str) -> DataFrame:
     """Current meter readings kept by a stream over the meter deliveries."""
-    base = job_output(spark, root, "stream_meter_current")
+    base = job_output(spark, root, "stream_meter_current_by_month")
     table = base + "/table"
     run_merge_meter_readings(spark, stream_path(root, "meter_readings"), table, base + "/checkpoint")
     return read_current_readings(spark, table)

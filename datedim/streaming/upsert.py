@@ -7,19 +7,23 @@ even when its last batch is replayed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from datedim.functions import dates as D
 from datedim.operators.readings import MERGED_COLUMNS, merge_latest, split_deliveries
 from datedim.sources import store
+from datedim.sources.workspace import output_root
 
 DELIVERY_COLUMNS = ["series_id", "date_key", "reading_date", "reading_value", "unit", "quality_flag", "received_at"]
+MONTH = "reading_month"
 
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: list[str],
                   description: str = "") -> dict:
     """Replace the stored rows whose ``keys`` appear in ``updates`` (NULL-safely) and add
-    the new ones, committing the result as the table's next version."""
+    the new ones, committing the result as the table's next version. Meant for small
+    result tables such as per-day or per-month totals."""
     record = store.latest_commit(spark, table)
     if record is None:
         merged = updates
@@ -30,52 +34,65 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: lis
     return store.write_table(spark, merged, table, schema=updates.schema, description=description)
 
 
-def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> dict:
-    """Merge meter deliveries into the stored current-readings table.
+def _path(table: str, part: str) -> str:
+    return f"{table.rstrip('/')}/{part}"
 
-    The table keeps three parts committed together: ``history`` (every distinct usable
-    delivery seen so far), ``current`` (the latest delivery per meter and day, with the
-    number of distinct deliveries) and ``quarantine`` (rows with an unusable date key,
-    with the reason). Only meter-days touched by new deliveries are recomputed.
+
+def _write_months(df: DataFrame, path: str) -> None:
+    (df.sortWithinPartitions(MONTH, "series_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
+
+
+def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> None:
+    """Merge meter deliveries into the stored current-readings table at ``table``.
+
+    Three folders live there: ``history`` (every distinct usable delivery) and
+    ``current`` (latest delivery per meter and day, with the number of distinct
+    deliveries), both partitioned by reading month, and ``quarantine`` (rows with an
+    unusable date key, with the reason). A batch rewrites only the months it touches:
+    those months' history plus the batch, deduplicated, is saved as a checkpoint in the
+    cluster's checkpoint folder (so the write no longer reads the folder it replaces),
+    then both folders' touched partitions are replaced (dynamic partition overwrite).
+    ``current`` is recomputed for every touched month from the new history, so
+    replaying a batch after a failure at any point gives the same tables.
     """
+    output_root(spark)  # fails early on a cluster without spark.checkpoint.dir
     usable, quarantined = split_deliveries(deliveries)
-    # Kept for the three parts that read it; recomputed from the batch if a block is lost.
-    incoming = usable.select(*DELIVERY_COLUMNS).dropDuplicates(DELIVERY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    bad = quarantined.dropDuplicates()
-    try:
-        return _commit_readings(spark, table, incoming, bad)
-    finally:
-        incoming.unpersist()
+    incoming = usable.select(*DELIVERY_COLUMNS).withColumn(MONTH, D.yyyymm("reading_date"))
+    # The distinct months of one batch: at most one per calendar month.
+    months = [r[MONTH] for r in incoming.select(MONTH).distinct().collect()]
+    history_path, current_path = _path(table, "history"), _path(table, "current")
+    if months:
+        if store.exists(spark, history_path):
+            earlier = spark.read.parquet(history_path).where(F.col(MONTH).isin(months)).select(
+                *DELIVERY_COLUMNS, MONTH)
+            incoming = earlier.unionByName(incoming)
+        history = incoming.dropDuplicates([*DELIVERY_COLUMNS, MONTH]).checkpoint()
+        current = merge_latest(history).withColumn(MONTH, D.yyyymm("reading_date"))
+        # Check conflicts and build the new current rows before anything is replaced.
+        current = current.checkpoint()
+        _write_months(history, history_path)
+        _write_months(current, current_path)
+    _add_quarantined(spark, quarantined, _path(table, "quarantine"))
+
+
+def _add_quarantined(spark: SparkSession, bad: DataFrame, path: str) -> None:
+    bad = bad.dropDuplicates()
+    record = store.latest_commit(spark, path)
+    if record is not None:
+        old = store.read_table(spark, path)
+        same = [bad[c].eqNullSafe(old[c]) for c in old.columns]
+        bad = old.unionByName(bad.join(old, same, "left_anti"))
+    store.write_table(spark, bad, path, description="Meter deliveries with an unusable date key, with the reason.")
 
 
-def _commit_readings(spark: SparkSession, table: str, incoming: DataFrame, bad: DataFrame) -> dict:
-    record = store.latest_commit(spark, table)
-    if record is None:
-        history, current, quarantine = incoming, merge_latest(incoming), bad
-    else:
-        old_history = store.read_part(spark, table, "history", record)
-        old_current = store.read_part(spark, table, "current", record)
-        old_quarantine = store.read_part(spark, table, "quarantine", record)
-        same = [incoming[c].eqNullSafe(old_history[c]) for c in DELIVERY_COLUMNS]
-        fresh = incoming.join(old_history, same, "left_anti")
-        history = old_history.unionByName(fresh)
-        touched = fresh.select("series_id", "date_key").distinct()
-        recomputed = merge_latest(history.join(touched, ["series_id", "date_key"], "left_semi"))
-        kept = old_current.join(recomputed.select("series_id", "reading_date"), ["series_id", "reading_date"],
-                                "left_anti")
-        current = kept.unionByName(recomputed)
-        q_same = [bad[c].eqNullSafe(old_quarantine[c]) for c in old_quarantine.columns]
-        quarantine = old_quarantine.unionByName(bad.join(old_quarantine, q_same, "left_anti"))
-    return store.write_parts(spark, table, {
-        "history": history.sortWithinPartitions("series_id", "date_key", "received_at"),
-        "current": current.select(*MERGED_COLUMNS).sortWithinPartitions("series_id", "reading_date"),
-        "quarantine": quarantine,
-    }, description="Current meter readings: latest delivery per meter and day.")
+def read_current_readings(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(_path(table, "current")).select(*MERGED_COLUMNS)
 
 
-def read_current_readings(spark: SparkSession, table: str) -> DataFrame:
-    return store.read_part(spark, table, "current").select(*MERGED_COLUMNS)
+def read_reading_history(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(_path(table, "history")).select(*DELIVERY_COLUMNS)
 
 
 def read_reading_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return store.read_part(spark, table, "quarantine")
+    return store.read_table(spark, _path(table, "quarantine"))

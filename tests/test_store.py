@@ -13,7 +13,9 @@ from datedim.operators.dimension import CalendarSpec, build_calendar, calendar_s
 from datedim.sources import store
 from datedim.sources.calendar_store import build_and_store, read_calendar, schema_catalog, with_descriptions
 from datedim.sources.tables import LEDGER_SCHEMA, METER_SCHEMA, SchemaMismatch, read_declared
-from datedim.streaming.upsert import read_current_readings, read_reading_quarantine, upsert_readings
+from datedim.streaming.upsert import (
+    read_current_readings, read_reading_history, read_reading_quarantine, upsert_readings,
+)
 
 D = dt.date
 TS = dt.datetime
@@ -90,6 +92,17 @@ def readings(spark, rows):
     return spark.createDataFrame(rows, METER_SCHEMA)
 
 
+def test_meter_upsert_rewrites_only_touched_months(spark, scratch):
+    path = os.path.join(scratch, "m")
+    upsert_readings(spark, readings(spark, [(1, 20240105, 1.0, "kWh", "ok", TS(2024, 1, 6)),
+                                            (1, 20240205, 2.0, "kWh", "ok", TS(2024, 2, 6))]), path)
+    january = os.path.join(path, "current", "reading_month=202401")
+    before = sorted(os.listdir(january))
+    upsert_readings(spark, readings(spark, [(1, 20240206, 3.0, "kWh", "ok", TS(2024, 2, 7))]), path)
+    assert sorted(os.listdir(january)) == before
+    assert read_current_readings(spark, path).count() == 3
+
+
 def test_meter_upsert_incremental_equals_one_shot_and_is_idempotent(spark, scratch):
     batch1 = [(1, 20240105, 1.0, "kWh", "ok", TS(2024, 1, 6)), (1, 20240106, 2.0, "kWh", "ok", TS(2024, 1, 7)),
               (2, 20240105, 5.0, "m3", "ok", TS(2024, 1, 6)), (2, 0, 1.0, "m3", "ok", TS(2024, 1, 6))]
@@ -118,6 +131,7 @@ def test_meter_upsert_conflict_with_history_fails(spark, scratch):
     with pytest.raises(Exception, match="conflicting"):
         upsert_readings(spark, readings(spark, [(1, 20240105, 9.0, "kWh", "ok", TS(2024, 1, 6))]), path)
     assert [r["reading_value"] for r in read_current_readings(spark, path).collect()] == [1.0]
+    assert read_reading_history(spark, path).count() == 1
 
 
 def test_partitioned_write_reads_back(spark, scratch):

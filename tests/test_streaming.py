@@ -14,7 +14,7 @@ from datedim.sources.tables import EVENTS_SCHEMA, LEDGER_SCHEMA, METER_SCHEMA
 from datedim.streaming.jobs import (
     run_events_daily_business_counts, run_ledger_monthly_totals, run_merge_meter_readings,
 )
-from datedim.streaming.upsert import read_current_readings
+from datedim.streaming.upsert import read_current_readings, read_reading_quarantine
 
 D = dt.date
 TS = dt.datetime
@@ -86,4 +86,4 @@ def test_meter_stream_applies_corrections(spark, scratch):
     run_merge_meter_readings(spark, src, table, ckpt)
     rows = [tuple(r) for r in read_current_readings(spark, table).collect()]
     assert rows == [(1, D(2024, 1, 5), 4.0, "kWh", "corrected", TS(2024, 1, 9), 2)]
-    assert store.read_part(spark, table, "quarantine").where(F.col("reason") == "invalid_date_key").count() == 1
+    assert read_reading_quarantine(spark, table).where(F.col("reason") == "invalid_date_key").count() == 1
