@@ -129,3 +129,29 @@ def business_days(a: dt.date, b: dt.date, hol: dict) -> int:
         n += d.weekday() < 5 and d not in hol
         d += dt.timedelta(days=1)
     return sign * n
+
+
+def rule_dates(first_year: int, last_year: int) -> list[tuple[dt.date, int, str]]:
+    """``(date, rule_bit, name)`` for every rule and year, found year by year."""
+    out = []
+    for y in range(first_year - 1, last_year + 2):
+        for month, day, bits, name in ((1, 1, (4, 8, 16), "New Year's Day"), (7, 4, (128, 256, 512), "Independence Day"),
+                                       (12, 25, (8192, 16384, 32768), "Christmas"),
+                                       (11, 11, (33554432, 67108864, 134217728), "Veterans Day")):
+            fixed = dt.date(y, month, day)
+            out.append((fixed, bits[0], name))
+            # The Friday before and the Monday after match on their own weekday, whatever
+            # the fixed day's weekday: December 31 is New Year's Day whenever it is a Friday.
+            before, after = fixed - dt.timedelta(days=1), fixed + dt.timedelta(days=1)
+            if before.weekday() == 4:
+                out.append((before, bits[1], name))
+            if after.weekday() == 0:
+                out.append((after, bits[2], name))
+        out.append((nth_weekday(y, 1, MONDAY, 3), 32, "Martin Luther King Jr. Day"))
+        out.append((last_weekday(y, 5, MONDAY), 64, "Memorial Day"))
+        out.append((nth_weekday(y, 9, MONDAY, 1), 1024, "Labor Day"))
+        out.append((nth_weekday(y, 11, THURSDAY, 4), 2048, "Thanksgiving Day"))
+        out.append((nth_weekday(y, 2, MONDAY, 3), 8388608, "Presidents Day"))
+        out.append((nth_weekday(y, 10, MONDAY, 2), 16777216, "Columbus Day"))
+    lo, hi = dt.date(first_year, 1, 1), dt.date(last_year, 12, 31)
+    return [r for r in out if lo <= r[0] <= hi]

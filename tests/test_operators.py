@@ -1,5 +1,5 @@
 """Operators on small rows built here, including odd ones (NULLs, repeats, reversed
-ranges, dates outside the calendar)."""
+ranges, dates outside the calendar). All rows are made up for the tests."""
 
 from __future__ import annotations
 

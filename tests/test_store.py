@@ -1,5 +1,5 @@
 """Stored tables: atomic commits, restart after a failed run, schema catalog, declared
-input schemas, and the idempotent meter upsert."""
+input schemas, and the idempotent meter upsert. All rows are made up for the tests."""
 
 from __future__ import annotations
 

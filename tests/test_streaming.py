@@ -1,6 +1,7 @@
 """Streams over folders that receive files over time: the stored table after each run
 equals the batch result over every file so far, one file per micro-batch or all at
-once, and a restart from the checkpoint neither loses nor double counts rows."""
+once, and a restart from the checkpoint neither loses nor double counts rows. All
+rows are made up for the tests."""
 
 from __future__ import annotations
 
