@@ -39,7 +39,9 @@ def _path(table: str, part: str) -> str:
 
 
 def _write_months(df: DataFrame, path: str) -> None:
-    (df.sortWithinPartitions(MONTH, "series_id").write.mode("overwrite")
+    # Rebalance by month: few files per month, and adaptive execution splits a month
+    # that holds an outsized share of the rows.
+    (df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "series_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
 
 
@@ -51,28 +53,26 @@ def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> N
     deliveries), both partitioned by reading month, and ``quarantine`` (rows with an
     unusable date key, with the reason). A batch rewrites only the months it touches:
     those months' history plus the batch, deduplicated, is saved as a checkpoint in the
-    cluster's checkpoint folder (so the write no longer reads the folder it replaces),
-    then both folders' touched partitions are replaced (dynamic partition overwrite).
-    ``current`` is recomputed for every touched month from the new history, so
-    replaying a batch after a failure at any point gives the same tables.
+    cluster's checkpoint folder (so the writes no longer read the folders they
+    replace); ``current`` is recomputed for those months from it and written first, so
+    conflicting deliveries abort the job before anything is replaced; then the
+    touched history partitions are replaced (dynamic partition overwrite). Replaying a
+    batch after a failure at any point gives the same tables.
     """
     output_root(spark)  # fails early on a cluster without spark.checkpoint.dir
     usable, quarantined = split_deliveries(deliveries)
     incoming = usable.select(*DELIVERY_COLUMNS).withColumn(MONTH, D.yyyymm("reading_date"))
-    # The distinct months of one batch: at most one per calendar month.
-    months = [r[MONTH] for r in incoming.select(MONTH).distinct().collect()]
     history_path, current_path = _path(table, "history"), _path(table, "current")
-    if months:
-        if store.exists(spark, history_path):
-            earlier = spark.read.parquet(history_path).where(F.col(MONTH).isin(months)).select(
-                *DELIVERY_COLUMNS, MONTH)
-            incoming = earlier.unionByName(incoming)
-        history = incoming.dropDuplicates([*DELIVERY_COLUMNS, MONTH]).checkpoint()
-        current = merge_latest(history).withColumn(MONTH, D.yyyymm("reading_date"))
-        # Check conflicts and build the new current rows before anything is replaced.
-        current = current.checkpoint()
-        _write_months(history, history_path)
-        _write_months(current, current_path)
+    if store.exists(spark, history_path):
+        # The batch's distinct months (at most one per calendar month) select the
+        # history partitions to merge with; every other month's files are skipped.
+        months = [r[MONTH] for r in incoming.select(MONTH).distinct().collect()]
+        earlier = spark.read.parquet(history_path).where(F.col(MONTH).isin(months)).select(*DELIVERY_COLUMNS, MONTH)
+        incoming = earlier.unionByName(incoming)
+    history = incoming.dropDuplicates([*DELIVERY_COLUMNS, MONTH]).checkpoint()
+    current = merge_latest(history).withColumn(MONTH, D.yyyymm("reading_date"))
+    _write_months(current, current_path)
+    _write_months(history, history_path)
     _add_quarantined(spark, quarantined, _path(table, "quarantine"))
 
 
