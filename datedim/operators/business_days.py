@@ -62,3 +62,7 @@ def with_business_days_between(df: DataFrame, start: Column | str | _dt.date, en
     )
     helpers = ["_a", "_b", "_a_date", "_a_biz", "_a_cum", "_b_date", "_b_biz", "_b_cum"]
     return joined.withColumn(out, count).drop(*helpers)
+
+
+# The operator under its plain name: ``business_days_between(df, start, end)``.
+business_days_between = with_business_days_between
