@@ -7,6 +7,7 @@ even when its last batch is replayed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +64,24 @@ def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> N
     usable, quarantined = split_deliveries(deliveries)
     incoming = usable.select(*DELIVERY_COLUMNS).withColumn(MONTH, D.yyyymm("reading_date"))
     history_path, current_path = _path(table, "history"), _path(table, "current")
-    if store.exists(spark, history_path):
+    first = not store.exists(spark, history_path)
+    if not first:
         # The batch's distinct months (at most one per calendar month) select the
         # history partitions to merge with; every other month's files are skipped.
         months = [r[MONTH] for r in incoming.select(MONTH).distinct().collect()]
         earlier = spark.read.parquet(history_path).where(F.col(MONTH).isin(months)).select(*DELIVERY_COLUMNS, MONTH)
         incoming = earlier.unionByName(incoming)
-    history = incoming.dropDuplicates([*DELIVERY_COLUMNS, MONTH]).checkpoint()
-    current = merge_latest(history).withColumn(MONTH, D.yyyymm("reading_date"))
-    _write_months(current, current_path)
-    _write_months(history, history_path)
+    history = incoming.dropDuplicates([*DELIVERY_COLUMNS, MONTH])
+    # A first write reads nothing it replaces, so keeping the rows is enough; later
+    # writes cut the lineage to the folders they replace with a reliable checkpoint.
+    history = history.persist(StorageLevel.MEMORY_AND_DISK) if first else history.checkpoint()
+    try:
+        current = merge_latest(history).withColumn(MONTH, D.yyyymm("reading_date"))
+        _write_months(current, current_path)
+        _write_months(history, history_path)
+    finally:
+        if first:
+            history.unpersist()
     _add_quarantined(spark, quarantined, _path(table, "quarantine"))
 
 
