@@ -66,3 +66,44 @@ def with_business_days_between(df: DataFrame, start: Column | str | _dt.date, en
 
 # The operator under its plain name: ``business_days_between(df, start, end)``.
 business_days_between = with_business_days_between
+
+
+def with_business_day_shifts(df: DataFrame, date_col: Column | str, shifts: dict[str, int | Column],
+                             spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
+    """``df`` plus one date column per entry of ``shifts`` (``name -> n``): the ``n``-th
+    business day after ``date_col`` when ``n > 0``, before it when ``n < 0``, the date
+    itself not counted; ``n = 0`` keeps a business day and moves any other day to the
+    next business day. ``n`` may be a column.
+
+    Business days are numbered by the running count, so the target of a date with count
+    ``c`` is the business day numbered ``c + n`` (``n > 0``) or ``c - biz + n + 1``
+    (``n <= 0``). Both lookups are broadcast equi-joins against tables fixed by the
+    calendar's range. NULL when the date is NULL or outside the range, or the target
+    falls outside it.
+    """
+    cum = cached_cumulative_business_days(df.sparkSession, spec)
+    dates = maybe_broadcast(cum.select(
+        F.col("calendar_date").alias("_s_date"),
+        F.col("is_business_day").cast("int").alias("_s_biz"),
+        F.col("cum_business_days").alias("_s_cum"),
+    ), spec.days)
+    joined = df.withColumn("_s", D.to_date(date_col)).join(dates, F.col("_s") == F.col("_s_date"), "left")
+    helpers = ["_s", "_s_date", "_s_biz", "_s_cum"]
+    for i, (name, n) in enumerate(shifts.items()):
+        n = n if isinstance(n, Column) else F.lit(n)
+        key, target = f"_s_k{i}", f"_s_t{i}"
+        numbered = maybe_broadcast(cum.where(F.col("is_business_day")).select(
+            F.col("cum_business_days").alias(key), F.col("calendar_date").alias(target)), spec.days)
+        wanted = F.when(n > 0, F.col("_s_cum") + n).otherwise(F.col("_s_cum") - F.col("_s_biz") + n + 1)
+        joined = (joined.withColumn(f"_s_w{i}", wanted)
+                  .join(numbered, F.col(f"_s_w{i}") == F.col(key), "left")
+                  .withColumnRenamed(target, name))
+        helpers += [f"_s_w{i}", key]
+    return joined.drop(*helpers)
+
+
+def with_business_day_shift(df: DataFrame, date_col: Column | str, n: int | Column, out: str = "shifted_date",
+                            spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
+    """``df`` plus ``out``: the ``n``-th business day after (``n > 0``) or before
+    (``n < 0``) ``date_col``; see :func:`with_business_day_shifts`."""
+    return with_business_day_shifts(df, date_col, {out: n}, spec)

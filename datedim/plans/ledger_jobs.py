@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from datedim.functions import dates as D
 from datedim.functions import holidays as H
-from datedim.operators.business_days import with_business_days_between
+from datedim.operators.business_days import with_business_day_shifts, with_business_days_between
 from datedim.operators.checks import null_counts
 from datedim.operators.densify import densify
 from datedim.operators.enrich import enrich
@@ -89,6 +89,21 @@ def ledger_settlement_lag_business_days(spark: SparkSession, root: str) -> DataF
     return out.select("entry_id", "posting_date", "value_date", "lag_business_days")
 
 
+def ledger_adjacent_business_days(spark: SparkSession, root: str) -> DataFrame:
+    """For each distinct entry with a posting date: the business day before it, the day
+    it settles on (the posting date when that is a business day, else the next business
+    day) and the business day after it. NULL where the posting date lies outside the
+    calendar or the neighbour would."""
+    rows = once_per_entry(ledger(spark, root).where(F.col("posting_date").isNotNull())
+                          .select("entry_id", "posting_date"))
+    out = with_business_day_shifts(rows, "posting_date", {
+        "previous_business_day": -1,
+        "settlement_day": 0,
+        "next_business_day": 1,
+    })
+    return out.select("entry_id", "posting_date", "previous_business_day", "settlement_day", "next_business_day")
+
+
 def quarterly_ledger_report(spark: SparkSession, root: str) -> DataFrame:
     """Entries and amount per quarter and currency, with the quarter's business days."""
     rows = once_per_entry(ledger(spark, root).where(usable_posting_date())
@@ -354,6 +369,20 @@ FROM entries AS e JOIN calendar AS c ON c.calendar_date = e.posting_date
 WHERE c.is_business_day GROUP BY 1
 """)
 
+LEDGER_ADJACENT_BUSINESS_DAYS_SQL = with_calendar(f"""
+{ONCE_PER_ENTRY_SQL}
+SELECT e.entry_id, e.posting_date,
+       CASE WHEN c.calendar_date IS NOT NULL THEN (SELECT max(b.calendar_date) FROM calendar AS b
+            WHERE b.is_business_day AND b.calendar_date < e.posting_date) END AS previous_business_day,
+       CASE WHEN c.calendar_date IS NOT NULL THEN (SELECT min(b.calendar_date) FROM calendar AS b
+            WHERE b.is_business_day AND b.calendar_date >= e.posting_date) END AS settlement_day,
+       CASE WHEN c.calendar_date IS NOT NULL THEN (SELECT min(b.calendar_date) FROM calendar AS b
+            WHERE b.is_business_day AND b.calendar_date > e.posting_date) END AS next_business_day
+FROM entries AS e
+LEFT JOIN calendar AS c ON c.calendar_date = e.posting_date
+WHERE e.posting_date IS NOT NULL
+""")
+
 LEDGER_SETTLEMENT_LAG_BUSINESS_DAYS_SQL = with_calendar(f"""
 {ONCE_PER_ENTRY_SQL}
 SELECT e.entry_id, e.posting_date, e.value_date, CAST({business_days_expr('ca', 'cb')} AS INTEGER) AS lag_business_days

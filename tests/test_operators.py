@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from datedim.functions import dates as Dt
-from datedim.operators.business_days import with_business_days_between
+from datedim.operators.business_days import with_business_day_shift, with_business_day_shifts, with_business_days_between
 from datedim.operators.checks import duplicate_keys, null_counts, quality_report, require_valid
 from datedim.operators.densify import densify
 from datedim.operators.dimension import REQUIRED_COLUMNS, build_calendar
@@ -66,6 +66,64 @@ def test_business_days_against_brute_force(spark):
         assert r["business_days"] == (business_days(a, b, hol) if inside else None), (a, b)
 
 
+def shifted_brute_force(d: dt.date, n: int, hol: dict) -> dt.date | None:
+    """The n-th business day after (n > 0) or before (n < 0) d, or the first business
+    day on or after d (n = 0), walking day by day; None outside 1900-2099."""
+    lo, hi = D(1900, 1, 1), D(2099, 12, 31)
+    if d is None or not lo <= d <= hi:
+        return None
+
+    def biz(x):
+        return x.weekday() < 5 and x not in hol
+
+    step = dt.timedelta(days=1 if n >= 0 else -1)
+    x, left = d, abs(n)
+    if n == 0:
+        while lo <= x <= hi and not biz(x):
+            x += step
+        return x if lo <= x <= hi else None
+    while left:
+        x += step
+        if not lo <= x <= hi:
+            return None
+        left -= biz(x)
+    return x
+
+
+def test_business_day_shift_against_brute_force(spark):
+    rng = random.Random(11)
+    hol = holidays(1899, 2100)
+    rows = [(D(1900, 1, 1) + dt.timedelta(days=rng.randrange(73049)), rng.randrange(-30, 31)) for _ in range(200)]
+    rows += [
+        (D(2024, 7, 4), 0), (D(2024, 7, 4), 1), (D(2024, 7, 4), -1),   # holiday
+        (D(2024, 7, 6), 0), (D(2024, 7, 6), -1),                       # Saturday
+        (D(1900, 1, 1), -1), (D(1900, 1, 1), 0), (D(1900, 1, 2), -1),  # first days of the range
+        (D(2099, 12, 31), 1), (D(2099, 12, 31), 0), (D(2099, 12, 30), 1),  # last days
+        (D(1899, 12, 31), 1), (D(2100, 1, 1), -1), (None, 1), (D(2024, 1, 16), None),
+        (D(2024, 1, 16), 10), (D(2024, 1, 16), 10),                    # repeated row
+    ]
+    df = spark.createDataFrame(rows, "d date, n int")
+    out = with_business_day_shift(df, "d", F.col("n"), out="shifted").collect()
+    assert len(out) == len(rows)
+    for r in out:
+        want = None if r["n"] is None else shifted_brute_force(r["d"], r["n"], hol)
+        assert r["shifted"] == want, (r["d"], r["n"])
+
+
+def test_business_day_shifts_fixed_offsets(spark):
+    df = spark.createDataFrame([(D(2024, 12, 24),), (D(2024, 12, 25),), (D(2024, 12, 28),), (None,)], "d date")
+    out = with_business_day_shifts(df, "d", {"prev": -1, "on": 0, "next": 1, "week": 5})
+    got = {r["d"]: (r["prev"], r["on"], r["next"], r["week"]) for r in out.collect()}
+    assert got == {
+        D(2024, 12, 24): (D(2024, 12, 23), D(2024, 12, 24), D(2024, 12, 26), D(2025, 1, 2)),  # Jan 1 skipped
+        D(2024, 12, 25): (D(2024, 12, 24), D(2024, 12, 26), D(2024, 12, 26), D(2025, 1, 2)),
+        D(2024, 12, 28): (D(2024, 12, 27), D(2024, 12, 30), D(2024, 12, 30), D(2025, 1, 6)),
+        None: (None, None, None, None),
+    }
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_business_days_month_span_equals_month_count(spark):
     cal = build_calendar(spark)
     spans = cal.select("first_day_of_month", "last_day_of_month", "business_days_in_month").distinct()

@@ -83,6 +83,8 @@ CASES = {
                                             ticket_jobs.TICKET_FIRST_RESPONSE_BUSINESS_DAYS_SQL),
     "ledger_settlement_lag_business_days": (ledger_jobs.ledger_settlement_lag_business_days,
                                             ledger_jobs.LEDGER_SETTLEMENT_LAG_BUSINESS_DAYS_SQL),
+    "ledger_adjacent_business_days": (ledger_jobs.ledger_adjacent_business_days,
+                                      ledger_jobs.LEDGER_ADJACENT_BUSINESS_DAYS_SQL),
     "meter_monthly_consumption_per_business_day": (meter_jobs.meter_monthly_consumption_per_business_day,
                                                    meter_jobs.METER_MONTHLY_CONSUMPTION_PER_BUSINESS_DAY_SQL),
     "events_calendar_enrichment": (event_jobs.events_calendar_enrichment, event_jobs.EVENTS_CALENDAR_ENRICHMENT_SQL),
