@@ -81,6 +81,8 @@ CASES = {
                                          ticket_jobs.TICKET_MONTHLY_RESOLUTION_REPORT_SQL),
     "ticket_first_response_business_days": (ticket_jobs.ticket_first_response_business_days,
                                             ticket_jobs.TICKET_FIRST_RESPONSE_BUSINESS_DAYS_SQL),
+    "ticket_first_response_target_report": (ticket_jobs.ticket_first_response_target_report,
+                                            ticket_jobs.TICKET_FIRST_RESPONSE_TARGET_REPORT_SQL),
     "ledger_settlement_lag_business_days": (ledger_jobs.ledger_settlement_lag_business_days,
                                             ledger_jobs.LEDGER_SETTLEMENT_LAG_BUSINESS_DAYS_SQL),
     "ledger_adjacent_business_days": (ledger_jobs.ledger_adjacent_business_days,
