@@ -63,3 +63,9 @@ def test_dimension_build_shuffles_only_year_rows(spark):
 def test_timestamp_range_reaches_the_scan(spark, small):
     plan = plan_of(attribute_jobs.business_day_filter(spark, small))
     assert "PushedFilters: [IsNotNull(o_orderdate), GreaterThanOrEqual(o_orderdate,1900-01-01T00:00)" in plan
+
+
+def test_business_day_shifts_are_broadcast_lookups(spark, small):
+    plan = plan_of(ledger_jobs.ledger_adjacent_business_days(spark, small))
+    # One lookup of the date and one per shifted column, all broadcast.
+    assert plan.count("BroadcastHashJoin") >= 4 and "SortMergeJoin" not in plan
