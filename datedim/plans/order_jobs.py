@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from datedim.functions import dates as D
 from datedim.functions import holidays as H
-from datedim.operators.business_days import with_business_days_between
+from datedim.operators.business_days import with_business_day_shift, with_business_days_between
 from datedim.operators.dimension import CALENDAR_COLUMN_NAMES, US_BANK_CALENDAR
 from datedim.operators.enrich import enrich
 from datedim.operators.periods import per_business_day, period_report
@@ -20,6 +20,10 @@ from datedim.plans.calendar_sql import CALENDAR_COLUMNS_SQL, business_days_expr,
 from datedim.sources.tables import read_input
 
 
+# Business days after the order date by which a line is due to ship (about four weeks).
+DEFAULT_SHIP_TARGET_BUSINESS_DAYS = 20
+
+
 def cents(c) -> F.Column:
     """A money amount rounded half up to cents, as decimal(18,2)."""
     return F.round(D.col_of(c), 2).cast("decimal(18,2)")
@@ -49,6 +53,37 @@ def business_days_order_to_ship(spark: SparkSession, root: str) -> DataFrame:
     return out.select("l_orderkey", "l_linenumber", "order_date", "ship_date", "business_days")
 
 
+def ship_target_report(spark: SparkSession, root: str,
+                       target_days: int = DEFAULT_SHIP_TARGET_BUSINESS_DAYS) -> DataFrame:
+    """Per order month and order priority: lines, lines shipped on or after the order
+    date, lines shipped by the ``target_days``-th business day after the order date,
+    and that count's share of all lines.
+
+    The due date is computed on the orders (a business-day shift, broadcast lookups)
+    before they meet the lines, so the lines are joined once on the order key and then
+    aggregated map-side by month and priority.
+    """
+    orders = read_input(spark, root, "orders").select(
+        F.col("o_orderkey").alias("l_orderkey"), D.to_date("o_orderdate").alias("order_date"),
+        F.col("o_orderpriority").alias("order_priority"))
+    orders = with_business_day_shift(orders, "order_date", target_days, out="due_date")
+    lines = read_input(spark, root, "lineitem").select("l_orderkey", D.to_date("l_shipdate").alias("ship_date"))
+    joined = lines.join(orders, "l_orderkey", "left")
+    shipped = F.col("ship_date").isNotNull() & (F.col("ship_date") >= F.col("order_date"))
+    on_time = shipped & (F.col("ship_date") <= F.col("due_date"))
+    rep = joined.groupBy(D.yyyymm("order_date").alias("yyyymm"), "order_priority").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(shipped).cast("bigint").alias("shipped"),
+        F.count_if(on_time).cast("bigint").alias("within_target"),
+    )
+    return rep.withColumn("share_within_target", F.col("within_target") / F.col("lines"))
+
+
+def order_ship_target_report(spark: SparkSession, root: str) -> DataFrame:
+    """The shipping report for the default target of 20 business days."""
+    return ship_target_report(spark, root, DEFAULT_SHIP_TARGET_BUSINESS_DAYS)
+
+
 def monthly_order_revenue_per_business_day(spark: SparkSession, root: str) -> DataFrame:
     """Orders and revenue per month, and revenue per business day of the month."""
     orders = read_input(spark, root, "orders")
@@ -179,3 +214,28 @@ SELECT strftime(o_orderdate, '%A') AS day_name, CAST(isodow(o_orderdate) % 7 + 1
        CAST(sum(CAST(round(o_totalprice, 2) AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS revenue
 FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1, 2
 """
+
+# A line ships on time when fewer business days than the target follow the order day
+# up to and including the ship day, or exactly the target and the ship day is itself a
+# business day.
+_SHIPPED_ON_TIME_SQL = f"""(days_after_order < {DEFAULT_SHIP_TARGET_BUSINESS_DAYS}
+    OR (days_after_order = {DEFAULT_SHIP_TARGET_BUSINESS_DAYS} AND ship_on_business_day))"""
+
+ORDER_SHIP_TARGET_REPORT_SQL = with_calendar(f"""
+marked AS (
+    SELECT CAST(year(o.o_orderdate) * 100 + month(o.o_orderdate) AS INTEGER) AS yyyymm,
+           o.o_orderpriority AS order_priority,
+           l.l_shipdate IS NOT NULL AND CAST(l.l_shipdate AS DATE) >= CAST(o.o_orderdate AS DATE) AS shipped,
+           {business_days_expr('ca', 'cb')} - CAST(ca.is_business_day AS INTEGER) AS days_after_order,
+           cb.is_business_day AS ship_on_business_day
+    FROM lineitem AS l
+    LEFT JOIN orders AS o ON o.o_orderkey = l.l_orderkey
+    LEFT JOIN calendar AS ca ON ca.calendar_date = CAST(o.o_orderdate AS DATE)
+    LEFT JOIN calendar AS cb ON cb.calendar_date = CAST(l.l_shipdate AS DATE)
+)
+SELECT yyyymm, order_priority, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE shipped) AS BIGINT) AS shipped,
+       CAST(count(*) FILTER (WHERE shipped AND {_SHIPPED_ON_TIME_SQL}) AS BIGINT) AS within_target,
+       CAST(count(*) FILTER (WHERE shipped AND {_SHIPPED_ON_TIME_SQL}) AS DOUBLE) / count(*) AS share_within_target
+FROM marked GROUP BY 1, 2
+""")

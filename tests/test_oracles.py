@@ -43,6 +43,7 @@ CASES = {
     "enrich_orders_calendar": (order_jobs.enrich_orders_calendar, order_jobs.ENRICH_ORDERS_CALENDAR_SQL),
     "business_days_order_to_ship": (order_jobs.business_days_order_to_ship,
                                     order_jobs.BUSINESS_DAYS_ORDER_TO_SHIP_SQL),
+    "order_ship_target_report": (order_jobs.order_ship_target_report, order_jobs.ORDER_SHIP_TARGET_REPORT_SQL),
     "monthly_order_revenue_per_business_day": (order_jobs.monthly_order_revenue_per_business_day,
                                                order_jobs.MONTHLY_ORDER_REVENUE_PER_BUSINESS_DAY_SQL),
     "yearly_order_report": (order_jobs.yearly_order_report, order_jobs.YEARLY_ORDER_REPORT_SQL),
