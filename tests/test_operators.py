@@ -124,6 +124,12 @@ def test_business_day_shifts_fixed_offsets(spark):
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
 
 
+def test_business_day_shift_of_timestamps(spark):
+    df = spark.createDataFrame([(TS(2024, 7, 3, 23, 59),), (TS(2024, 7, 6, 0, 0),)], "t timestamp_ntz")
+    got = {r["t"]: r["next"] for r in with_business_day_shift(df, "t", 1, out="next").collect()}
+    assert got == {TS(2024, 7, 3, 23, 59): D(2024, 7, 5), TS(2024, 7, 6, 0, 0): D(2024, 7, 8)}
+
+
 def test_business_days_month_span_equals_month_count(spark):
     cal = build_calendar(spark)
     spans = cal.select("first_day_of_month", "last_day_of_month", "business_days_in_month").distinct()
