@@ -16,6 +16,7 @@ from datedim.llm.bpe_automaton import encode_and_decode
 from datedim.llm.exact_dedup import find_exact_duplicates
 from datedim.llm.frames import crc_part
 from datedim.llm.html_extract import extract_main_text, learn_tag_costs
+from datedim.llm.jaccard_join import near_duplicates
 from datedim.llm.language_id import identify_languages, learn_languages
 from datedim.llm.packing import pack_documents
 from datedim.llm.token_counts import count_tokens
@@ -51,6 +52,11 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their runs of four words."""
+    return near_duplicates(_table(spark, root, "documents"), percent=85, size=4)
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document piece's place in training sequences of 2,048 tokens."""
     return pack_documents(_table(spark, root, "documents"), tokenizer_content("word_bpe_49k.json"), 2048, 0, ids=False)
