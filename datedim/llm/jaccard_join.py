@@ -4,8 +4,9 @@ A sketch has one bit for each possible hash, and every n-gram of a text flips it
 sketches differ in at most as many bits as their sets in n-grams, and similar sets of known
 size differ in few. So the sketch is cut into more groups of words than there may be
 differences (pigeonhole): some group of three words has at most one that differs, and the
-other two agree. Texts that agree in no such pair of words aren't similar. Those that do are
-compared n-gram by n-gram.
+other two agree. Texts that agree in no such pair of words aren't similar. Of those that do,
+short sketches show most of the pairs that only agree by chance, and the rest are compared
+n-gram by n-gram.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from datedim.llm.characters import SpanHasher, batches_by_size, code_points, gather_runs, mix
@@ -28,6 +29,9 @@ _BLANKS = np.isin(np.arange(128), [9, 10, 11, 12, 13, 32])
 _FACTOR = 0x9E3779B97F4A7C15
 #: At most about this many texts of a group of candidates are compared at a time.
 _TOGETHER = 48
+#: In groups that share a signature, each text is checked against this many others; larger
+#: groups stay together as a whole.
+_NEIGHBOURS = 7
 #: Texts whose signatures a task remembers to have sent.
 _REMEMBERED = 1_000_000
 
@@ -74,6 +78,28 @@ def _set_keys(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)), np.uint64(0))
 
 
+def short_sketches(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
+    """A sketch for each set: a power of two of 64-bit words, with at least six bits for each
+    n-gram in which a similar set of the same size may differ."""
+    bits = np.maximum(64, 12 * sizes * (100 - percent) // (100 + percent))
+    words = 1 << np.ceil(np.log2(bits / 64)).astype(np.int64)
+    base = np.cumsum(words) - words
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = 64 * base[owner] + (shingles & (64 * words[owner] - 1).astype(np.uint64)).astype(np.int64)
+    flips = np.bincount(place, minlength=64 * int(words.sum())).astype(np.uint8) & 1
+    return np.split(np.packbits(flips, bitorder="little").view(np.int64), base[1:])
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sketches ``a`` and ``b`` of sets of ``n_a`` and ``n_b`` n-grams differ in few enough bits."""
+    half = lambda c: F.zip_with(F.slice(c, 1, (F.size(c) / 2).cast("int")),
+                                F.slice(c, (F.size(c) / 2).cast("int") + 1, F.size(c)), lambda x, y: x.bitwiseXOR(y))
+    fit = lambda c, other: F.when(F.size(c) > F.size(other), half(c)).otherwise(F.col(c))
+    distance = F.aggregate(F.zip_with(fit("a", "b"), fit("b", "a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                           F.lit(0), lambda x, y: x + y)
+    return distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
 @lru_cache(maxsize=4)
 def _band_starts(percent: int, most: int) -> np.ndarray:
     """Set sizes at which bands begin, so that similar sets lie in the same or adjacent bands."""
@@ -135,6 +161,19 @@ def _signature_rows(rows: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.select("text").mapInArrow(run, "signature long, set long")
 
 
+def _alike(signed: DataFrame) -> DataFrame:
+    """Pairs of sets that share a signature: each with the ones before it, or ``together`` with the first."""
+    group = Window.partitionBy("signature")
+    shared = signed.withColumn("size", F.count("*").over(group)).where("size > 1")
+    ordered = group.orderBy("set")
+    before = F.array(*(F.lag("set", i).over(ordered) for i in range(1, _NEIGHBOURS + 1)))
+    large = F.col("size") > _NEIGHBOURS + 1
+    others = F.when(large, F.array(F.min("set").over(group))).otherwise(before)
+    pairs = shared.select(F.col("set").alias("set_a"), others.alias("others"), large.alias("together")) \
+        .select("set_a", F.explode("others").alias("set_b"), "together")
+    return pairs.where("set_a != set_b").groupBy("set_a", "set_b").agg(F.max("together").alias("together"))
+
+
 def similar_pairs(sets: list[np.ndarray], percent: int, apart: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pairs of sets of different kinds (``apart``) or, if all are alike, any pairs, that reach the similarity."""
     sizes = np.array([len(s) for s in sets])
@@ -198,15 +237,19 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key:
 
     def describe(keys: list, texts: list[str]) -> pa.RecordBatch:
         shingles, sizes = shingle_sets(texts, size)
-        return pa.record_batch([pa.array(keys, pa.int64()), pa.array(sizes), pa.array(_set_keys(shingles, sizes).view(np.int64))],
-                               ["key", "n_shingles", "set"])
+        return pa.record_batch([pa.array(keys, pa.int64()), pa.array(sizes), pa.array(_set_keys(shingles, sizes).view(np.int64)),
+                                pa.array(short_sketches(shingles, sizes, percent), pa.list_(pa.int64()))],
+                               ["key", "n_shingles", "set", "sketch"])
 
-    described = cut_lineage(map_texts(rows, describe, "key long, n_shingles long, set long"))
+    described = cut_lineage(map_texts(rows, describe, "key long, n_shingles long, set long, sketch array<long>"))
     first = described.where("n_shingles > 0").groupBy("set").agg(F.min("key").alias("first"))
 
-    hub = F.min("set").over(Window.partitionBy("signature"))
-    alike = _signature_rows(rows, size, percent).select("set", hub.alias("hub")).where("set != hub").distinct()
-    candidates = connected_components(alike).join(first.withColumnRenamed("set", "node"), "node")
+    alike = _alike(_signature_rows(rows, size, percent))
+    sketches = described.where("n_shingles > 0").dropDuplicates(["set"])
+    side = lambda name: sketches.select(F.col("set").alias(f"set_{name}"), F.col("sketch").alias(name),
+                                        F.col("n_shingles").alias(f"n_{name}"))
+    alike = alike.join(side("a"), "set_a").join(side("b"), "set_b").where(F.col("together") | _may_be_similar(percent))
+    candidates = connected_components(alike.select("set_a", "set_b")).join(first.withColumnRenamed("set", "node"), "node")
     candidates = cut_lineage(candidates.select(F.col("first").alias("key"), F.col("component").alias("group")))
 
     # Large groups are cut into parts, and each part meets itself and every other.
