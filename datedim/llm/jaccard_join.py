@@ -27,11 +27,14 @@ from datedim.llm.frames import cut_lineage, map_texts, small_enough, text_rows
 #: White space that separates words, and the odd factors that tell an n-gram's places apart.
 _BLANKS = np.isin(np.arange(128), [9, 10, 11, 12, 13, 32])
 _FACTOR = 0x9E3779B97F4A7C15
-#: At most about this many texts of a group of candidates are compared at a time.
-_TOGETHER = 48
+#: About this many sketches, or whole sets, of a group of candidates are compared at a time.
+_SKETCHES_TOGETHER, _SETS_TOGETHER = 512, 48
+#: Groups of words beyond those that pigeonhole needs. Similar sets then agree in more than this
+#: many groups, so a set with no more groups of empty words needn't be found by those.
+_SPARE = 3
 #: In groups that share a signature, each text is checked against this many others; larger
 #: groups stay together as a whole.
-_NEIGHBOURS = 7
+_NEIGHBOURS = 15
 #: Texts whose signatures a task remembers to have sent.
 _REMEMBERED = 1_000_000
 
@@ -119,7 +122,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         # The larger of two similar sets lies in this band, and the two differ in at most this many n-grams.
         differences = 2 * (starts[band + 1] - 1) * (100 - percent) // (100 + percent)
         used = (sizes > 0) & (differences > 0) & (100 * sizes >= percent * starts[band])
-        groups = np.where(used, differences // 2 + 1, 0)
+        groups = np.where(used, differences // 2 + 1 + _SPARE, 0)
         base = 3 * (np.cumsum(groups) - groups)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         kept = used[owner]
@@ -133,9 +136,12 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         sketch = sketch.reshape(-1, 3)
         of = np.repeat(np.arange(len(sizes)), groups)
         place = (band[of] << 32 | np.arange(len(of)) - base[of] // 3).astype(np.uint64)
+        empty = sketch == 0
+        sparse = np.bincount(of[empty.sum(axis=1) > 1], minlength=len(sizes)) > _SPARE
         for i, j in ((0, 1), (0, 2), (1, 2)):
-            keys.append(mix(mix(mix(place * np.uint64(4) + np.uint64(i + j)) + sketch[:, i]) + sketch[:, j]))
-            owners.append(of)
+            told = np.flatnonzero(~(empty[:, i] & empty[:, j]) | sparse[of])
+            keys.append(mix(mix(mix(place[told] * np.uint64(4) + np.uint64(i + j)) + sketch[told, i]) + sketch[told, j]))
+            owners.append(of[told])
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(keys), np.concatenate(owners)
@@ -198,11 +204,36 @@ def similar_pairs(sets: list[np.ndarray], percent: int, apart: np.ndarray) -> It
     yield from zip(*(x.tolist() for x in np.nonzero(linked)), strict=True)
 
 
+def similar_sketches(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of sets whose short sketches differ in few enough bits for the sets to be similar."""
+    lengths = np.array([len(s) for s in sketches])
+    for length in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == length)
+        bits = np.stack([sketches[i] for i in own]).view(np.uint64)
+        shorter = np.flatnonzero(lengths == length // 2)
+        others = [(own, bits, bits)]
+        if length > 1 and len(shorter):
+            halves = bits[:, :length // 2] ^ bits[:, length // 2:]
+            others.append((shorter, halves, np.stack([sketches[i] for i in shorter]).view(np.uint64)))
+        for other, a, b in others:
+            for i, row in zip(own.tolist(), a, strict=True):
+                distance = np.bitwise_count(row ^ b).sum(axis=1, dtype=np.int64)
+                near = distance * (100 + percent) <= (sizes[i] + sizes[other]) * (100 - percent)
+                yield from ((i, j) for j in other[near].tolist() if i != j)
+
+
+def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    lists = column.combine_chunks()
+    return np.split(lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())[:-1])
+
+
 def _links(table: pa.Table, percent: int) -> pa.Table:
     """Enough links between the group's texts to connect all that are connected."""
-    keys = table.column("key").to_pylist()
-    flat = table.column("shingles").combine_chunks()
-    sets = np.split(flat.flatten().to_numpy(), np.cumsum(pc.list_value_length(flat).to_numpy())[:-1])
+    keys, values = table.column("key").to_pylist(), _arrays(table.column("values"))
+    if "n_shingles" in table.column_names:
+        pairs = similar_sketches(values, table.column("n_shingles").to_numpy(), percent)
+    else:
+        pairs = similar_pairs(values, percent, table.column("second").to_numpy())
     root = list(range(len(keys)))
 
     def find(i: int) -> int:
@@ -212,13 +243,29 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
         return i
 
     found = []
-    for i, j in similar_pairs(sets, percent, table.column("second").to_numpy()):
+    for i, j in pairs:
         if (a := find(i)) != (b := find(j)):
             root[a] = b
             found.append((keys[i], keys[j]))
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
+def _placed(members: DataFrame, together: int) -> DataFrame:
+    """Cut large groups into parts: adds ``place``, the group, its last part, and the row's own part."""
+    parts = members.groupBy("group").agg((F.count("*") / together).cast("int").alias("last"))
+    part = F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int")
+    return members.join(parts, "group").withColumn("place", F.struct("group", "last", part.alias("part"))).drop("group", "last")
+
+
+def _linked_groups(placed: DataFrame, percent: int) -> DataFrame:
+    """Compare each group's rows by their ``values``, part by part; ``key`` and ``group`` of those that have links."""
+    meeting = placed.select("*", "place.*", F.explode(F.sequence(F.lit(0), "place.last")).alias("other")) \
+        .withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other"), "second": F.col("part") > F.col("other")}) \
+        .drop("place", "last", "part", "other")
+    links = meeting.groupBy("group", "i", "j").applyInArrow(lambda t: _links(t, percent), "a long, b long")
+    return connected_components(links).toDF("key", "group")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_shingles`` and ``component_id``.
@@ -249,26 +296,19 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key:
     side = lambda name: sketches.select(F.col("set").alias(f"set_{name}"), F.col("sketch").alias(name),
                                         F.col("n_shingles").alias(f"n_{name}"))
     alike = alike.join(side("a"), "set_a").join(side("b"), "set_b").where(F.col("together") | _may_be_similar(percent))
-    candidates = connected_components(alike.select("set_a", "set_b")).join(first.withColumnRenamed("set", "node"), "node")
-    candidates = cut_lineage(candidates.select(F.col("first").alias("key"), F.col("component").alias("group")))
-
-    # Large groups are cut into parts, and each part meets itself and every other.
-    parts = candidates.groupBy("group").agg((F.count("*") / _TOGETHER).cast("int").alias("last"))
-    part = F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int")
-    placed = candidates.join(parts, "group").select("key", F.struct("group", "last", part.alias("part")).alias("place"))
+    candidates = connected_components(alike.select("set_a", "set_b")).toDF("set", "group") \
+        .join(first, "set").select(F.col("first").alias("key"), "group")
+    sketched = candidates.join(described.select("key", "n_shingles", F.col("sketch").alias("values")), "key")
+    candidates = cut_lineage(_placed(_linked_groups(_placed(sketched, _SKETCHES_TOGETHER), percent), _SETS_TOGETHER))
 
     def collect(keys: list, texts: list[str]) -> pa.RecordBatch:
         shingles, sizes = shingle_sets(texts, size)
         ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
         return pa.record_batch([pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(shingles.view(np.int64)))],
-                               ["key", "shingles"])
+                               ["key", "values"])
 
-    sets = map_texts(rows.join(small_enough(placed), "key"), collect, "key long, shingles array<long>", "place")
-    meeting = sets.select("key", "shingles", "place.*", F.explode(F.sequence(F.lit(0), "place.last")).alias("other")) \
-        .select("key", "shingles", "group", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                (F.col("part") > F.col("other")).alias("second"))
-    links = meeting.groupBy("group", "i", "j").applyInArrow(lambda t: _links(t, percent), "a long, b long")
-    linked = connected_components(links).withColumnRenamed("node", "first")
+    sets = map_texts(rows.join(small_enough(candidates), "key"), collect, "key long, values array<long>", "place")
+    linked = _linked_groups(sets, percent).toDF("first", "component")
     components = first.join(linked, "first", "left").select("set", F.coalesce("component", "first").alias("component"))
     return described.join(components, "set", "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"))

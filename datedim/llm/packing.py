@@ -21,7 +21,7 @@ from datedim.llm.frames import cut_lineage, map_texts, text_rows
 from datedim.llm.library_tokens import library_tokenizer
 
 #: About this many pieces are numbered together.
-_GROUP_ROWS = 100_000
+_GROUP_ROWS = 5_000
 
 
 @dataclass(frozen=True)

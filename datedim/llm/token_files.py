@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from datedim.llm.frame_of_reference import pack, unpack
 from datedim.llm.frames import map_texts, text_rows
 from datedim.llm.library_tokens import library_tokenizer
+from datedim.llm.words import TokenizerFile
 
 #: Documents in a shard, and the most shards: their starts are known to every task.
 SHARD_ROWS, MOST_SHARDS = 5_000, 20_000
@@ -45,13 +46,16 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
     the same key stand next to each other in any order. An empty table gives an empty file set.
     """
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer_json, _shard_starts(documents, key)))
+    file = TokenizerFile.parse(tokenizer_json)
+    largest = max(*file.vocabulary.values(), *file.specials.values(), end_id or 0)
+    unit = np.dtype("<u2" if largest < 1 << 16 else "<u4")  # as the ids travel to their shards
 
     def encode(keys: list, texts: list[str]) -> pa.RecordBatch:
         content, starts = shared.value
         ids, counts = library_tokenizer(content).encode(texts, end_id)
-        ends = np.cumsum(counts) * 4
+        ends = np.cumsum(counts) * unit.itemsize
         data = pa.Array.from_buffers(pa.large_binary(), len(keys), [
-            None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))])
+            None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(ids.astype(unit))])
         shards = np.searchsorted(starts, np.array(keys, np.int64), "right")
         return pa.record_batch([pa.array(shards, pa.int32()), pa.array(keys, pa.int64()),
                                 data.cast(pa.binary())], ["shard", "key", "ids"])
@@ -60,8 +64,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
         shard, begin, keys, parts, size = None, 0, [], [], 0
 
         def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(parts), "<u4")
-            lengths = [len(p) // 4 for p in parts]
+            ids = np.frombuffer(b"".join(parts), unit)
+            lengths = [len(p) // unit.itemsize for p in parts]
             return pa.record_batch(
                 [pa.array([shard], pa.int32()), pa.array([begin], pa.int64()), pa.array([len(ids)], pa.int64()),
                  pa.array([keys], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())),
@@ -75,7 +79,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
                 shard = at
                 keys.append(key_)
                 parts.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // unit.itemsize
         if keys:
             yield segment()
 
