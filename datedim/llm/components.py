@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from datedim.llm.frames import cut_lineage
 
 
+#: About this many edges are kept in a partition, so that small graphs don't make many small files.
+_EDGES = 200_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of ``edges``.
 
@@ -23,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (now := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()) != before:
         both = edges.union(edges.select("v", "u"))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").where("v > m").select("v", "m").union(lowest)
-        before, edges = now, cut_lineage(small.toDF("u", "v").distinct())
+        before, edges = now, cut_lineage(small.toDF("u", "v").distinct().coalesce(now[0] // _EDGES + 1))
     return edges.union(edges.select("v", "v").distinct()).toDF("node", "component")

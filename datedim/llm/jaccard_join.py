@@ -29,9 +29,8 @@ _BLANKS = np.isin(np.arange(128), [9, 10, 11, 12, 13, 32])
 _FACTOR = 0x9E3779B97F4A7C15
 #: About this many sketches, or whole sets, of a group of candidates are compared at a time.
 _SKETCHES_TOGETHER, _SETS_TOGETHER = 512, 48
-#: Groups of words beyond those that pigeonhole needs. Similar sets then agree in more than this
-#: many groups, so a set with no more groups of empty words needn't be found by those.
-_SPARE = 3
+#: The pairs of a group's three words.
+_PAIRS = ((0, 1), (0, 2), (1, 2))
 #: In groups that share a signature, each text is checked against this many others; larger
 #: groups stay together as a whole.
 _NEIGHBOURS = 15
@@ -122,7 +121,8 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         # The larger of two similar sets lies in this band, and the two differ in at most this many n-grams.
         differences = 2 * (starts[band + 1] - 1) * (100 - percent) // (100 + percent)
         used = (sizes > 0) & (differences > 0) & (100 * sizes >= percent * starts[band])
-        groups = np.where(used, differences // 2 + 1 + _SPARE, 0)
+        spare = (differences + 8) // 16
+        groups = np.where(used, differences // 2 + 1 + spare, 0)
         base = 3 * (np.cumsum(groups) - groups)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         kept = used[owner]
@@ -136,10 +136,13 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         sketch = sketch.reshape(-1, 3)
         of = np.repeat(np.arange(len(sizes)), groups)
         place = (band[of] << 32 | np.arange(len(of)) - base[of] // 3).astype(np.uint64)
-        empty = sketch == 0
-        sparse = np.bincount(of[empty.sum(axis=1) > 1], minlength=len(sizes)) > _SPARE
-        for i, j in ((0, 1), (0, 2), (1, 2)):
-            told = np.flatnonzero(~(empty[:, i] & empty[:, j]) | sparse[of])
+        # Many sets agree in words with hardly a bit. Similar sets agree in more groups than are
+        # spare, so a set with no more groups of such words is found by the others.
+        bits = np.bitwise_count(sketch).astype(np.int64)
+        light = np.stack([bits[:, i] + bits[:, j] < 2 for i, j in _PAIRS])
+        sparse = np.bincount(of[light.any(axis=0)], minlength=len(sizes)) > spare
+        for (i, j), few in zip(_PAIRS, light, strict=True):
+            told = np.flatnonzero(~few | sparse[of])
             keys.append(mix(mix(mix(place[told] * np.uint64(4) + np.uint64(i + j)) + sketch[told, i]) + sketch[told, j]))
             owners.append(of[told])
     if not keys:
