@@ -47,9 +47,9 @@ def timestamp_in_range(c: Column | str, start: _dt.date = CALENDAR_START, end: _
     """For a timestamp column: its calendar date lies in ``start..end``, stated on the raw
     column (``start <= ts < end + 1 day``) so the Parquet scan can prune row groups."""
     ts = col_of(c)
-    lo = _dt.datetime.combine(start, _dt.time())
-    hi = _dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time())
-    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    # Written as text: a datetime literal would pass through the session's time zone.
+    midnight = lambda day: F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    return (ts >= midnight(start)) & (ts < midnight(end + _dt.timedelta(days=1)))
 
 
 def year(c: Column | str) -> Column:

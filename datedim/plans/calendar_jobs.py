@@ -18,11 +18,10 @@ from datedim.operators.dimension import (
     BUSINESS_BOUND_COLUMNS, CALENDAR_COLUMN_NAMES, REQUIRED_COLUMNS, CalendarSpec, build_calendars, cached_calendar,
     calendar_schema,
 )
-from datedim.operators.lookup import maybe_broadcast
 from datedim.operators.periods import period_summary
 from datedim.operators.update import update_from
 from datedim.sources import store
-from datedim.sources.calendar_store import UNIQUE_KEYS, build_and_store, read_calendar, schema_catalog
+from datedim.sources.calendar_store import UNIQUE_KEYS, build_and_store, ensure_stored, read_calendar, schema_catalog
 from datedim.sources.configs import invalid_configs, request_range, request_spec, valid_configs
 from datedim.sources.series import date_range, whole_years_of
 from datedim.sources.tables import read_input
@@ -70,7 +69,7 @@ def build_calendars_from_configs(spark: SparkSession, root: str) -> DataFrame:
     valid = valid_configs(cfg).select("config_id", "start_date", "end_date", "holiday_mask", "week_scheme")
     cals = build_calendars(valid, key="config_id")
     path = job_output(spark, root, "calendars_by_config")
-    store.write_table(spark, cals.sortWithinPartitions("config_id", "calendar_date"), path,
+    store.write_table(spark, cals.repartition("config_id").sortWithinPartitions("config_id", "calendar_date"), path,
                       schema=calendar_schema(with_key="config_id"),
                       description="One date dimension per valid calendar request.",
                       partition_by=["config_id"])
@@ -81,14 +80,14 @@ def read_calendar_range(spark: SparkSession, root: str, lo: str | None = "2024-0
                         hi: str | None = "2024-12-31") -> DataFrame:
     """Rows of the stored standard dimension with ``lo <= calendar_date <= hi``."""
     path = calendar_table_path(spark, root)
-    build_and_store(spark, standard_spec(spark, root), path)
+    ensure_stored(spark, standard_spec(spark, root), path)
     return read_calendar(spark, path, lo, hi)
 
 
 def calendar_schema_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Column order, type, nullability and description of the stored dimension."""
     path = calendar_table_path(spark, root)
-    build_and_store(spark, standard_spec(spark, root), path)
+    ensure_stored(spark, standard_spec(spark, root), path)
     return schema_catalog(spark, path)
 
 
@@ -210,7 +209,7 @@ def calendar_mask_difference(spark: SparkSession, root: str) -> DataFrame:
     cfg = configs(spark, root)
     full_spec, alt_spec = request_spec(cfg, STANDARD_REQUEST), request_spec(cfg, ALTERNATE_REQUEST)
     a = cached_calendar(spark, full_spec).alias("a")
-    b = maybe_broadcast(cached_calendar(spark, alt_spec), alt_spec.days).alias("b")
+    b = cached_calendar(spark, alt_spec).alias("b")
     compared = sorted(c for c in CALENDAR_COLUMN_NAMES if c != "calendar_date")
     joined = a.join(b, F.col("a.calendar_date") == F.col("b.calendar_date"), "full")
     diffs = F.array_compact(F.array(*[

@@ -41,8 +41,9 @@ def currency_key(c="currency") -> F.Column:
 
 
 def once_per_entry(df: DataFrame) -> DataFrame:
-    """One row per ``entry_id``; repeats are identical copies, so any one is kept."""
-    return df.dropDuplicates(["entry_id"])
+    """One row per ``entry_id``: repeats are identical copies, so distinct rows are distinct
+    entries. Grouping by all columns hashes the rows; keeping a first row per id would sort them."""
+    return df.distinct()
 
 
 def ledger_duplicate_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -186,22 +187,20 @@ def posting_date_problem() -> F.Column:
 
 def ledger_enriched_export(spark: SparkSession, root: str) -> DataFrame:
     """Export deduplicated entries with calendar attributes as Parquet partitioned by
-    posting month. Reruns replace exactly the months they write (dynamic partition
-    overwrite); entries without a usable posting date go to a quarantine folder."""
+    posting month. Each run commits a new version of the whole export, so an entry that
+    moved to another month appears once; entries without a usable posting date go to a quarantine folder."""
     raw = ledger(spark, root).withColumn("_problem", posting_date_problem())
     good = once_per_entry(raw.where(F.col("_problem").isNull()).drop("_problem"))
     out = enrich(good, "posting_date", ["yyyymm", "business_day_of_month"]).withColumn(
         "is_business_day", F.col("business_day_of_month").isNotNull())
     out = out.select(*LEDGER_COLUMNS, "yyyymm", "is_business_day", "business_day_of_month")
     folder = job_output(spark, root, "ledger_enriched")
-    (out.hint("rebalance", "yyyymm").sortWithinPartitions("yyyymm", "posting_date", "entry_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("yyyymm").parquet(folder))
+    store.write_table(spark, out.hint("rebalance", "yyyymm").sortWithinPartitions("yyyymm", "posting_date", "entry_id"),
+                      folder, description="Ledger entries with calendar attributes.", partition_by=["yyyymm"])
     quarantine = raw.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
     store.write_table(spark, quarantine, job_output(spark, root, "ledger_enriched_quarantine"),
                       description="Ledger rows without a usable posting date.")
-    back = spark.read.parquet(folder)
-    return back.select(*LEDGER_COLUMNS, F.col("yyyymm").cast("int").alias("yyyymm"), "is_business_day",
+    return store.read_table(spark, folder).select(*LEDGER_COLUMNS, F.col("yyyymm").cast("int").alias("yyyymm"), "is_business_day",
                        "business_day_of_month")
 
 

@@ -32,7 +32,7 @@ def merge_meter_readings(spark: SparkSession, root: str) -> DataFrame:
     delivery per meter and day) and return that table. Rows with a missing or invalid
     date key are quarantined with the reason; rerunning with the same input leaves
     the table's content unchanged."""
-    table = job_output(spark, root, "meter_current_by_month")
+    table = job_output(spark, root, "meter_current_versioned")
     upsert_readings(spark, readings(spark, root), table)
     return read_current_readings(spark, table)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from datedim.operators.checks import require_valid
 from datedim.operators.dimension import (
-    CALENDAR_COLUMN_NAMES, REQUIRED_COLUMNS, TABLE_DESCRIPTION, CalendarSpec, cached_calendar, calendar_schema,
+    CALENDAR_COLUMN_NAMES, REQUIRED_COLUMNS, TABLE_DESCRIPTION, CalendarSpec, build_calendar, calendar_schema,
 )
 from datedim.sources import store
 
@@ -49,8 +49,7 @@ def write_calendar(spark: SparkSession, cal: DataFrame, path: str, spec: Calenda
                    else described.repartition(1)).sortWithinPartitions("calendar_date")
         extra = {"rows": rows}
         if spec is not None:
-            extra["spec"] = {"start": spec.start.isoformat(), "end": spec.end.isoformat(),
-                             "mask": spec.mask, "week_scheme": spec.week_scheme}
+            extra["spec"] = _spec_record(spec)
         return store.write_table(spark, ordered, path, schema=calendar_schema(),
                                  description=TABLE_DESCRIPTION, extra=extra)
     finally:
@@ -59,8 +58,20 @@ def write_calendar(spark: SparkSession, cal: DataFrame, path: str, spec: Calenda
 
 
 def build_and_store(spark: SparkSession, spec: CalendarSpec, path: str) -> dict:
-    """Build the dimension for ``spec`` and commit it at ``path`` (rerunnable)."""
-    return write_calendar(spark, cached_calendar(spark, spec), path, spec)
+    """Build the dimension for ``spec`` afresh and commit it at ``path`` (rerunnable)."""
+    return write_calendar(spark, build_calendar(spark, spec), path, spec)
+
+
+def ensure_stored(spark: SparkSession, spec: CalendarSpec, path: str) -> None:
+    """Build and store the dimension only if the table at ``path`` isn't the one for ``spec``."""
+    record = store.latest_commit(spark, path)
+    if record is None or record.get("spec") != _spec_record(spec):
+        build_and_store(spark, spec, path)
+
+
+def _spec_record(spec: CalendarSpec) -> dict:
+    return {"start": spec.start.isoformat(), "end": spec.end.isoformat(), "mask": spec.mask,
+            "week_scheme": spec.week_scheme}
 
 
 def read_calendar(spark: SparkSession, path: str, lo: _dt.date | str | None = None,
@@ -75,12 +86,6 @@ def read_calendar(spark: SparkSession, path: str, lo: _dt.date | str | None = No
     return cal.select(*CALENDAR_COLUMN_NAMES)
 
 
-def stored_rows(spark: SparkSession, path: str) -> int | None:
-    """Row count recorded at commit time: the size bound used before broadcasting."""
-    record = store.latest_commit(spark, path)
-    return None if record is None else record.get("rows")
-
-
 def schema_catalog(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored column: ordinal, name, Spark type, nullability and description."""
     record = store.latest_commit(spark, path)

@@ -3,9 +3,11 @@
 A table lives in a folder. Each write goes to a fresh version folder
 ``<table>/v-<timestamp>-<id>/``, written by Spark's own committer. Only after the data
 is complete (and any validation has passed) is a small commit record written under
-``<table>/_commits/``, named so that names sort by time. Readers take the newest
-commit, so they see either the previous table or the new one, never a mix, and a
-run that fails part way leaves nothing a reader can see. Earlier versions are left
+``<table>/_commits/``. Records are numbered: a writer claims the next number by creating
+a file that must not exist yet, writes its record beside it and renames it, so clocks
+don't matter, two writers never share a number, and no reader sees half a record.
+Readers take the highest number, so they see either the previous table or the new one,
+never a mix, and a run that fails part way leaves nothing a reader can see. Earlier versions are left
 in place for time travel and for the operator's own retention policy.
 
 File-system calls go through Hadoop's ``FileSystem`` API, so the same code works on
@@ -18,6 +20,7 @@ import datetime as _dt
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -98,16 +101,45 @@ def commit(spark: SparkSession, table_path: str, version: str, schema: T.StructT
         "schema": json.loads(schema.json()),
         **(extra or {}),
     }
-    name = f"{version}.json"
-    write_text(spark, _join(table_path, COMMITS, name), json.dumps(record, sort_keys=True))
+    publish(spark, table_path, record)
     return record
 
 
+def _number(name: str) -> int:
+    """A record's or claim's number; records named by time, as earlier releases wrote them, come first."""
+    stem = name.split(".")[0]
+    return int(stem) if stem.isdigit() else 0
+
+
+def publish(spark: SparkSession, table_path: str, record: dict) -> None:
+    """Make ``record`` the table's newest commit."""
+    folder = _join(table_path, COMMITS)
+    number = max(map(_number, list_names(spark, folder)), default=0) + 1
+    while not _claim(spark, _join(folder, f"{number:012d}.claim")):
+        number += 1
+    draft = _join(folder, f"{number:012d}.draft")
+    write_text(spark, draft, json.dumps(record, sort_keys=True))
+    fs, source, jvm = _jvm_fs(spark, draft)
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(_join(folder, f"{number:012d}.json"))):
+        raise OSError(f"could not publish commit {number} of {table_path}")
+
+
+def _claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists, also if another writer was faster."""
+    fs, p, _ = _jvm_fs(spark, path)
+    try:
+        return bool(fs.createNewFile(p))
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+
+
 def latest_commit(spark: SparkSession, table_path: str) -> dict | None:
     names = [n for n in list_names(spark, _join(table_path, COMMITS)) if n.endswith(".json")]
     if not names:
         return None
-    return json.loads(read_text(spark, _join(table_path, COMMITS, names[-1])))
+    return json.loads(read_text(spark, _join(table_path, COMMITS, max(names, key=lambda n: (_number(n), n)))))
 
 
 def declared_schema(record: dict) -> T.StructType:
@@ -131,32 +163,3 @@ def write_table(spark: SparkSession, df: DataFrame, table_path: str, schema: T.S
     schema = schema or df.schema
     version = write_version(df, table_path, partition_by=partition_by)
     return commit(spark, table_path, version, schema, description, extra)
-
-
-def write_parts(spark: SparkSession, table_path: str, parts: dict[str, DataFrame], description: str = "",
-                extra: dict | None = None) -> dict:
-    """Write several related DataFrames as parts of one version and commit them
-    together, so readers always see parts that belong to the same version."""
-    version = new_version_id()
-    schemas = {}
-    for name, df in parts.items():
-        df.write.mode("errorifexists").parquet(_join(table_path, version, name))
-        schemas[name] = json.loads(df.schema.json())
-    record = {
-        "version": version,
-        "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
-        "description": description,
-        "parts": schemas,
-        **(extra or {}),
-    }
-    write_text(spark, _join(table_path, COMMITS, f"{version}.json"), json.dumps(record, sort_keys=True))
-    return record
-
-
-def read_part(spark: SparkSession, table_path: str, part: str, record: dict | None = None) -> DataFrame:
-    """Part ``part`` of the newest committed version (or of ``record``)."""
-    record = record or latest_commit(spark, table_path)
-    if record is None:
-        raise FileNotFoundError(f"no committed table at {table_path}")
-    schema = T.StructType.fromJson(record["parts"][part])
-    return spark.read.schema(schema).parquet(_join(table_path, record["version"], part))

@@ -25,8 +25,7 @@ from datedim.sources.workspace import job_output
 from datedim.streaming.upsert import read_current_readings, upsert_by_key, upsert_readings
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update", trigger: dict | None = None,
-         max_files: int | None = None):
+def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update", trigger: dict | None = None):
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -39,9 +38,9 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update", trigger
 
 
 def stream_path(root: str, name: str) -> str:
-    """Glob naming table ``name`` under ``root``, whether it is one Parquet file or a
-    folder that new files keep arriving in."""
-    return f"{root.rstrip('/')}/{name}.parquet*"
+    """Glob naming exactly table ``name`` under ``root``, whether it is one Parquet file
+    (which a stream only accepts as a pattern) or a folder that new files keep arriving in."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -139,7 +138,7 @@ def stream_ledger_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_merge_meter_readings(spark: SparkSession, root: str) -> DataFrame:
     """Current meter readings kept by a stream over the meter deliveries."""
-    base = job_output(spark, root, "stream_meter_current_by_month")
+    base = job_output(spark, root, "stream_meter_current_versioned")
     table = base + "/table"
     run_merge_meter_readings(spark, stream_path(root, "meter_readings"), table, base + "/checkpoint")
     return read_current_readings(spark, table)

@@ -18,6 +18,10 @@ from datedim.sources.workspace import output_root
 
 DELIVERY_COLUMNS = ["series_id", "date_key", "reading_date", "reading_value", "unit", "quality_flag", "received_at"]
 MONTH = "reading_month"
+HISTORY_SCHEMA = ("series_id long, date_key int, reading_date date, reading_value double, unit string, "
+                  "quality_flag string, received_at timestamp_ntz")
+CURRENT_SCHEMA = ("series_id long, reading_date date, reading_value double, unit string, quality_flag string, "
+                  "received_at timestamp_ntz, deliveries int")
 
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: list[str],
@@ -42,53 +46,58 @@ def _path(table: str, part: str) -> str:
 def _write_months(df: DataFrame, path: str) -> None:
     # Rebalance by month: few files per month, and adaptive execution splits a month
     # that holds an outsized share of the rows.
-    (df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "series_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
+    df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "series_id").write.partitionBy(MONTH).parquet(path)
+
+
+def _months(spark: SparkSession, table: str) -> dict[str, str]:
+    """The version folder that holds each reading month."""
+    return (store.latest_commit(spark, table) or {}).get("months", {})
+
+
+def _read_months(spark: SparkSession, table: str, part: str, months: dict[str, str]) -> DataFrame:
+    """``history`` or ``current`` of the given months, with the declared schema; empty without months."""
+    paths = [_path(table, f"{version}/{part}/{MONTH}={month}") for month, version in sorted(months.items())]
+    schema = HISTORY_SCHEMA if part == "history" else CURRENT_SCHEMA
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> None:
     """Merge meter deliveries into the stored current-readings table at ``table``.
 
-    Three folders live there: ``history`` (every distinct usable delivery) and
-    ``current`` (latest delivery per meter and day, with the number of distinct
-    deliveries), both partitioned by reading month, and ``quarantine`` (rows with an
-    unusable date key, with the reason). A batch rewrites only the months it touches:
-    those months' history plus the batch, deduplicated, is saved as a checkpoint in the
-    cluster's checkpoint folder (so the writes no longer read the folders they
-    replace); ``current`` is recomputed for those months from it and written first, so
-    conflicting deliveries abort the job before anything is replaced; then the
-    touched history partitions are replaced (dynamic partition overwrite). Replaying a
-    batch after a failure at any point gives the same tables.
+    The table has two parts by reading month: ``history`` (every distinct usable delivery)
+    and ``current`` (latest delivery per meter and day, with the number of distinct
+    deliveries). A batch writes both parts of the months it touches to a new version
+    folder. One commit record, which names the folder of every month, then switches both
+    parts together. Nothing is replaced in place: a run that stops anywhere leaves the
+    previous table, and replaying the batch gives the same one. Rows with an unusable
+    date key go to ``quarantine``, with the reason.
     """
     output_root(spark)  # fails early on a cluster without spark.checkpoint.dir
     usable, quarantined = split_deliveries(deliveries)
     incoming = usable.select(*DELIVERY_COLUMNS).withColumn(MONTH, D.yyyymm("reading_date"))
-    history_path, current_path = _path(table, "history"), _path(table, "current")
-    first = not store.exists(spark, history_path)
-    if not first:
-        # The batch's distinct months (at most one per calendar month) select the
-        # history partitions to merge with; every other month's files are skipped.
-        months = [r[MONTH] for r in incoming.select(MONTH).distinct().collect()]
-        earlier = spark.read.parquet(history_path).where(F.col(MONTH).isin(months)).select(*DELIVERY_COLUMNS, MONTH)
-        incoming = earlier.unionByName(incoming)
-    history = incoming.dropDuplicates([*DELIVERY_COLUMNS, MONTH])
-    # A first write reads nothing it replaces, so keeping the rows is enough; later
-    # writes cut the lineage to the folders they replace with a reliable checkpoint.
-    history = history.persist(StorageLevel.MEMORY_AND_DISK) if first else history.checkpoint()
+    months = _months(spark, table)
+    touched = {str(r[MONTH]) for r in incoming.select(MONTH).distinct().collect()}  # at most 2,400
+    earlier = _read_months(spark, table, "history", {m: v for m, v in months.items() if m in touched})
+    history = earlier.withColumn(MONTH, D.yyyymm("reading_date")).unionByName(incoming).distinct()
+    history = history.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = merge_latest(history).withColumn(MONTH, D.yyyymm("reading_date"))
-        _write_months(current, current_path)
-        _write_months(history, history_path)
+        if touched:
+            version = store.new_version_id()
+            current = merge_latest(history).withColumn(MONTH, D.yyyymm("reading_date"))
+            _write_months(current, _path(table, f"{version}/current"))
+            _write_months(history, _path(table, f"{version}/history"))
+            store.publish(spark, table, {"version": version, "months": months | dict.fromkeys(touched, version)})
     finally:
-        if first:
-            history.unpersist()
+        history.unpersist()
     _add_quarantined(spark, quarantined, _path(table, "quarantine"))
 
 
 def _add_quarantined(spark: SparkSession, bad: DataFrame, path: str) -> None:
-    bad = bad.dropDuplicates()
+    bad = bad.distinct()
     record = store.latest_commit(spark, path)
     if record is not None:
+        if bad.isEmpty():
+            return
         old = store.read_table(spark, path)
         same = [bad[c].eqNullSafe(old[c]) for c in old.columns]
         bad = old.unionByName(bad.join(old, same, "left_anti"))
@@ -96,11 +105,11 @@ def _add_quarantined(spark: SparkSession, bad: DataFrame, path: str) -> None:
 
 
 def read_current_readings(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(_path(table, "current")).select(*MERGED_COLUMNS)
+    return _read_months(spark, table, "current", _months(spark, table)).select(*MERGED_COLUMNS)
 
 
 def read_reading_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(_path(table, "history")).select(*DELIVERY_COLUMNS)
+    return _read_months(spark, table, "history", _months(spark, table)).select(*DELIVERY_COLUMNS)
 
 
 def read_reading_quarantine(spark: SparkSession, table: str) -> DataFrame:

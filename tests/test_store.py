@@ -96,10 +96,15 @@ def test_meter_upsert_rewrites_only_touched_months(spark, scratch):
     path = os.path.join(scratch, "m")
     upsert_readings(spark, readings(spark, [(1, 20240105, 1.0, "kWh", "ok", TS(2024, 1, 6)),
                                             (1, 20240205, 2.0, "kWh", "ok", TS(2024, 2, 6))]), path)
-    january = os.path.join(path, "current", "reading_month=202401")
+    first = store.latest_commit(spark, path)["months"]
+    january = os.path.join(path, first["202401"], "current", "reading_month=202401")
     before = sorted(os.listdir(january))
     upsert_readings(spark, readings(spark, [(1, 20240206, 3.0, "kWh", "ok", TS(2024, 2, 7))]), path)
     assert sorted(os.listdir(january)) == before
+    second = store.latest_commit(spark, path)["months"]
+    assert second["202401"] == first["202401"] and second["202402"] != first["202402"]
+    assert os.listdir(os.path.join(path, second["202402"], "current")) != []
+    assert not os.path.exists(os.path.join(path, second["202402"], "current", "reading_month=202401"))
     assert read_current_readings(spark, path).count() == 3
 
 
