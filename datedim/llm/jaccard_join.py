@@ -136,13 +136,15 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         sketch = sketch.reshape(-1, 3)
         of = np.repeat(np.arange(len(sizes)), groups)
         place = (band[of] << 32 | np.arange(len(of)) - base[of] // 3).astype(np.uint64)
-        # Many sets agree in words with hardly a bit. Similar sets agree in more groups than are
-        # spare, so a set with no more groups of such words is found by the others.
+        # Many sets agree in words with no bit, or only one. Similar sets agree in more groups than
+        # are spare, so a set with no more groups of such words is found by the others.
         bits = np.bitwise_count(sketch).astype(np.int64)
-        light = np.stack([bits[:, i] + bits[:, j] < 2 for i, j in _PAIRS])
-        sparse = np.bincount(of[light.any(axis=0)], minlength=len(sizes)) > spare
-        for (i, j), few in zip(_PAIRS, light, strict=True):
-            told = np.flatnonzero(~few | sparse[of])
+        few = np.stack([bits[:, i] + bits[:, j] for i, j in _PAIRS])
+        needed = np.full(len(sizes), 2)
+        for most in (1, 0):
+            needed[np.bincount(of[(few <= most).any(axis=0)], minlength=len(sizes)) > spare] = most
+        for (i, j), set_bits in zip(_PAIRS, few, strict=True):
+            told = np.flatnonzero(set_bits >= needed[of])
             keys.append(mix(mix(mix(place[told] * np.uint64(4) + np.uint64(i + j)) + sketch[told, i]) + sketch[told, j]))
             owners.append(of[told])
     if not keys:
