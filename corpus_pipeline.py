@@ -15,7 +15,7 @@ from datedim.llm.exact_dedup import find_exact_duplicates
 from datedim.llm.frames import cut_lineage, small_enough
 from datedim.llm.jaccard_join import near_duplicates
 from datedim.llm.jobs import tokenizer_content
-from datedim.llm.language_id import UNKNOWN, identify_languages, learn_languages
+from datedim.llm.language_id import identify_languages, learn_languages
 from datedim.llm.packing import pack_documents
 from datedim.llm.toxicity import learn_toxicity, score_toxicity
 from datedim.sources.workspace import output_path, table_path
@@ -33,8 +33,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: those without text or letters."""
-    return _without(docs, identify_languages(docs, learn_languages(docs)).where(f"lang_pred = '{UNKNOWN}'"))
+    """Drop documents without letters, and those in none of the languages that the column ``lang`` names.
+
+    If no document has a ``lang``, all documents with letters stay.
+    """
+    return _without(docs, identify_languages(docs, learn_languages(docs)).where("in_none"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,6 +24,8 @@ from datedim.llm.frames import fit_in_one_task, labelled_sample, map_texts, text
 GRAM, CODES, ROWS, LOOKUPS = 4, 1 << 21, 1 << 20, 2
 #: A language contains an n-gram that is at least this share as frequent in it as in any other.
 CONTAINED = 0.1
+#: How many standard deviations above chance a text's hits must lie for it to count as in a language.
+ABOVE_CHANCE = 4
 UNKNOWN = "und"
 
 
@@ -58,6 +60,8 @@ class LanguageFilters:
         self.languages, self.table = languages, table
         full = np.array([np.count_nonzero(table >> np.uint64(i) & np.uint64(1)) / ROWS for i in range(len(languages))])
         self.by_chance = np.minimum(full**LOOKUPS, 0.99)
+        #: The share of foreign n-grams that hit: by chance, or as their code is that of one the filter contains.
+        self.foreign_hits = np.minimum(self.by_chance - np.log1p(-np.minimum(full, 0.99)) * ROWS / LOOKUPS / CODES, 0.99)
 
     @classmethod
     def learn(cls, counts: dict[str, np.ndarray]) -> LanguageFilters:
@@ -76,22 +80,28 @@ class LanguageFilters:
                 table[place] |= np.uint64(1 << i)
         return cls(languages, table)
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Each text's language and score: its share of the corrected hits of all languages."""
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's language, its share of the corrected hits of all languages, and whether it is in none.
+
+        A text is in no language if no filter has more hits than chance gives. Without filters
+        nothing is known about texts with letters, so only those without letters are in none.
+        """
         codes, owner, letters = gram_codes(texts)
         masks = np.full(len(codes), np.uint64(2**64 - 1))
         for place in _places(codes):
             masks &= self.table[place]
         total = np.bincount(owner, minlength=len(texts))
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), letters == 0
         hits = np.stack([np.bincount(owner[(masks >> np.uint64(i) & np.uint64(1)).astype(bool)], minlength=len(texts))
                          for i in range(len(self.languages))], axis=1)
         own = np.maximum(0, (hits - total[:, None] * self.by_chance) / (1 - self.by_chance))
+        foreign = total[:, None] * self.foreign_hits
+        none = (hits <= foreign + ABOVE_CHANCE * np.sqrt(foreign * (1 - self.foreign_hits))).all(axis=1)
         best = own.argmax(axis=1)
         score = own[np.arange(len(texts)), best] / np.maximum(own.sum(axis=1), 1e-9)
         return [self.languages[b] if n else UNKNOWN for b, n in zip(best, letters, strict=True)], \
-            np.where(letters > 0, score, 0.0)
+            np.where(letters > 0, score, 0.0), none | (letters == 0)
 
     def dump(self) -> bytes:
         out = io.BytesIO()
@@ -130,17 +140,19 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def identify_languages(documents: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``lang_pred`` and ``score`` (0 to 1) for every whole text.
+    """``key``, ``lang_pred``, ``score`` (0 to 1) and ``in_none`` for every whole text.
 
     Texts that are NULL or have no letters are ``und`` with score 0. Of equally likely
-    languages the first in the alphabet is taken. Other columns play no part.
+    languages the first in the alphabet is taken. ``in_none`` marks texts without letters and
+    those that no learned language fits better than chance; if none was learned, every text
+    is ``und``, but only texts without letters are marked. Other columns play no part.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def work(keys: list, texts: list[str]) -> pa.RecordBatch:
-        languages, scores = _load(shared.value).predict(texts)
-        return pa.record_batch([pa.array(keys, pa.int64()), pa.array(languages, pa.string()), pa.array(scores)],
-                               ["key", "lang_pred", "score"])
+        languages, scores, none = _load(shared.value).predict(texts)
+        return pa.record_batch([pa.array(keys, pa.int64()), pa.array(languages, pa.string()), pa.array(scores), pa.array(none)],
+                               ["key", "lang_pred", "score", "in_none"])
 
-    return map_texts(text_rows(documents, key, text), work, "key long, lang_pred string, score double") \
+    return map_texts(text_rows(documents, key, text), work, "key long, lang_pred string, score double, in_none boolean") \
         .withColumnRenamed("key", key)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.conftest import texts_of
@@ -29,6 +32,24 @@ def test_stages(spark, data_dir, folder):
     assert all(min(k for k in left if left[k] == texts[i]) < i for i in dropped_copies)
 
 
+def test_language_stage_without_labelled_documents(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = texts_of(corpus_pipeline.drop_without_language(spark, unlabelled, ""))
+    assert kept == {i: t for i, t in texts_of(documents).items() if any(c.isalpha() for c in t)}
+
+
+def test_language_stage_drops_what_no_language_fits(spark, documents):
+    # Invented rows: letters in random order from a script that no labelled document uses, and a short English text.
+    rng = random.Random(5)
+    noise = ["".join(rng.choices("კლმნოპჟრსტ ", k=4_000)) for _ in range(50)]
+    rows = [(10**9 + i, t) for i, t in enumerate([*noise, "The river and the other one."])]
+    docs = documents.select("doc_id", "text", "lang").unionByName(
+        spark.createDataFrame(rows, "doc_id long, text string"), allowMissingColumns=True)
+    kept = texts_of(corpus_pipeline.drop_without_language(spark, docs, ""))
+    assert {i for i in kept if i >= 10**9} == {10**9 + len(noise)}
+    assert {i for i, t in texts_of(documents).items() if any(c.isalpha() for c in t)} <= set(kept)
+
+
 def test_run(spark, small):
     places = corpus_pipeline.run(spark, small)
     assert {"doc_id", "piece", "sequence_id", "offset", "length"} <= set(places.columns)
