@@ -24,6 +24,8 @@ from datedim.llm.frames import fit_in_one_task, labelled_sample, map_texts, text
 #: Codes of words and word beginnings (a power of two), and in how many sampled documents a
 #: code must occur to get a weight.
 CODES, LEAST_DOCUMENTS = 1 << 20, 10
+#: Sentences that score less are taken as harmless, but for a text's worst one: thousands of them would add up.
+SUSPICIOUS = 0.05
 #: Lengths of the word beginnings that count besides whole words: inflected forms share them.
 STEMS = (4, 5)
 _ENDS = [ord(c) for c in ".!?\n。！？"]
@@ -70,6 +72,13 @@ def combine(harmless: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     return -np.expm1(np.bincount(text, weights=harmless, minlength=texts))
 
 
+def document_scores(scores: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """Noisy-or of each text's suspicious sentences, and at least its worst sentence's score."""
+    worst = np.zeros(texts)
+    np.maximum.at(worst, text, scores)
+    return np.maximum(worst, combine(np.log1p(-np.where(scores >= SUSPICIOUS, scores, 0.0)), text, texts))
+
+
 class ToxicityModel:
     """A weight for each word code, and the sentence's starting value."""
 
@@ -77,8 +86,9 @@ class ToxicityModel:
         self.weights, self.base = weights, base
 
     def sentence_scores(self, sentences: Sentences) -> np.ndarray:
-        return _logistic(self.base + np.bincount(sentences.of_code, weights=self.weights[sentences.codes],
-                                                 minlength=len(sentences.text)))
+        """Each sentence's score; 0 if none of its words has a weight, as when nothing was learned."""
+        evidence = np.bincount(sentences.of_code, weights=self.weights[sentences.codes], minlength=len(sentences.text))
+        return np.where(evidence != 0, _logistic(self.base + evidence), 0.0)
 
     @classmethod
     def learn(cls, batches: list[tuple[Sentences, np.ndarray]], steps: int = 120, rate: float = 0.3,
@@ -155,15 +165,15 @@ def score_toxicity(documents: DataFrame, model: bytes, key: str = "doc_id", text
     """``key``, ``score`` (0 to 1), ``predicted`` and ``offending`` for every whole text.
 
     ``predicted`` is 1 from ``threshold`` on. ``offending`` lists the sentences whose own score
-    reaches it, with ``begin`` and ``end`` in characters. NULL texts and texts without words
-    score 0. Repeated rows are scored each; other columns play no part.
+    reaches it, with ``begin`` and ``end`` in characters. NULL texts, texts without words and,
+    if ``model`` was learned without labels, all texts score 0. Repeated rows are scored each; other columns play no part.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def work(keys: list, texts: list[str]) -> pa.RecordBatch:
         sentences = Sentences(texts)
         scores = _load(shared.value).sentence_scores(sentences)
-        document = combine(np.log1p(-scores), sentences.text, len(texts))
+        document = document_scores(scores, sentences.text, len(texts))
         offending: list[list[dict]] = [[] for _ in texts]
         for i in np.flatnonzero(scores >= threshold).tolist():
             offending[sentences.text[i]].append(

@@ -34,8 +34,9 @@ def test_languages_without_labelled_rows(no_documents, odd_documents):
     assert {r.lang_pred for r in identify_languages(odd_documents, model).collect()} == {"und"}
 
 
-def test_toxic_sentences_are_found(spark):
-    # Invented documents: half of them hold one sentence with a made-up insult.
+@pytest.fixture(scope="module")
+def insults() -> list[tuple[int, str, int]]:
+    """Invented documents: half of them hold one sentence with a made-up insult."""
     rng = random.Random(2)
     words = ["river", "stone", "garden", "window", "paper", "cloud", "letter", "bridge"]
     sentence = lambda: " ".join(rng.choices(words, k=6)).capitalize() + "."
@@ -45,13 +46,28 @@ def test_toxic_sentences_are_found(spark):
         if i % 2:
             parts.insert(rng.randrange(len(parts) + 1), f"You {rng.choice(['grumbok', 'grumbokish'])} {rng.choice(words)}!")
         rows.append((i, " ".join(parts), i % 2))
-    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return rows
+
+
+def test_toxic_sentences_are_found(spark, insults):
+    frame = spark.createDataFrame(insults, "doc_id long, text string, toxic int")
     model = learn_toxicity(frame.drop("toxic").where("doc_id < 400"), frame.select("doc_id", "toxic"))
     for r in score_toxicity(frame.where("doc_id >= 400"), model).collect():
         assert r.predicted == r.doc_id % 2
         assert len(r.offending) == r.predicted
         for s in r.offending:
-            assert "grumbok" in rows[r.doc_id][1][s.begin:s.end]
+            assert "grumbok" in insults[r.doc_id][1][s.begin:s.end]
+
+
+def test_very_long_harmless_texts_are_not_toxic(spark, insults):
+    frame = spark.createDataFrame(insults, "doc_id long, text string, toxic int")
+    harmless = " ".join(text for _, text, toxic in insults if not toxic) * 100
+    long = spark.createDataFrame([(1, harmless), (2, "Something else entirely. " * 100_000), (3, harmless + insults[1][1])],
+                                 "doc_id long, text string")
+    model = learn_toxicity(frame, frame)
+    assert [r.predicted for r in score_toxicity(long, model).orderBy("doc_id").collect()] == [0, 0, 1]
+    for labels in (frame.limit(0), frame.withColumn("toxic", F.lit(None).cast("int"))):
+        assert {r.score for r in score_toxicity(long, learn_toxicity(frame, labels)).collect()} == {0.0}
 
 
 def test_toxicity_of_held_out_documents(spark, data_dir, larger, odd_documents, no_documents):
