@@ -2,7 +2,8 @@
 
 A page is read as a sequence of words and tags. Words score one each, tags score below zero,
 and a linear scan finds the contiguous part with the highest sum. What a tag costs is learned
-from pages that mark their own article: tags that stand outside it cost the more.
+from pages that mark their own article: tags that stand outside it cost the more. Where a
+page marks its article, words outside score below zero and tags inside cost nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                     "q ruby rp rt s samp small span strike strong sub sup time tt u var wbr br".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTENT = frozenset(["article", "main"])
+_HEAD = frozenset("head title base link meta".split())
+_CODE = ("pre", "code")
 #: Elements that are not part of an article, by their tags and by words in their class, id or role.
 _OUTSIDE = frozenset("head title nav aside footer header form button select dialog menu".split())
 _OUTSIDE_NAMES = frozenset(
@@ -35,55 +38,147 @@ _OUTSIDE_NAMES = frozenset(
     "gdpr notice notices alert sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment "
     "comments disqus replies share sharing social related recommended newsletter subscribe signup login popup modal "
     "overlay contentinfo complementary search".split())
+#: An article element with a smaller share of the page's words is a teaser, not the page's article.
+_TEASER = 0.05
 #: What a tag that no labelled page has costs, as a share of the highest cost, and how many sightings that is worth.
 _UNSEEN, _SIGHTINGS = 0.01, 10
 
 
-def _left_out(tag: str, attributes: str, inside: bool) -> bool:
-    """Whether the element is a menu, header, advert or the like; an article's own header is not."""
+def _suspicion(tag: str, attributes: str, in_article: bool, in_code: bool) -> int:
+    """2 for a menu, header, advert or the like, 1 if only a part of a name hints at one, 0 otherwise.
+
+    An article's own header is none, and in program code names tell of syntax.
+    """
     if tag in _OUTSIDE:
-        return not (tag == "header" and inside)
-    if tag in _CONTENT or tag in ("html", "body") or "=" not in attributes:
-        return False
+        return 0 if tag == "header" and in_article else 2
+    if in_code or tag in _CONTENT or tag in ("html", "body") or "=" not in attributes:
+        return 0
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    return not _OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-
-
-def page_tokens(page: str) -> Iterator[tuple[str, str, bool]]:
-    """The page's (tag, text, in an article) without elements that are left out; one of tag and text is empty."""
-    skipped, depth, articles = "", 0, 0
-    for found in _TOKEN.finditer(page):
-        closing, tag, attributes = found[2], (found[3] or "").lower(), found[4]
-        if not tag:
-            text = found[0]
-            if not skipped and (text[0] != "<" or text == "<"):
-                yield "", text, articles > 0
-        elif skipped:
-            if tag == skipped:
-                depth += -1 if closing else 1
-                if not depth or not closing and tag in ("p", "li"):
-                    skipped = ""
-        elif not closing and tag not in _VOID and not attributes.endswith("/") and _left_out(tag, attributes, articles > 0):
-            skipped, depth = tag, 1
-        else:
-            if tag in _CONTENT:
-                articles = max(0, articles + (-1 if closing else 1))
-                yield closing + tag, "", False
+    if not _OUTSIDE_NAMES.isdisjoint(names.split()):
+        return 2
+    return int(not _OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
+
+
+class _Outline:
+    """The page's tags and texts, and where its articles and suspicious elements begin and end."""
+
+    def __init__(self, page: str):
+        self.tokens: list[tuple[str, str]] = []
+        #: Words, and words in links, before each token.
+        self.words, self.linked = [0], [0]
+        self.articles: list[tuple[int, int]] = []
+        self.suspects: list[tuple[int, int, int]] = []
+        self._stack: list[tuple[str, int, int]] = []
+        self._open: Counter[str] = Counter()
+        for found in _TOKEN.finditer(page):
+            closing, tag, text = found[2], (found[3] or "").lower(), ""
+            if tag:
+                self._tag(closing, tag, found[4])
+            elif found[0][0] != "<" or found[0] == "<":
+                text = found[0]
             else:
-                yield closing + tag, "", articles > 0
+                continue
+            n = len(text.split())
+            self.tokens.append((closing + tag if tag else "", text))
+            self.words.append(self.words[-1] + n)
+            self.linked.append(self.linked[-1] + (n if self._open["a"] else 0))
+        while self._stack:
+            self._close()
+
+    def _tag(self, closing: str, tag: str, attributes: str) -> None:
+        if closing:
+            if self._open[tag]:
+                while self._close() != tag:
+                    pass
+            return
+        if self._stack and self._stack[-1][0] == "head" and tag not in _HEAD:
+            self._close()
+        if tag in ("p", "li"):
+            self._end_open(tag)
+        if tag not in _VOID and not attributes.endswith("/"):
+            suspicion = _suspicion(tag, attributes, any(self._open[t] for t in _CONTENT), any(self._open[t] for t in _CODE))
+            self._stack.append((tag, len(self.tokens), suspicion))
+            self._open[tag] += 1
+
+    def _end_open(self, tag: str) -> None:
+        """Close a paragraph or list item without an end tag before the next one begins."""
+        for place in range(len(self._stack) - 1, max(-1, len(self._stack) - 20), -1):
+            name = self._stack[place][0]
+            if name == tag:
+                while len(self._stack) > place:
+                    self._close()
+                return
+            if name not in _INLINE and name != "p":
+                return
+
+    def _close(self) -> str:
+        tag, begin, suspicion = self._stack.pop()
+        self._open[tag] -= 1
+        if tag in _CONTENT:
+            self.articles.append((begin, len(self.tokens)))
+        if suspicion:
+            self.suspects.append((begin, len(self.tokens), suspicion))
+        return tag
+
+    def article(self) -> tuple[int, int] | None:
+        """The article element with the most words, if it has more than a teaser."""
+        size = lambda span: self.words[span[1]] - self.words[span[0]]
+        largest = max(self.articles, key=size, default=None)
+        return largest if largest and size(largest) > _TEASER * self.words[-1] else None
+
+    def left_out(self, article: tuple[int, int] | None) -> dict[int, int]:
+        """Begin and end of the elements that are no article text.
+
+        None of them holds the article or, on pages that mark none, most of the page's words.
+        If only a part of its name is suspicious, an element is left out if it is mostly links.
+        """
+        spans = {}
+        for begin, end, suspicion in self.suspects:
+            words = self.words[end] - self.words[begin]
+            if article:
+                holds = begin <= article[0] and article[1] <= end
+            else:
+                holds = 2 * words > self.words[-1] and self.tokens[begin][0] not in _HEAD
+            if not holds and (suspicion == 2 or 2 * (self.linked[end] - self.linked[begin]) > words):
+                spans[begin] = end
+        return spans
+
+
+def page_tokens(page: str) -> tuple[list[tuple[str, str, bool]], bool]:
+    """The page's (tag, text, in its article) without elements that are left out, and whether it marks an article.
+
+    One of tag and text is empty. Of an element that is left out, the first tag stays.
+    """
+    outline = _Outline(page)
+    article = outline.article()
+    spans = outline.left_out(article)
+    first, last = article or (0, 0)
+    tokens, i = [], 0
+    while i < len(outline.tokens):
+        tokens.append((*outline.tokens[i], first <= i < last))
+        i = max(i + 1, spans.get(i, 0))
+    return tokens, article is not None
 
 
 def main_text(page: str, costs: dict[str, float], unseen: float) -> str:
-    """The text of the page's best part: one line for each block."""
-    tokens = list(page_tokens(page))
+    """The text of the page's best part, in whole blocks: one line for each."""
+    tokens, marked = page_tokens(page)
     best = total = 0.0
     begin = first = last = 0
-    for i, (tag, text, _) in enumerate(tokens):
-        total += len(text.split()) if text else -costs.get(tag, unseen)
+    for i, (tag, text, inside) in enumerate(tokens):
+        if text:
+            total += len(text.split()) * (1 if inside or not marked else -1)
+        elif not inside:
+            total -= costs.get(tag, unseen)
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:
             best, first, last = total, begin, i + 1
+    in_block = lambda i: bool(tokens[i][1]) or tokens[i][0].lstrip("/") in _INLINE
+    while 0 < first < last and in_block(first) and in_block(first - 1):
+        first -= 1
+    while 0 < last < len(tokens) and in_block(last - 1) and in_block(last):
+        last += 1
     blocks, block = [], []
     for tag, text, _ in [*tokens[first:last], ("end", "", False)]:
         if text:
@@ -114,7 +209,7 @@ def learn_tag_costs(pages: DataFrame, key: str = "page_id", page: str = "html",
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 run = 0
-                for tag, words, inside in page_tokens(text):
+                for tag, words, inside in page_tokens(text)[0]:
                     if tag:
                         seen[tag] += 1
                         outside[tag] += not inside

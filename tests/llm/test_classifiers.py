@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from datedim.llm.frames import crc_part
-from datedim.llm.html_extract import extract_main_text, learn_tag_costs
+from datedim.llm.html_extract import extract_main_text, learn_tag_costs, main_text
 from datedim.llm.language_id import identify_languages, learn_languages
 from datedim.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -114,3 +114,24 @@ def test_main_text_is_what_the_article_element_holds(spark, small):
     words = lambda c: F.regexp_replace(F.regexp_replace(c, "<[^>]*>|&[a-z]+;?|[&<>\"©·]", ""), r"\s+", "")
     article = F.regexp_extract("html", r"(?s)<article>(.*)</article>", 1)
     assert found.where(words(F.col("text")) != words(article)).count() == 0
+
+
+#: Invented article text, and a menu without telling names.
+BODY = "".join(f"<p>Paragraph {i} has some words about rivers and stones.</p>" for i in range(9))
+LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Page {i}</a></li>' for i in range(9)) + "</ul>"
+
+
+@pytest.mark.parametrize(("before", "after"), [
+    ('<div class="content-sidebar-wrap"><main>', "</main></div>"), ('<div class="sidebar"><main>', "</main></div>"),
+    ('<div class="has-sidebar">', "</div>"), ("<form><div>", "</div></form>"), ('<div class="search">', "</div>"),
+    ("<article>", "</article><div class='comments'>" + "<p>I disagree with it.</p>" * 99 + "</div>")])
+def test_names_do_not_hide_the_article(before, after):
+    text = main_text(f"<html><head><title>T</title><body>{before}{BODY}{after}</body></html>", {}, 1.5)
+    assert text.splitlines() == [f"Paragraph {i} has some words about rivers and stones." for i in range(9)]
+
+
+def test_parts_of_articles_with_telling_names_stay():
+    page = f"""<article>{BODY}<section id="related-work"><p>Others wrote too.</p></section>
+        <pre><span class="hljs-comment"># first</span> <span class="token comment"># second</span></pre>
+        <div class="related-posts">{LINKS}</div>One<div class="ad">Buy</div>two</article>"""
+    assert main_text(page, {}, 1.5).splitlines()[9:] == ["Others wrote too.", "# first # second", "One", "two"]
