@@ -2,7 +2,7 @@
 
 A page is read as a sequence of words and tags. Words score one each, tags score below zero,
 and a linear scan finds the contiguous part with the highest sum. What a tag costs is learned
-from pages that mark their own article: tags that stand outside it cost the more. Where a
+from pages that mark their own article: tags that are more usual outside it cost more. Where a
 page marks its article, words outside score below zero and tags inside cost nothing.
 """
 
@@ -40,8 +40,8 @@ _OUTSIDE_NAMES = frozenset(
     "overlay contentinfo complementary search".split())
 #: An article element with a smaller share of the page's words is a teaser, not the page's article.
 _TEASER = 0.05
-#: What a tag that no labelled page has costs, as a share of the highest cost, and how many sightings that is worth.
-_UNSEEN, _SIGHTINGS = 0.01, 10
+#: What a tag costs, in words, that only stands outside articles. One that is as usual inside costs half.
+_HIGHEST = 3.0
 
 
 def _suspicion(tag: str, attributes: str, in_article: bool, in_code: bool) -> int:
@@ -196,30 +196,27 @@ def main_text(page: str, costs: dict[str, float], unseen: float) -> str:
 def learn_tag_costs(pages: DataFrame, key: str = "page_id", page: str = "html", sample: int = 5_000) -> bytes:
     """Learn each tag's cost from about ``sample`` pages that mark an article; returns JSON.
 
-    The highest cost is one more than the words of the longest stretch outside an article,
-    so that no such stretch is worth crossing a tag that only stands outside. The sample is
-    small whatever the table's size, so one task counts its tags.
+    A tag's cost is the chance that it stands outside an article, if as many tags did as
+    inside, times a fixed number of words. So neither one odd page nor a long text outside
+    changes it much. The sample is small whatever the table's size, so one task counts its tags.
     """
     rows = text_rows(pages, key, page).where(F.lower("text").rlike("<(article|main)[ >]"))
     share = min(1.0, sample / max(1, pages.count()))
     chosen = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> bytes:
-        seen, outside, longest = Counter(), Counter(), 0
+        counts = {True: Counter(), False: Counter()}
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                run = 0
-                for tag, words, inside in page_tokens(text)[0]:
-                    if tag:
-                        seen[tag] += 1
-                        outside[tag] += not inside
-                        run = 0
-                    elif not inside:
-                        run += len(words.split())
-                        longest = max(longest, run)
-        highest = max(longest + 1.0, 30.0)
-        costs = {t: highest * (outside[t] + _UNSEEN * _SIGHTINGS) / (n + _SIGHTINGS) for t, n in sorted(seen.items())}
-        return json.dumps([costs, highest * _UNSEEN]).encode()
+                tokens, marked = page_tokens(text)
+                if marked:
+                    for tag, _, inside in tokens:
+                        if tag and tag.lstrip("/") not in _CONTENT:
+                            counts[inside][tag] += 1
+        tags = sorted(counts[True].keys() | counts[False].keys())
+        rate = lambda tag, inside: (counts[inside][tag] + 1) / (counts[inside].total() + len(tags))
+        costs = {t: _HIGHEST * rate(t, False) / (rate(t, False) + rate(t, True)) for t in tags}
+        return json.dumps([costs, _HIGHEST / 2]).encode()
 
     return fit_in_one_task(chosen.select("text"), count)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +136,23 @@ def test_parts_of_articles_with_telling_names_stay():
         <pre><span class="hljs-comment"># first</span> <span class="token comment"># second</span></pre>
         <div class="related-posts">{LINKS}</div>One<div class="ad">Buy</div>two</article>"""
     assert main_text(page, {}, 1.5).splitlines()[9:] == ["Others wrote too.", "# first # second", "One", "two"]
+
+
+def test_main_text_of_mixed_layouts(spark):
+    # Invented pages; one has a very long text outside its article.
+    divs = "".join(f'<div>Part {i} tells <a href="/x">more of it</a> in <span>quite a few</span> words.</div>' for i in range(9))
+    steps = "<ul>" + "<li>Take a stone and put it on the next one.</li>" * 3 + "</ul>"
+    table = "<table><tr><td>The height of the wall in metres</td><td>two and a half or a little more</td></tr></table>"
+    contents = [BODY, divs, steps + BODY + table, steps + divs + steps]
+    outside = "<div><span>Some</span> <a href='/'>link</a></div>"
+    rows = [(i, "u", f"<body>{outside}<article>{contents[i % 2]}</article>{outside}</body>") for i in range(40)]
+    rows.append((40, "u", f"<body><div>{'outside ' * 1_000}</div><article>{BODY}</article></body>"))
+    rows += [(50 + i, "u", f"<body>{LINKS}<div>{c}</div>{LINKS}</body>") for i, c in enumerate(contents)]
+    rows += [(60 + i, "u", f"<body>{LINKS}<article>{c}</article>{LINKS}</body>") for i, c in enumerate(contents)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text.split() for r in extract_main_text(pages, learn_tag_costs(pages)).collect()}
+    words = [re.sub("<(?!/?(a|span))[^>]*>", " ", c) for c in contents]
+    words = [re.sub("<[^>]*>", "", c).split() for c in words]
+    assert found[40] == words[0]
+    for i, expected in enumerate(words):
+        assert found[50 + i] == found[60 + i] == expected
