@@ -8,7 +8,7 @@ explain them, and a long document isn't toxic for its length.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -56,8 +56,8 @@ class Sentences:
         hasher = SpanHasher(points)
         keys = np.concatenate([hasher.keys(a, b) for a, b, _ in spans])
         #: The codes and the sentence of each; each sentence's text, and its place in that text.
-        self.codes = (keys & np.uint64(CODES - 1)).astype(np.int64)
-        self.of_code = np.concatenate([of for _, _, of in spans])
+        self.codes = (keys & np.uint64(CODES - 1)).astype(np.int32)
+        self.of_code = np.concatenate([of for _, _, of in spans]).astype(np.int32)
         self.text = np.searchsorted(bounds, begin[opens], "right") - 1
         self.begin = begin[opens] - bounds[self.text]
         self.end = end[np.append(opens[1:], len(begin))[:len(opens)] - 1] - bounds[self.text]
@@ -91,7 +91,7 @@ class ToxicityModel:
         return np.where(evidence != 0, _logistic(self.base + evidence), 0.0)
 
     @classmethod
-    def learn(cls, batches: list[tuple[Sentences, np.ndarray]], steps: int = 120, rate: float = 0.3,
+    def learn(cls, batches: Iterable[tuple[Sentences, np.ndarray]], steps: int = 120, rate: float = 0.3,
               decay: float = 2e-4) -> ToxicityModel:
         """Fit document labels by gradient steps over all sampled texts."""
         text, word, sentence, label, seen = [], [], [], [], np.zeros(CODES, np.int64)
@@ -151,11 +151,13 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     sample = text_rows(documents, key, text).join(F.broadcast(chosen), "key")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> bytes:
-        parts = []
-        for batch in batches:
-            texts, labels = batch.column("text").to_pylist(), np.array(batch.column("label").to_pylist(), np.int64)
-            parts += [(Sentences(texts[a:b]), labels[a:b]) for a, b in batches_by_size(texts)]
-        return ToxicityModel.learn(parts).dump()
+        def parts() -> Iterator[tuple[Sentences, np.ndarray]]:
+            for batch in batches:
+                texts, labels = batch.column("text").to_pylist(), np.array(batch.column("label").to_pylist(), np.int64)
+                for a, b in batches_by_size(texts):
+                    yield Sentences(texts[a:b]), labels[a:b]
+
+        return ToxicityModel.learn(parts()).dump()
 
     return fit_in_one_task(sample.select("text", "label"), fit)
 
