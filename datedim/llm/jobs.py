@@ -19,6 +19,7 @@ from datedim.llm.html_extract import extract_main_text, learn_tag_costs
 from datedim.llm.jaccard_join import near_duplicates
 from datedim.llm.language_id import identify_languages, learn_languages
 from datedim.llm.packing import pack_documents
+from datedim.llm.simhash import simhash_duplicates
 from datedim.llm.token_counts import count_tokens
 from datedim.llm.token_files import read_token_files, write_token_files
 from datedim.llm.topk_search import top_inner_products
@@ -94,3 +95,9 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = _table(spark, root, "pages")
     texts = extract_main_text(pages, learn_tag_costs(pages))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def similar_fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints, made of runs of three words, are at most three bits apart."""
+    found = simhash_duplicates(_table(spark, root, "documents"), size=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
