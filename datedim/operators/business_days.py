@@ -107,3 +107,23 @@ def with_business_day_shift(df: DataFrame, date_col: Column | str, n: int | Colu
     """``df`` plus ``out``: the ``n``-th business day after (``n > 0``) or before
     (``n < 0``) ``date_col``; see :func:`with_business_day_shifts`."""
     return with_business_day_shifts(df, date_col, {out: n}, spec)
+
+
+def with_business_day_number(df: DataFrame, date_col: Column | str, out: str = "business_day_number",
+                             spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
+    """``df`` plus ``out``: the running number, from the calendar's start, of the date's business day or, for
+    other dates, of the next one. Neighbouring business days have neighbouring numbers, so spans of business days become
+    plain arithmetic. NULL when the date is NULL or outside the calendar."""
+    cum = cached_cumulative_business_days(df.sparkSession, spec)
+    numbers = maybe_broadcast(cum.select(
+        F.col("calendar_date").alias("_n_date"),
+        (F.col("cum_business_days") + F.when(F.col("is_business_day"), 0).otherwise(1)).alias(out)), spec.days)
+    return df.withColumn("_n", D.to_date(date_col)).join(numbers, F.col("_n") == F.col("_n_date"), "left").drop("_n", "_n_date")
+
+
+def with_numbered_business_day(df: DataFrame, number: str, out: str = "business_date",
+                               spec: CalendarSpec = US_BANK_CALENDAR) -> DataFrame:
+    """``df`` plus ``out``: the date of the business day with this running number; NULL if the calendar has none."""
+    days = maybe_broadcast(cached_cumulative_business_days(df.sparkSession, spec).where("is_business_day").select(
+        F.col("cum_business_days").alias("_n_number"), F.col("calendar_date").alias(out)), spec.days)
+    return df.join(days, F.col(number) == F.col("_n_number"), "left").drop("_n_number")

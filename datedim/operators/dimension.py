@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 
 from datedim.functions import dates as D
 from datedim.functions import holidays as H
+from datedim.operators.checks import duplicate_keys
+from datedim.operators.update import update_from
 from datedim.sources.series import as_date, whole_years, whole_years_of
 
 # (name, type, nullable, description) of every dimension column, in table order.
@@ -170,6 +172,26 @@ def add_period_counters(days: DataFrame, keys: list[str] | None = None,
     )
 
 
+def correct_holidays(cal: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``cal`` with the holidays of ``corrections`` (``calendar_date, holiday_name``), and with business days to match.
+
+    A listed date takes the listed name and is a holiday if that is not NULL; a NULL name cancels the holiday.
+    Business days are then all days that are neither a weekend day nor a holiday, and every counter and
+    bound is made again from them. Dates that are NULL or not in ``cal`` change nothing. Any
+    other date listed twice raises ``ValueError`` before anything is changed. ``cal`` must hold whole years.
+    """
+    listed = corrections.select(F.col("calendar_date").cast("date").alias("calendar_date"), "holiday_name") \
+        .join(cal.select("calendar_date"), "calendar_date", "left_semi")
+    repeated = [str(r["calendar_date"]) for r in duplicate_keys(listed, ["calendar_date"]).limit(5).collect()]
+    if repeated:
+        raise ValueError(f"holiday corrections list a date more than once: {sorted(repeated)}")
+    named = update_from(cal, listed, ["calendar_date"], ["holiday_name"])
+    touched = named.join(listed.select("calendar_date", F.lit(True).alias("_listed")), "calendar_date", "left")
+    holiday = F.when(F.col("_listed"), F.col("holiday_name").isNotNull()).otherwise(F.col("is_holiday"))
+    flagged = touched.withColumn("is_holiday", holiday).withColumn("_business", ~(F.col("is_weekend") | F.col("is_holiday")))
+    return _select_calendar(add_period_counters(flagged))
+
+
 def _select_calendar(df: DataFrame, key: str | None = None) -> DataFrame:
     cols = [F.col(n).cast(t).alias(n) for n, t, _, _ in CALENDAR_COLUMNS]
     if key:

@@ -16,12 +16,15 @@ from datedim.operators.business_days import with_business_days_between
 from datedim.operators.checks import quality_report
 from datedim.operators.dimension import (
     BUSINESS_BOUND_COLUMNS, CALENDAR_COLUMN_NAMES, REQUIRED_COLUMNS, CalendarSpec, build_calendars, cached_calendar,
-    calendar_schema,
+    calendar_schema, correct_holidays,
 )
 from datedim.operators.periods import period_summary
 from datedim.operators.update import update_from
 from datedim.sources import store
-from datedim.sources.calendar_store import UNIQUE_KEYS, build_and_store, ensure_stored, read_calendar, schema_catalog
+from datedim.sources.calendar_store import (
+    UNIQUE_KEYS, build_and_store, ensure_stored, publish_calendar, read_calendar, schema_catalog,
+    write_calendar,
+)
 from datedim.sources.configs import invalid_configs, request_range, request_spec, valid_configs
 from datedim.sources.series import date_range, whole_years_of
 from datedim.sources.tables import read_input
@@ -55,6 +58,19 @@ def build_calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     return read_calendar(spark, path)
 
 
+def publish_calendar_table(spark: SparkSession, root: str, name: str = "calendar") -> DataFrame:
+    """Build and check the standard dimension, make ``name`` its table and return what reading the name gives."""
+    publish_calendar(spark, standard_spec(spark, root), job_output(spark, root, "calendar_published"), name)
+    return spark.table(name)
+
+
+def store_corrected_calendar(spark: SparkSession, root: str, corrections: DataFrame) -> DataFrame:
+    """The standard dimension with added and cancelled holidays (see ``correct_holidays``), checked, stored and read back."""
+    path = job_output(spark, root, "calendar_corrected")
+    write_calendar(spark, correct_holidays(standard_calendar(spark, root), corrections), path)
+    return read_calendar(spark, path)
+
+
 def invalid_calendar_configs(spark: SparkSession, root: str) -> DataFrame:
     """Requests that cannot be built, each with the first failing check."""
     return invalid_configs(configs(spark, root))

@@ -20,6 +20,7 @@ from datedim.operators.dimension import (
     CALENDAR_COLUMN_NAMES, REQUIRED_COLUMNS, TABLE_DESCRIPTION, CalendarSpec, build_calendar, calendar_schema,
 )
 from datedim.sources import store
+from datedim.sources.catalog import publish_folder
 
 UNIQUE_KEYS = ["calendar_date", "yyyymmdd"]
 
@@ -62,6 +63,15 @@ def build_and_store(spark: SparkSession, spec: CalendarSpec, path: str) -> dict:
     return write_calendar(spark, build_calendar(spark, spec), path, spec)
 
 
+def publish_calendar(spark: SparkSession, spec: CalendarSpec, path: str, name: str) -> None:
+    """Build the dimension for ``spec`` and make ``name`` its table, with descriptions.
+
+    The name moves to the new version only after that is complete and its checks have passed,
+    so readers never see a part of it, and a failed build leaves the earlier table in place."""
+    record = build_and_store(spark, spec, path)
+    publish_folder(spark, name, f"{path}/{record['version']}", calendar_schema(), TABLE_DESCRIPTION)
+
+
 def ensure_stored(spark: SparkSession, spec: CalendarSpec, path: str) -> None:
     """Build and store the dimension only if the table at ``path`` isn't the one for ``spec``."""
     record = store.latest_commit(spark, path)

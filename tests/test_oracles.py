@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from datedim.plans import attribute_jobs, calendar_jobs, calendar_sql, event_jobs, ledger_jobs, meter_jobs
-from datedim.plans import order_jobs, ticket_jobs
+from datedim.plans import ledger_periods, order_jobs, order_revenue, ticket_backlog, ticket_jobs
 from datedim.streaming import jobs as stream_jobs
 from tests.compare import assert_same
 
@@ -95,6 +95,15 @@ CASES = {
                                             stream_jobs.STREAM_EVENTS_DAILY_BUSINESS_COUNTS_SQL),
     "stream_ledger_monthly_totals": (stream_jobs.stream_ledger_monthly_totals,
                                      stream_jobs.STREAM_LEDGER_MONTHLY_TOTALS_SQL),
+    "account_monthly_balances": (ledger_periods.account_monthly_balances, ledger_periods.ACCOUNT_MONTHLY_BALANCES_SQL),
+    "close_ledger_months": (ledger_periods.close_ledger_months, ledger_periods.CLOSE_LEDGER_MONTHS_SQL),
+    "track_active_accounts": (ledger_periods.track_active_accounts, ledger_periods.TRACK_ACTIVE_ACCOUNTS_SQL),
+    "ticket_backlog_by_business_day": (ticket_backlog.ticket_backlog_by_business_day,
+                                       ticket_backlog.TICKET_BACKLOG_BY_BUSINESS_DAY_SQL),
+    "order_revenue_month_to_date": (order_revenue.order_revenue_month_to_date, order_revenue.ORDER_REVENUE_MONTH_TO_DATE_SQL),
+    "sales_rollup_by_place_and_period": (order_revenue.sales_rollup_by_place_and_period,
+                                         order_revenue.SALES_ROLLUP_BY_PLACE_AND_PERIOD_SQL),
+    "publish_calendar_table": (calendar_jobs.publish_calendar_table, calendar_sql.BUILD_CALENDAR_DIMENSION_SQL),
     "stream_merge_meter_readings": (stream_jobs.stream_merge_meter_readings,
                                     stream_jobs.STREAM_MERGE_METER_READINGS_SQL),
 }
