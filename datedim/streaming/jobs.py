@@ -25,7 +25,7 @@ from datedim.sources.workspace import job_output
 from datedim.streaming.upsert import read_current_readings, upsert_by_key, upsert_readings
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "update", trigger: dict | None = None):
+def run_stream(stream: DataFrame, sink, checkpoint: str, mode: str = "update", trigger: dict | None = None):
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -43,7 +43,7 @@ def stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def _source(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+def stream_source(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -69,13 +69,13 @@ def run_events_daily_business_counts(spark: SparkSession, source: str, table: st
                                      max_files: int | None = None, trigger: dict | None = None) -> None:
     """Stream ``source`` (event files) into ``table``: one row per day with counts,
     value totals and the day's business-day status, updated as events arrive."""
-    counts = daily_event_counts(_source(spark, source, EVENTS_SCHEMA, max_files))
+    counts = daily_event_counts(stream_source(spark, source, EVENTS_SCHEMA, max_files))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch.sparkSession, with_day_status(batch, "event_date"), table, ["event_date"],
                       description="Events per day with business-day status.")
 
-    _run(counts, sink, checkpoint, trigger=trigger)
+    run_stream(counts, sink, checkpoint, trigger=trigger)
 
 
 def monthly_ledger_totals(entries: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def monthly_ledger_totals(entries: DataFrame) -> DataFrame:
 def run_ledger_monthly_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
                               max_files: int | None = None, trigger: dict | None = None) -> None:
     """Stream ledger files into ``table``: monthly totals per currency, late rows included."""
-    totals = monthly_ledger_totals(_source(spark, source, LEDGER_SCHEMA, max_files))
+    totals = monthly_ledger_totals(stream_source(spark, source, LEDGER_SCHEMA, max_files))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("yyyymm", "currency", F.col("entries").cast("bigint").alias("entries"),
@@ -101,13 +101,13 @@ def run_ledger_monthly_totals(spark: SparkSession, source: str, table: str, chec
         upsert_by_key(batch.sparkSession, rows, table, ["yyyymm", "currency"],
                       description="Ledger totals per posting month and currency.")
 
-    _run(totals, sink, checkpoint, trigger=trigger)
+    run_stream(totals, sink, checkpoint, trigger=trigger)
 
 
 def run_merge_meter_readings(spark: SparkSession, source: str, table: str, checkpoint: str,
                              max_files: int | None = None, trigger: dict | None = None) -> None:
     """Stream meter deliveries into the current-readings table, upserting each batch."""
-    deliveries = _source(spark, source, METER_SCHEMA, max_files)
+    deliveries = stream_source(spark, source, METER_SCHEMA, max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
@@ -116,7 +116,7 @@ def run_merge_meter_readings(spark: SparkSession, source: str, table: str, check
         finally:
             kept.unpersist()
 
-    _run(deliveries, sink, checkpoint, mode="append", trigger=trigger)
+    run_stream(deliveries, sink, checkpoint, mode="append", trigger=trigger)
 
 
 def stream_events_daily_business_counts(spark: SparkSession, root: str) -> DataFrame:

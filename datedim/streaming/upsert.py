@@ -49,7 +49,7 @@ def _write_months(df: DataFrame, path: str) -> None:
     df.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "series_id").write.partitionBy(MONTH).parquet(path)
 
 
-def _months(spark: SparkSession, table: str) -> dict[str, str]:
+def reading_months(spark: SparkSession, table: str) -> dict[str, str]:
     """The version folder that holds each reading month."""
     return (store.latest_commit(spark, table) or {}).get("months", {})
 
@@ -75,7 +75,7 @@ def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> N
     output_root(spark)  # fails early on a cluster without spark.checkpoint.dir
     usable, quarantined = split_deliveries(deliveries)
     incoming = usable.select(*DELIVERY_COLUMNS).withColumn(MONTH, D.yyyymm("reading_date"))
-    months = _months(spark, table)
+    months = reading_months(spark, table)
     touched = {str(r[MONTH]) for r in incoming.select(MONTH).distinct().collect()}  # at most 2,400
     earlier = _read_months(spark, table, "history", {m: v for m, v in months.items() if m in touched})
     history = earlier.withColumn(MONTH, D.yyyymm("reading_date")).unionByName(incoming).distinct()
@@ -104,12 +104,17 @@ def _add_quarantined(spark: SparkSession, bad: DataFrame, path: str) -> None:
     store.write_table(spark, bad, path, description="Meter deliveries with an unusable date key, with the reason.")
 
 
+def read_reading_months(spark: SparkSession, table: str, months: dict[str, str]) -> DataFrame:
+    """Current readings of the given months, each in the given version (see ``reading_months``)."""
+    return _read_months(spark, table, "current", months)
+
+
 def read_current_readings(spark: SparkSession, table: str) -> DataFrame:
-    return _read_months(spark, table, "current", _months(spark, table)).select(*MERGED_COLUMNS)
+    return _read_months(spark, table, "current", reading_months(spark, table)).select(*MERGED_COLUMNS)
 
 
 def read_reading_history(spark: SparkSession, table: str) -> DataFrame:
-    return _read_months(spark, table, "history", _months(spark, table)).select(*DELIVERY_COLUMNS)
+    return _read_months(spark, table, "history", reading_months(spark, table)).select(*DELIVERY_COLUMNS)
 
 
 def read_reading_quarantine(spark: SparkSession, table: str) -> DataFrame:

@@ -6,8 +6,11 @@ from __future__ import annotations
 import pytest
 
 from datedim.plans import attribute_jobs, calendar_jobs, calendar_sql, event_jobs, ledger_jobs, meter_jobs
-from datedim.plans import ledger_periods, order_jobs, order_revenue, ticket_backlog, ticket_jobs
+from datedim.plans import (
+    ledger_periods, meter_report, order_jobs, order_revenue, order_tables, ticket_backlog, ticket_jobs,
+)
 from datedim.streaming import jobs as stream_jobs
+from datedim.streaming import meter_alerts
 from tests.compare import assert_same
 
 CASES = {
@@ -95,6 +98,9 @@ CASES = {
                                             stream_jobs.STREAM_EVENTS_DAILY_BUSINESS_COUNTS_SQL),
     "stream_ledger_monthly_totals": (stream_jobs.stream_ledger_monthly_totals,
                                      stream_jobs.STREAM_LEDGER_MONTHLY_TOTALS_SQL),
+    "store_orders_by_key": (order_tables.store_orders_by_key, order_tables.STORE_ORDERS_BY_KEY_SQL),
+    "refresh_meter_report": (meter_report.refresh_meter_report, meter_report.REFRESH_METER_REPORT_SQL),
+    "silent_meter_alerts": (meter_alerts.silent_meter_alerts, meter_alerts.SILENT_METER_ALERTS_SQL),
     "account_monthly_balances": (ledger_periods.account_monthly_balances, ledger_periods.ACCOUNT_MONTHLY_BALANCES_SQL),
     "close_ledger_months": (ledger_periods.close_ledger_months, ledger_periods.CLOSE_LEDGER_MONTHS_SQL),
     "track_active_accounts": (ledger_periods.track_active_accounts, ledger_periods.TRACK_ACTIVE_ACCOUNTS_SQL),
