@@ -86,11 +86,11 @@ class SpanHasher:
         return mix(keys + (ends - starts).astype(np.uint64))
 
 
-def batches_by_size(texts: list[str], most: int = 1 << 20):
-    """Slices of ``texts`` with about ``most`` characters each, so that work arrays stay small."""
+def batches_by_size(texts: list[str] | list[int], most: int = 1 << 20):
+    """Slices of ``texts``, or of their sizes, that come to about ``most`` each, so that work arrays stay small."""
     begin = size = 0
     for i, text in enumerate(texts):
-        size += len(text)
+        size += text if isinstance(text, int) else len(text)
         if size >= most:
             yield begin, i + 1
             begin, size = i + 1, 0

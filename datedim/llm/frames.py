@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +29,13 @@ def map_texts(rows: DataFrame, work: Callable[[list, list[str]], pa.RecordBatch]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts = batch.column("key").to_pylist(), batch.column("text").to_pylist()
-            for begin, end in batches_by_size(texts):
-                result = work(keys[begin:end], texts[begin:end])
+            for begin, end in batches_by_size(pc.binary_length(batch.column("text")).to_pylist()):
+                some = batch.slice(begin, end - begin)  # only these texts become Python strings
+                result = work(some.column("key").to_pylist(), some.column("text").to_pylist())
                 if carry:
-                    result = result.append_column(carry, batch.column(carry).slice(begin, end - begin))
+                    result = result.append_column(carry, some.column(carry))
                 yield result
+            pa.default_memory_pool().release_unused()
 
     if carry:
         schema += f", {carry} {dict(rows.dtypes)[carry]}"

@@ -99,9 +99,9 @@ class ToxicityModel:
         for part, labels in batches:
             pairs = np.unique(part.text[part.of_code] * CODES + part.codes)
             seen += np.bincount(pairs % CODES, minlength=CODES)
-            text.append(part.text + texts)
-            word.append(part.codes)
-            sentence.append(part.of_code + sentences)
+            text.append((part.text + texts).astype(np.int32))
+            word.append(part.codes.astype(np.int32))
+            sentence.append((part.of_code + sentences).astype(np.int32))
             label.append(labels)
             texts += len(labels)
             sentences += len(part.text)

@@ -173,7 +173,7 @@ class WordMemory:
     where ``ids`` is False.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], ids: bool = True, slots: int = 1 << 21):
+    def __init__(self, encode: Callable[[list[str]], list], ids: bool = True, slots: int = 1 << 20):
         self._encode, self._ids, self._slots = encode, ids, slots
         self._forget()
 
