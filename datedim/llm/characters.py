@@ -11,12 +11,14 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import xxhash
 
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 
 #: An odd multiplier and its inverse modulo 2**64: spans are hashed as polynomials in it.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+LONG_SPAN = 128
 
 
 @lru_cache(maxsize=1)
@@ -72,9 +74,14 @@ def _powers_of(base: int, n: int) -> np.ndarray:
 
 
 class SpanHasher:
-    """Gives 64-bit keys to spans ``values[start:end]``; equal spans get equal keys."""
+    """Gives 64-bit keys to spans ``values[start:end]``; equal spans get equal keys.
+
+    Polynomials modulo 2**64 agree on some regular patterns of a thousand values, so longer
+    spans are hashed one by one.
+    """
 
     def __init__(self, values: np.ndarray):
+        self._values = values
         coded = (values.astype(np.uint64) + np.uint64(0x51ED27)) * np.uint64(0xC2B2AE3D27D4EB4F)
         coded ^= coded >> np.uint64(29)
         coded *= _powers_of(_BASE, len(values))
@@ -83,7 +90,10 @@ class SpanHasher:
 
     def keys(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         keys = (self._total[ends] - self._total[starts]) * _powers_of(_INVERSE, len(self._total))[starts]
-        return mix(keys + (ends - starts).astype(np.uint64))
+        keys = mix(keys + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+            keys[i] = xxhash.xxh3_64_intdigest(self._values[starts[i]:ends[i]].tobytes())
+        return keys
 
 
 def batches_by_size(texts: list[str] | list[int], most: int = 1 << 20):

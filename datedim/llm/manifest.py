@@ -172,7 +172,7 @@ def merkle_manifest(leaves: DataFrame, group: str = "lang", key: str = "doc_id",
     """
     rows = leaves.select(F.struct(*leaves.columns).alias("row"), F.col(group).alias("group"), F.col(key).alias("key"),
                          F.col(leaf).alias("digest"))
-    ordered = numbered(rows, "group", "key", "digest")
+    ordered = numbered(cut_lineage(rows), "group", "key", "digest")  # ranges are sampled first: digests are made once
     groups = cut_lineage(ordered.groupBy("group").agg(F.min("number").alias("first"), F.count("*").alias("size")))
     groups = cut_lineage(numbered(groups, "first", name="tree"))
     placed = cut_lineage(ordered.alias("o").join(small_enough(groups).alias("g"), F.expr("o.group <=> g.group")).select(

@@ -104,7 +104,7 @@ def _segments(texts: list[str], specials: Iterable[str]) -> tuple[list[str], np.
 def _word_starts(points: np.ndarray, bounds: np.ndarray, keeps_space: bool) -> tuple[np.ndarray, np.ndarray]:
     """Whether a word starts at each code point, and the class of each."""
     n = len(points)
-    kind = (character_classes() if keeps_space else _library_tables()[0])[points]
+    kind = _library_tables()[0][points]
     first = np.zeros(n + 1, bool)
     first[bounds] = True
     first = first[:n]

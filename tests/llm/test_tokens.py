@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -11,7 +12,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from datedim.llm.bpe_automaton import MergeAutomaton, encode_and_decode
+from datedim.llm.characters import SpanHasher, code_points
 from datedim.llm.frame_of_reference import pack, unpack
+from datedim.llm.library_tokens import LibraryTokenizer
 from datedim.llm.packing import pack_documents, plan_sequences
 from datedim.llm.token_counts import count_tokens, merged_length
 from datedim.llm.token_files import read_token_files, write_token_files
@@ -36,6 +39,26 @@ def test_counts(some, tokenizer_dir, name):
     assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in found} == expected
 
 
+def test_characters_newer_than_python(tokenizer_dir):
+    """Letters and digits that only the library knows split words as it does."""
+    newer = [chr(i) for i in range(0x40000) if unicodedata.category(chr(i)) == "Cn"]
+    texts = {i: f"a{c}1{c} {c}b" for i, c in enumerate(newer[:20_000])}
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        ids, counts = LibraryTokenizer((tokenizer_dir / name).read_text()).encode(list(texts.values()))
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        assert [p.tolist() for p in parts] == list(library_ids(tokenizer_dir, name, texts).values())
+
+
+def test_long_regular_words_are_told_apart():
+    """Words of 4,096 letters in the pattern on which polynomial hashes agree."""
+    word = "a"
+    for _ in range(12):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    points, bounds = code_points([f"x{word}x", f"x{other}x"])
+    assert len(set(SpanHasher(points).keys(bounds[:-1], bounds[1:]).tolist())) == 2
+
+
 def merge_plainly(parts, ranks):
     parts = list(parts)
     while True:
