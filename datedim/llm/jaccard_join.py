@@ -34,6 +34,8 @@ _PAIRS = ((0, 1), (0, 2), (1, 2))
 #: In groups that share a signature, each text is checked against this many others; larger
 #: groups stay together as a whole.
 _NEIGHBOURS = 15
+#: Sketches of up to this many bytes are sent to every executor; more are joined by a shuffle.
+_BROADCAST_BYTES = 64 << 20
 #: Texts whose signatures a task remembers to have sent.
 _REMEMBERED = 1_000_000
 
@@ -298,6 +300,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key:
 
     alike = _alike(_signature_rows(rows, size, percent))
     sketches = described.where("n_shingles > 0").dropDuplicates(["set"])
+    total = sketches.agg(F.sum(8 * F.size("sketch") + 64)).first()[0] or 0
+    sketches = F.broadcast(sketches) if total <= _BROADCAST_BYTES else sketches
     side = lambda name: sketches.select(F.col("set").alias(f"set_{name}"), F.col("sketch").alias(name),
                                         F.col("n_shingles").alias(f"n_{name}"))
     alike = alike.join(side("a"), "set_a").join(side("b"), "set_b").where(F.col("together") | _may_be_similar(percent))

@@ -9,6 +9,7 @@ Spark's committer writes the files, so a lost executor or a repeated task leaves
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -97,6 +98,8 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     before = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_tokenizer.cache_clear()  # a worker that wrote the files still holds its words
+        gc.collect()
         for batch in batches:
             for start, keys, lengths, data in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 ids = unpack(data).astype("<u4", copy=False).tobytes()
@@ -106,6 +109,7 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                     [pa.array(keys, pa.int64()), pa.array(start + begins), pa.array(lengths, pa.int64()),
                      pa.array([ids[4 * a:4 * b] for a, b in zip(begins, ends, strict=True)], pa.binary())],
                     ["key", "start", "n_tokens", "ids"])
+            pa.default_memory_pool().release_unused()
 
     return files.join(F.broadcast(before), "shard") \
         .select((F.col("before") + F.col("begin")).alias("start"), "keys", "lengths", "ids") \
