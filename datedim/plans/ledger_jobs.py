@@ -207,7 +207,7 @@ def ledger_enriched_export(spark: SparkSession, root: str) -> DataFrame:
 def load_ledger(spark: SparkSession, source_path: str, table: str, quarantine: str) -> dict:
     """Load raw ledger files into a clean table (one row per entry, usable posting
     dates only) and a quarantine table (rows with a reason), replacing both."""
-    raw = read_declared(spark, source_path, LEDGER_SCHEMA).withColumn("_problem", posting_date_problem())
+    raw = read_declared(spark, source_path, LEDGER_SCHEMA, every_file=True).withColumn("_problem", posting_date_problem())
     clean = once_per_entry(raw.where(F.col("_problem").isNull()).drop("_problem"))
     bad = raw.where(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
     store.write_table(spark, bad, quarantine, description="Ledger rows with a missing or out-of-range posting date.")

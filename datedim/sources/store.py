@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import time
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -91,8 +92,8 @@ def write_version(df: DataFrame, table_path: str, version: str | None = None,
 
 
 def commit(spark: SparkSession, table_path: str, version: str, schema: T.StructType,
-           description: str = "", extra: dict | None = None) -> dict:
-    """Make ``version`` the current table. The commit record carries the declared schema
+           description: str = "", extra: dict | None = None, after: int | None = None) -> dict:
+    """Make ``version`` the current table (see ``publish`` for ``after``). The commit record carries the declared schema
     (nullability and column descriptions included), which Parquet alone does not keep."""
     record = {
         "version": version,
@@ -101,7 +102,7 @@ def commit(spark: SparkSession, table_path: str, version: str, schema: T.StructT
         "schema": json.loads(schema.json()),
         **(extra or {}),
     }
-    publish(spark, table_path, record)
+    publish(spark, table_path, record, after)
     return record
 
 
@@ -111,14 +112,41 @@ def _number(name: str) -> int:
     return int(stem) if stem.isdigit() else 0
 
 
-def publish(spark: SparkSession, table_path: str, record: dict) -> None:
-    """Make ``record`` the table's newest commit."""
+class Outdated(RuntimeError):
+    """Another writer has published since the table was read."""
+
+
+#: Seconds after which a number that was claimed but not published counts as given up.
+_CLAIM_SECONDS = 10
+
+
+def latest_number(spark: SparkSession, table_path: str) -> int:
+    """The highest number in use. Read it before the table, and give it to ``publish`` to notice other writers.
+
+    A writer that is about to publish is waited for."""
+    deadline = time.monotonic() + _CLAIM_SECONDS
+    while True:
+        names = list_names(spark, _join(table_path, COMMITS))
+        highest = max(map(_number, names), default=0)
+        published = max((_number(n) for n in names if n.endswith(".json")), default=0)
+        if highest == published or time.monotonic() > deadline:
+            return highest
+        time.sleep(0.1)
+
+
+def publish(spark: SparkSession, table_path: str, record: dict, after: int | None = None) -> None:
+    """Make ``record`` the table's newest commit.
+
+    With ``after``, the number that ``latest_number`` gave before the table was read, ``Outdated`` is raised, and nothing
+    published, if another writer was faster."""
     folder = _join(table_path, COMMITS)
-    number = max(map(_number, list_names(spark, folder)), default=0) + 1
+    draft = _join(folder, f"{uuid.uuid4().hex}.draft")
+    write_text(spark, draft, json.dumps(record, sort_keys=True))
+    number = (latest_number(spark, table_path) if after is None else after) + 1
     while not _claim(spark, _join(folder, f"{number:012d}.claim")):
+        if after is not None:
+            raise Outdated(table_path)
         number += 1
-    draft = _join(folder, f"{number:012d}.draft")
-    write_text(spark, draft, json.dumps(record, sort_keys=True))
     fs, source, jvm = _jvm_fs(spark, draft)
     if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(_join(folder, f"{number:012d}.json"))):
         raise OSError(f"could not publish commit {number} of {table_path}")
@@ -158,8 +186,8 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def write_table(spark: SparkSession, df: DataFrame, table_path: str, schema: T.StructType | None = None,
                 description: str = "", partition_by: list[str] | None = None,
-                extra: dict | None = None) -> dict:
-    """Write and commit ``df`` as the new version of the table at ``table_path``."""
+                extra: dict | None = None, after: int | None = None) -> dict:
+    """Write and commit ``df`` as the new version of the table at ``table_path`` (see ``publish`` for ``after``)."""
     schema = schema or df.schema
     version = write_version(df, table_path, partition_by=partition_by)
-    return commit(spark, table_path, version, schema, description, extra)
+    return commit(spark, table_path, version, schema, description, extra, after)

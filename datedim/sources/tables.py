@@ -7,6 +7,8 @@ Only the columns a query uses are read: Spark prunes the rest at the Parquet sca
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -116,13 +118,29 @@ def check_schema(found: T.StructType, declared: T.StructType, path: str) -> None
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet files at ``path`` with ``schema`` after checking their own schema
-    (taken from the file footers) matches it column by column."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, every_file: bool = False) -> DataFrame:
+    """Read Parquet files at ``path`` with ``schema`` after checking that their own schema matches it column by column.
+
+    One file's footer stands for all, unless ``every_file`` is set: then a file that differs is found and named."""
+    found = spark.read.parquet(path)
+    check_schema(found.schema, schema, path)
+    if every_file:
+        _check_files(spark, found.inputFiles(), schema)
     return spark.read.schema(schema).parquet(path)
 
 
+#: File footers that are read at the same time.
+_FOOTERS_AT_ONCE = 16
+
+
+def _check_files(spark: SparkSession, files: list[str], schema: T.StructType) -> None:
+    """Check each file's own footer. Spark reads them, so any store that it can read will do; only schemas reach the driver."""
+    if len(files) > 1:
+        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+            for _ in pool.map(lambda file: check_schema(spark.read.parquet(file).schema, schema, file), files):
+                pass
+
+
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Input table ``name`` from the folder ``root`` holding one Parquet table per name."""
     path = table_path(root, name)

@@ -7,6 +7,8 @@ even when its last batch is replayed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,22 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: lis
                   description: str = "") -> dict:
     """Replace the stored rows whose ``keys`` appear in ``updates`` (NULL-safely) and add
     the new ones, committing the result as the table's next version. Meant for small
-    result tables such as per-day or per-month totals."""
+    result tables such as per-day or per-month totals. If another writer commits meanwhile, the updates are merged
+    again into its version."""
+    return _until_current(lambda: _upsert_by_key(spark, updates, table, keys, description))
+
+
+def _until_current(merge: Callable[[], dict | None]) -> dict | None:
+    """Repeat ``merge`` until no other writer has committed between its reading and its writing."""
+    while True:
+        try:
+            return merge()
+        except store.Outdated:
+            continue
+
+
+def _upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], description: str) -> dict:
+    number = store.latest_number(spark, table)
     record = store.latest_commit(spark, table)
     if record is None:
         merged = updates
@@ -36,7 +53,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: lis
         current = store.read_table(spark, table)
         cond = [current[k].eqNullSafe(updates[k]) for k in keys]
         merged = current.join(updates, cond, "left_anti").unionByName(updates)
-    return store.write_table(spark, merged, table, schema=updates.schema, description=description)
+    return store.write_table(spark, merged, table, schema=updates.schema, description=description, after=number)
 
 
 def _path(table: str, part: str) -> str:
@@ -70,10 +87,17 @@ def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> N
     folder. One commit record, which names the folder of every month, then switches both
     parts together. Nothing is replaced in place: a run that stops anywhere leaves the
     previous table, and replaying the batch gives the same one. Rows with an unusable
-    date key go to ``quarantine``, with the reason.
+    date key go to ``quarantine``, with the reason. If another writer commits meanwhile, the batch is merged
+    again into its version, so neither is lost.
     """
     output_root(spark)  # fails early on a cluster without spark.checkpoint.dir
     usable, quarantined = split_deliveries(deliveries)
+    _until_current(lambda: _merge_deliveries(spark, usable, table))
+    _until_current(lambda: _add_quarantined(spark, quarantined, _path(table, "quarantine")))
+
+
+def _merge_deliveries(spark: SparkSession, usable: DataFrame, table: str) -> None:
+    number = store.latest_number(spark, table)
     incoming = usable.select(*DELIVERY_COLUMNS).withColumn(MONTH, D.yyyymm("reading_date"))
     months = reading_months(spark, table)
     touched = {str(r[MONTH]) for r in incoming.select(MONTH).distinct().collect()}  # at most 2,400
@@ -86,14 +110,14 @@ def upsert_readings(spark: SparkSession, deliveries: DataFrame, table: str) -> N
             current = merge_latest(history).withColumn(MONTH, D.yyyymm("reading_date"))
             _write_months(current, _path(table, f"{version}/current"))
             _write_months(history, _path(table, f"{version}/history"))
-            store.publish(spark, table, {"version": version, "months": months | dict.fromkeys(touched, version)})
+            store.publish(spark, table, {"version": version, "months": months | dict.fromkeys(touched, version)}, number)
     finally:
         history.unpersist()
-    _add_quarantined(spark, quarantined, _path(table, "quarantine"))
 
 
 def _add_quarantined(spark: SparkSession, bad: DataFrame, path: str) -> None:
     bad = bad.distinct()
+    number = store.latest_number(spark, path)
     record = store.latest_commit(spark, path)
     if record is not None:
         if bad.isEmpty():
@@ -101,7 +125,8 @@ def _add_quarantined(spark: SparkSession, bad: DataFrame, path: str) -> None:
         old = store.read_table(spark, path)
         same = [bad[c].eqNullSafe(old[c]) for c in old.columns]
         bad = old.unionByName(bad.join(old, same, "left_anti"))
-    store.write_table(spark, bad, path, description="Meter deliveries with an unusable date key, with the reason.")
+    store.write_table(spark, bad, path, after=number,
+                      description="Meter deliveries with an unusable date key, with the reason.")
 
 
 def read_reading_months(spark: SparkSession, table: str, months: dict[str, str]) -> DataFrame:

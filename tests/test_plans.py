@@ -7,7 +7,9 @@ from __future__ import annotations
 import pytest
 
 from datedim.operators.dimension import CalendarSpec, build_calendar
-from datedim.plans import attribute_jobs, ledger_jobs, order_jobs, ticket_jobs
+from datedim.plans import (
+    attribute_jobs, ledger_jobs, ledger_periods, meter_jobs, order_jobs, order_tables, ticket_jobs,
+)
 from tests.test_oracles import CASES
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -51,7 +53,8 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 def test_posting_date_filter_reaches_the_scan(spark, small):
     plan = plan_of(ledger_jobs.quarterly_ledger_report(spark, small))
-    assert "PushedFilters: [IsNotNull(posting_date), GreaterThanOrEqual(posting_date" in plan
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(posting_date,1900-01-01)" in pushed and "LessThanOrEqual(posting_date,2099-12-31)" in pushed
 
 
 def test_dimension_build_shuffles_only_year_rows(spark):
@@ -69,3 +72,24 @@ def test_business_day_shifts_are_broadcast_lookups(spark, small):
     plan = plan_of(ledger_jobs.ledger_adjacent_business_days(spark, small))
     # One lookup of the date and one per shifted column, all broadcast.
     assert plan.count("BroadcastHashJoin") >= 4 and "SortMergeJoin" not in plan
+
+
+def test_densify_reads_its_input_once(spark, small):
+    plan = plan_of(meter_jobs.densify_meter_readings(spark, small))
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan
+
+
+def test_stored_orders_join_without_moving_rows(spark, small):
+    order_tables.store_orders(spark, small, "plan_orders", "plan_lines")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        plan = plan_of(order_tables.order_fulfilment(spark, "plan_orders", "plan_lines"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert "SortMergeJoin" in plan and plan.count("Bucketed: true") == 2
+    assert "hashpartitioning(o_orderkey" not in plan and "hashpartitioning(l_orderkey" not in plan
+
+
+def test_monthly_balances_scan_the_ledger_once(spark, small):
+    assert plan_of(ledger_periods.account_monthly_balances(spark, small)).count("ReadSchema") == 1
