@@ -299,12 +299,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key:
     first = described.where("n_shingles > 0").groupBy("set").agg(F.min("key").alias("first"))
 
     alike = _alike(_signature_rows(rows, size, percent))
-    sketches = described.where("n_shingles > 0").dropDuplicates(["set"])
+    sketches = cut_lineage(described.where("n_shingles > 0").dropDuplicates(["set"]).select("set", "sketch", "n_shingles"))
     total = sketches.agg(F.sum(8 * F.size("sketch") + 64)).first()[0] or 0
     sketches = F.broadcast(sketches) if total <= _BROADCAST_BYTES else sketches
-    side = lambda name: sketches.select(F.col("set").alias(f"set_{name}"), F.col("sketch").alias(name),
-                                        F.col("n_shingles").alias(f"n_{name}"))
-    alike = alike.join(side("a"), "set_a").join(side("b"), "set_b").where(F.col("together") | _may_be_similar(percent))
+    # Both sides are the same table, so it is sent once.
+    sides = alike.join(sketches.alias("x"), F.expr("set_a = x.set")).join(sketches.alias("y"), F.expr("set_b = y.set"))
+    alike = sides.select("set_a", "set_b", "together", *(F.col(f"{side}.{c}").alias(name) for side, names in (
+        ("x", ("a", "n_a")), ("y", ("b", "n_b"))) for c, name in zip(("sketch", "n_shingles"), names, strict=True))) \
+        .where(F.col("together") | _may_be_similar(percent))
     candidates = connected_components(alike.select("set_a", "set_b")).toDF("set", "group") \
         .join(first, "set").select(F.col("first").alias("key"), "group")
     sketched = candidates.join(described.select("key", "n_shingles", F.col("sketch").alias("values")), "key")
