@@ -3,10 +3,10 @@
 A sketch has one bit for each possible hash, and every n-gram of a text flips its bit. Two
 sketches differ in at most as many bits as their sets in n-grams, and similar sets of known
 size differ in few. So the sketch is cut into more groups of words than there may be
-differences (pigeonhole): some group of three words has at most one that differs, and the
-other two agree. Texts that agree in no such pair of words aren't similar. Of those that do,
-short sketches show most of the pairs that only agree by chance, and the rest are compared
-n-gram by n-gram.
+differences (pigeonhole): at least two groups of three words have at most one that differs, and
+the other two agree. Texts that agree in fewer than two such pairs of words aren't similar,
+which rules out most that agree by chance. Short sketches show most of the others, and the rest
+are compared n-gram by n-gram.
 """
 
 from __future__ import annotations
@@ -34,9 +34,6 @@ _PAIRS = ((0, 1), (0, 2), (1, 2))
 #: In groups that share a signature, each text is checked against this many others; larger
 #: groups stay together as a whole.
 _NEIGHBOURS = 15
-#: Texts whose signatures a task remembers to have sent.
-_REMEMBERED = 1_000_000
-
 
 def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct n-grams as sorted 64-bit keys, one text after the other, and their numbers.
@@ -113,7 +110,7 @@ def _band_starts(percent: int, most: int) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which two sets share at least one if they are similar but not equal; each one's set number."""
+    """Keys of which two sets share at least two if they are similar but not equal; each one's set number."""
     starts = _band_starts(percent, 1 << int(sizes.max(initial=1)).bit_length())
     own = np.searchsorted(starts, sizes, "right") - 1
     keys, owners = [], []
@@ -122,7 +119,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         differences = 2 * (starts[band + 1] - 1) * (100 - percent) // (100 + percent)
         used = (sizes > 0) & (differences > 0) & (100 * sizes >= percent * starts[band])
         spare = (differences + 8) // 16
-        groups = np.where(used, differences // 2 + 1 + spare, 0)
+        groups = np.where(used, differences // 2 + 2 + spare, 0)
         base = 3 * (np.cumsum(groups) - groups)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         kept = used[owner]
@@ -136,7 +133,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         sketch = sketch.reshape(-1, 3)
         of = np.repeat(np.arange(len(sizes)), groups)
         place = (band[of] << 32 | np.arange(len(of)) - base[of] // 3).astype(np.uint64)
-        # Many sets agree in words with no bit, or only one. Similar sets agree in more groups than
+        # Many sets agree in words with no bit, or only one. Similar sets agree in two more groups than
         # are spare, so a set with no more groups of such words is found by the others.
         bits = np.bitwise_count(sketch).astype(np.int64)
         few = np.stack([bits[:, i] + bits[:, j] for i, j in _PAIRS])
@@ -153,36 +150,31 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
 
 
 def _signature_rows(rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Signatures and the sets that have them, each set once for each task."""
+    """Signatures and the keys of the texts that have them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for begin, end in batches_by_size(texts):
-                shingles, sizes = shingle_sets(texts[begin:end], size)
-                sets = _set_keys(shingles, sizes)
-                if len(sent) > _REMEMBERED:
-                    sent.clear()
-                new = np.array([s not in sent and not sent.add(s) for s in sets.tolist()], bool)
-                keys, owner = signatures(shingles[np.repeat(new, sizes)], np.where(new, sizes, 0), percent)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(sets[owner].view(np.int64))],
-                                      ["signature", "set"])
+            for begin, end in batches_by_size(pc.binary_length(batch.column("text")).to_pylist()):
+                some = batch.slice(begin, end - begin)
+                signed, owner = signatures(*shingle_sets(some.column("text").to_pylist(), size), percent)
+                yield pa.record_batch([pa.array(signed.view(np.int64)), some.column("key").take(pa.array(owner))],
+                                      ["signature", "key"])
 
-    return rows.select("text").mapInArrow(run, "signature long, set long")
+    return rows.mapInArrow(run, "signature long, key long")
 
 
 def _alike(signed: DataFrame) -> DataFrame:
-    """Pairs of sets that share a signature: each with the ones before it, or ``together`` with the first."""
+    """Pairs of texts that share two signatures, and ``together`` each text with the first of a larger group."""
     group = Window.partitionBy("signature")
     shared = signed.withColumn("size", F.count("*").over(group)).where("size > 1")
-    ordered = group.orderBy("set")
-    before = F.array(*(F.lag("set", i).over(ordered) for i in range(1, _NEIGHBOURS + 1)))
+    ordered = group.orderBy("key")
+    before = F.array(*(F.lag("key", i).over(ordered) for i in range(1, _NEIGHBOURS + 1)))
     large = F.col("size") > _NEIGHBOURS + 1
-    others = F.when(large, F.array(F.min("set").over(group))).otherwise(before)
-    pairs = shared.select(F.col("set").alias("set_a"), others.alias("others"), large.alias("together")) \
-        .select("set_a", F.explode("others").alias("set_b"), "together")
-    return pairs.where("set_a != set_b").groupBy("set_a", "set_b").agg(F.max("together").alias("together"))
+    others = F.when(large, F.array(F.min("key").over(group))).otherwise(before)
+    pairs = shared.select(F.col("key").alias("key_a"), others.alias("others"), large.alias("together")) \
+        .select("key_a", F.explode("others").alias("key_b"), "together")
+    return pairs.where("key_a != key_b").groupBy("key_a", "key_b") \
+        .agg(F.max("together").alias("together"), F.count("*").alias("shared")).where("together or shared > 1").drop("shared")
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int, apart: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -294,15 +286,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key:
                                ["key", "n_shingles", "set", "sketch"])
 
     described = cut_lineage(map_texts(rows, describe, "key long, n_shingles long, set long, sketch array<long>"))
-    first = described.where("n_shingles > 0").groupBy("set").agg(F.min("key").alias("first"))
-
-    alike = _alike(_signature_rows(rows, size, percent))
-    sketches = described.where("n_shingles > 0").dropDuplicates(["set"])
-    side = lambda name: sketches.select(F.col("set").alias(f"set_{name}"), F.col("sketch").alias(name),
-                                        F.col("n_shingles").alias(f"n_{name}"))
-    alike = alike.join(side("a"), "set_a").join(side("b"), "set_b").where(F.col("together") | _may_be_similar(percent))
-    candidates = connected_components(alike.select("set_a", "set_b")).toDF("set", "group") \
-        .join(first, "set").select(F.col("first").alias("key"), "group")
+    first = cut_lineage(described.where("n_shingles > 0").groupBy("set").agg(F.min("key").alias("first")))
+
+    # Only the first text of each set is compared: its key is short, and copies send nothing.
+    alike = _alike(_signature_rows(rows.join(small_enough(first.select(F.col("first").alias("key"))), "key", "left_semi"),
+                                   size, percent))
+    side = lambda name: described.select(F.col("key").alias(f"key_{name}"), F.col("sketch").alias(name),
+                                         F.col("n_shingles").alias(f"n_{name}"))
+    alike = alike.join(side("a"), "key_a").join(side("b"), "key_b").where(F.col("together") | _may_be_similar(percent))
+    candidates = connected_components(alike.select("key_a", "key_b")).toDF("key", "group")
     sketched = candidates.join(described.select("key", "n_shingles", F.col("sketch").alias("values")), "key")
     candidates = cut_lineage(_placed(_linked_groups(_placed(sketched, _SKETCHES_TOGETHER), percent), _SETS_TOGETHER))
 

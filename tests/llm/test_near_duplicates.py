@@ -75,7 +75,7 @@ def test_groups_of_documents(documents, odd_documents, no_documents):
 
 
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
-def test_similar_sets_always_share_a_signature(percent):
+def test_similar_sets_always_share_two_signatures(percent):
     rng = np.random.default_rng(percent)
     for size in [*range(2, 60), 150, 400, 1000]:
         whole = np.unique(rng.integers(0, 2**63, size, np.uint64))
@@ -88,7 +88,7 @@ def test_similar_sets_always_share_a_signature(percent):
             if np.array_equal(a, b):
                 continue
             keys, owner = signatures(np.concatenate([a, b]), np.array([len(a), len(b)]), percent)
-            assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size
+            assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size > 1
 
 
 def test_shingles_keep_long_texts_whole():
