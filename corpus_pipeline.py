@@ -51,8 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document piece's place in sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_content("word_bpe_49k.json"), 2048, 0, ids=False)
+    """Each document piece's token ids and its place in sequences of 2,048 tokens."""
+    return pack_documents(docs, tokenizer_content("word_bpe_49k.json"), 2048, 0)
 
 
 STAGES = [
