@@ -23,7 +23,7 @@ from datedim.llm.frames import fit_in_one_task, map_texts, text_rows
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|[^<]+|<", re.I | re.S)
+    r"|<(/?)([a-z][\w:-]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')|=)*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|[^<]+|<", re.I | re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
                     "q ruby rp rt s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -38,7 +38,7 @@ _OUTSIDE_NAMES = frozenset(
     "gdpr notice notices alert sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment "
     "comments disqus replies share sharing social related recommended newsletter subscribe signup login popup modal "
     "overlay contentinfo complementary search".split())
-#: An article element with a smaller share of the page's words is a teaser, not the page's article.
+#: Of several article elements, one with a smaller share of the page's words is a teaser, not the page's article.
 _TEASER = 0.05
 #: What a tag costs, in words, that only stands outside articles. One that is as usual inside costs half.
 _HIGHEST = 3.0
@@ -121,25 +121,31 @@ class _Outline:
         return tag
 
     def article(self) -> tuple[int, int] | None:
-        """The article element with the most words, if it has more than a teaser."""
+        """The article element with the most words, if it is the only one or has more than a teaser."""
         size = lambda span: self.words[span[1]] - self.words[span[0]]
         largest = max(self.articles, key=size, default=None)
-        return largest if largest and size(largest) > _TEASER * self.words[-1] else None
+        if not largest or not size(largest):
+            return None
+        alone = all(largest[0] <= begin and end <= largest[1] or begin <= largest[0] and largest[1] <= end
+                    for begin, end in self.articles)
+        return largest if alone or size(largest) > _TEASER * self.words[-1] else None
 
     def left_out(self, article: tuple[int, int] | None) -> dict[int, int]:
         """Begin and end of the elements that are no article text.
 
-        None of them holds the article or, on pages that mark none, most of the page's words.
-        If only a part of its name is suspicious, an element is left out if it is mostly links.
+        None of them holds the article or, on pages that mark none, most of the page's words
+        without being mostly links. If only a part of its name is suspicious, an element is left
+        out if it is mostly links.
         """
         spans = {}
         for begin, end, suspicion in self.suspects:
             words = self.words[end] - self.words[begin]
+            links = 2 * (self.linked[end] - self.linked[begin]) > words
             if article:
                 holds = begin <= article[0] and article[1] <= end
             else:
-                holds = 2 * words > self.words[-1] and self.tokens[begin][0] not in _HEAD
-            if not holds and (suspicion == 2 or 2 * (self.linked[end] - self.linked[begin]) > words):
+                holds = 2 * words > self.words[-1] and not links and self.tokens[begin][0] not in _HEAD
+            if not holds and (suspicion == 2 or links):
                 spans[begin] = end
         return spans
 
