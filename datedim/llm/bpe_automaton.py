@@ -69,29 +69,27 @@ class MergeAutomaton:
         return ok
 
     def encode(self, word: str) -> list[int]:
-        """The ids on the word's path; ``word`` is one pre-split word."""
+        """The ids on the word's path; ``word`` is one pre-split word.
+
+        One path spells each beginning of the word, and its last arc leads on from the path of
+        a shorter beginning. So one pass finds every beginning's last token, and nothing is undone.
+        """
         letters, end, tokens = "".join(symbols(word)), self._word_end, self._tokens
         n = len(letters)
-        path: list[tuple[int, int]] = []  # where each token starts, and its id
-        dead: set[int] = set()  # places from which the word can't be finished
-        at, last, stop = 0, -1, min(n, self._longest)
-        while at < n:
-            while stop > at:
-                token = tokens.get(letters[at:stop] + end if stop == n else letters[at:stop])
-                if token is not None and stop not in dead and (last < 0 or self._arc(last, token)):
+        starts, states = [0] * (n + 1), [-1] * (n + 1)  # each beginning's last token: where it starts, and its id
+        for stop in range(1, n + 1):
+            for start in range(max(0, stop - self._longest), stop):
+                token = tokens.get(letters[start:stop] + end if stop == n else letters[start:stop])
+                if token is not None and (start == 0 or self._arc(states[start], token)):
+                    starts[stop], states[stop] = start, token
                     break
-                stop -= 1
-            if stop > at:
-                path.append((at, token))
-                at, last, stop = stop, token, min(n, stop + self._longest)
-            elif path:  # no arc leads on from here: take a shorter token before it
-                dead.add(at)
-                stop = at - 1
-                at, _ = path.pop()
-                last = path[-1][1] if path else -1
             else:
                 raise ValueError(f"no path spells {word!r}")
-        return [token for _, token in path]
+        path, at = [], n
+        while at:
+            path.append(states[at])
+            at = starts[at]
+        return path[::-1]
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the arcs, joined by single spaces."""
