@@ -53,31 +53,42 @@ def _places(codes: np.ndarray) -> list[np.ndarray]:
     return [(scrambled >> np.uint64(20 * i) & np.uint64(ROWS - 1)).astype(np.int64) for i in range(LOOKUPS)]
 
 
+def _bit(masks: np.ndarray, language: int) -> np.ndarray:
+    """Whether each place's masks, one row for every 64 languages, hold the language."""
+    return (masks[language // 64] >> np.uint64(language % 64) & np.uint64(1)).astype(bool)
+
+
+def _add(counts: tuple[np.ndarray, np.ndarray] | None, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes so far and how often each occurred, with ``codes`` counted as well."""
+    new, n = np.unique(codes, return_counts=True)
+    if counts is None:
+        return new, n
+    merged, place = np.unique(np.concatenate([counts[0], new]), return_inverse=True)
+    return merged, np.bincount(place, weights=np.concatenate([counts[1], n]), minlength=len(merged)).astype(np.int64)
+
+
 class LanguageFilters:
-    """The filters of up to 64 languages and how full each is."""
+    """The languages' filters, 64 to a mask, and how full each is."""
 
     def __init__(self, languages: list[str], table: np.ndarray):
         self.languages, self.table = languages, table
-        full = np.array([np.count_nonzero(table >> np.uint64(i) & np.uint64(1)) / ROWS for i in range(len(languages))])
+        full = np.array([np.count_nonzero(_bit(table, i)) / ROWS for i in range(len(languages))])
         self.by_chance = np.minimum(full**LOOKUPS, 0.99)
         #: The share of foreign n-grams that hit: by chance, or as their code is that of one the filter contains.
         self.foreign_hits = np.minimum(self.by_chance - np.log1p(-np.minimum(full, 0.99)) * ROWS / LOOKUPS / CODES, 0.99)
 
     @classmethod
-    def learn(cls, counts: dict[str, np.ndarray]) -> LanguageFilters:
-        """Build the filters from how often each language's texts have each n-gram code."""
+    def learn(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageFilters:
+        """Build the filters from the n-gram codes in each language's texts and how often each occurs."""
         languages = sorted(counts)
-        if len(languages) > 64:
-            raise ValueError(f"{len(languages)} languages; a row has bits for 64")
         highest = np.zeros(CODES)
-        for n in counts.values():
-            np.maximum(highest, n / max(1, n.sum()), out=highest)
-        table = np.zeros(ROWS, np.uint64)
+        for codes, n in counts.values():
+            highest[codes] = np.maximum(highest[codes], n / max(1, n.sum()))
+        table = np.zeros((-(-len(languages) // 64), ROWS), np.uint64)
         for i, language in enumerate(languages):
-            n = counts[language]
-            inside = np.flatnonzero((n > 0) & (n / max(1, n.sum()) >= CONTAINED * highest))
-            for place in _places(inside):
-                table[place] |= np.uint64(1 << i)
+            codes, n = counts[language]
+            for place in _places(codes[n / max(1, n.sum()) >= CONTAINED * highest[codes]]):
+                table[i // 64, place] |= np.uint64(1 << i % 64)
         return cls(languages, table)
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -87,14 +98,13 @@ class LanguageFilters:
         nothing is known about texts with letters, so only those without letters are in none.
         """
         codes, owner, letters = gram_codes(texts)
-        masks = np.full(len(codes), np.uint64(2**64 - 1))
-        for place in _places(codes):
-            masks &= self.table[place]
-        total = np.bincount(owner, minlength=len(texts))
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), letters == 0
-        hits = np.stack([np.bincount(owner[(masks >> np.uint64(i) & np.uint64(1)).astype(bool)], minlength=len(texts))
-                         for i in range(len(self.languages))], axis=1)
+        masks = np.full((len(self.table), len(codes)), np.uint64(2**64 - 1))
+        for place in _places(codes):
+            masks &= self.table[:, place]
+        total = np.bincount(owner, minlength=len(texts))
+        hits = np.stack([np.bincount(owner[_bit(masks, i)], minlength=len(texts)) for i in range(len(self.languages))], axis=1)
         own = np.maximum(0, (hits - total[:, None] * self.by_chance) / (1 - self.by_chance))
         foreign = total[:, None] * self.foreign_hits
         none = (hits <= foreign + ABOVE_CHANCE * np.sqrt(foreign * (1 - self.foreign_hits))).all(axis=1)
@@ -125,15 +135,13 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
     sample = labelled_sample(rows, "lang", "key", per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> bytes:
-        counts: dict[str, np.ndarray] = {}
+        counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             texts, langs = batch.column("text").to_pylist(), np.array(batch.column("lang").to_pylist(), object)
             for begin, end in batches_by_size(texts):
                 codes, owner, _ = gram_codes(texts[begin:end])
                 for language in set(langs[begin:end]):
-                    own = codes[langs[begin:end][owner] == language]
-                    counts.setdefault(language, np.zeros(CODES, np.int64))
-                    counts[language] += np.bincount(own, minlength=CODES)
+                    counts[language] = _add(counts.get(language), codes[langs[begin:end][owner] == language])
         return LanguageFilters.learn(counts).dump()
 
     return fit_in_one_task(sample.select("text", "lang"), count)

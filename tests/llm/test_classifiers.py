@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from datedim.llm.frames import crc_part
 from datedim.llm.html_extract import extract_main_text, learn_tag_costs, main_text
-from datedim.llm.language_id import identify_languages, learn_languages
+from datedim.llm.language_id import LanguageFilters, gram_codes, identify_languages, learn_languages
 from datedim.llm.toxicity import learn_toxicity, score_toxicity
 
 
@@ -35,6 +37,33 @@ def test_languages_without_labelled_rows(no_documents, odd_documents):
     assert {r.lang_pred for r in identify_languages(odd_documents, model).collect()} == {"und"}
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    # Seventy made-up languages, each with its own words.
+    rng = random.Random(70)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(30)] for _ in range(70)]
+    rows = [(i, " ".join(rng.choices(words[i % 70], k=40)), f"l{i % 70:02}") for i in range(70 * 6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(frame.where("doc_id >= 350"), learn_languages(frame.where("doc_id < 350"))).collect()
+    assert len(found) == 70 and all(r.lang_pred == f"l{r.doc_id % 70:02}" and not r.in_none for r in found)
+
+
+def test_filters_agree_with_plain_sets():
+    # Invented texts; two languages share some words.
+    texts = {"a": "river stone garden window", "b": "fluss stein garten window", "c": "река камень сад окно"}
+    counts = {}
+    for language, text in texts.items():
+        codes, _, _ = gram_codes([text])
+        counts[language] = np.unique(codes, return_counts=True)
+    grams = {language: set(codes.tolist()) for language, (codes, _) in counts.items()}
+    queries = ["garden window stone", "garten fluss", "окно сад", "window", "stein im garten", "123 !?", ""]
+    found, scores, none = LanguageFilters.learn(counts).predict(queries)
+    for query, language, score, unknown in zip(queries, found, scores, none, strict=True):
+        codes = gram_codes([query])[0].tolist()
+        hits = {name: sum(c in own for c in codes) for name, own in grams.items()}
+        assert language == (max(sorted(hits), key=hits.get) if codes else "und")
+        assert unknown == (not codes) and score == pytest.approx(hits.get(language, 0) / max(1, sum(hits.values())), abs=0.01)
+
+
 @pytest.fixture(scope="module")
 def insults() -> list[tuple[int, str, int]]:
     """Invented documents: half of them hold one sentence with a made-up insult."""
@@ -131,6 +160,24 @@ def test_names_do_not_hide_the_article(before, after):
     assert text.splitlines() == [f"Paragraph {i} has some words about rivers and stones." for i in range(9)]
 
 
+@pytest.mark.parametrize("page", [
+    # A short article above hundreds of comments without telling names, and a menu that is most of the page.
+    f"<article>{BODY}</article><div>{'<p>I disagree with it all.</p>' * 2_000}</div>",
+    f"<main><article>{BODY}</article></main><div>{'<p>I disagree with it all.</p>' * 2_000}</div>",
+    f"<nav>{LINKS * 40}</nav><div>{BODY}</div>", f"<div class='site-menu'>{LINKS * 40}</div><div>{BODY}</div>"])
+def test_larger_comments_and_menus_are_left_out(page):
+    assert main_text(f"<body>{page}</body>", {}, 1.5).splitlines() == \
+        [f"Paragraph {i} has some words about rivers and stones." for i in range(9)]
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a href=\"", "<a b='", "<!", "<!--", "</p", "<a =", "<a b=\"'>"])
+def test_broken_pages_take_one_pass(broken):
+    begin = time.monotonic()
+    text = main_text(f"<article>{BODY}</article>" + broken * (1_000_000 // len(broken)), {}, 1.5)
+    assert len(text.splitlines()) == 9
+    assert time.monotonic() - begin < 20
+
+
 def test_parts_of_articles_with_telling_names_stay():
     page = f"""<article>{BODY}<section id="related-work"><p>Others wrote too.</p></section>
         <pre><span class="hljs-comment"># first</span> <span class="token comment"># second</span></pre>
