@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from datedim.llm.frames import cut_lineage, map_texts, text_rows
+from datedim.llm.frames import cut_lineage, map_texts, small_enough, text_rows
 from datedim.llm.library_tokens import library_tokenizer
 
 #: About this many pieces are numbered together.
@@ -197,7 +197,10 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = 20
                    key: str = "doc_id", text: str = "text", ids: bool = True) -> DataFrame:
     """``tokenized_pieces`` of all documents with their places, from ``pack_pieces``.
 
-    Repeated rows with equal keys and texts are packed each.
+    Repeated rows with equal keys and texts are packed each. The ids stay where they were
+    stored: only lengths are sorted, and each piece is sent its place.
     """
-    pieces = cut_lineage(tokenized_pieces(documents, tokenizer_json, capacity, end_id, key, text, ids))
-    return pack_pieces(pieces, capacity, [key, "piece", "ids_crc32"])
+    pieces = cut_lineage(tokenized_pieces(documents, tokenizer_json, capacity, end_id, key, text, ids)
+                         .withColumn("_row", F.monotonically_increasing_id()))
+    places = cut_lineage(pack_pieces(pieces.select("_row", "length"), capacity, ["_row"]).drop("length"))
+    return pieces.join(small_enough(places), "_row").drop("_row")
