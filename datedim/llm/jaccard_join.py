@@ -4,13 +4,14 @@ A sketch has one bit for each possible hash, and every n-gram of a text flips it
 sketches differ in at most as many bits as their sets in n-grams, and similar sets of known
 size differ in few. So the sketch is cut into more groups of words than there may be
 differences (pigeonhole): at least two groups of three words have at most one that differs, and
-the other two agree. Texts that agree in fewer than two such pairs of words aren't similar,
-which rules out most that agree by chance. Short sketches show most of the others, and the rest
-are compared n-gram by n-gram.
+the other two agree. These words are wide, so they hardly agree by chance, however many texts
+there are. Texts that agree in fewer than two such pairs of words aren't similar. Short sketches
+show most of the others, and the rest are compared n-gram by n-gram.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -128,17 +129,21 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
             continue
         word = base[owner] + ((part >> np.uint64(32)) * (3 * groups[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         begin = np.flatnonzero(np.diff(word, prepend=-1))
+        # A word is so wide that hardly any two n-grams flip the same bit; the flipped bits' places are kept, combined by XOR.
         sketch = np.zeros(3 * int(groups.sum()), np.uint64)
-        sketch[word[begin]] = np.bitwise_xor.reduceat(np.uint64(1) << (part & np.uint64(63)), begin)
+        sketch[word[begin]] = np.bitwise_xor.reduceat(part, begin)
+        bits = np.bincount(word, minlength=len(sketch)).reshape(-1, 3)
         sketch = sketch.reshape(-1, 3)
         of = np.repeat(np.arange(len(sizes)), groups)
         place = (band[of] << 32 | np.arange(len(of)) - base[of] // 3).astype(np.uint64)
-        # Many sets agree in words with no bit, or only one. Similar sets agree in two more groups than
-        # are spare, so a set with no more groups of such words is found by the others.
-        bits = np.bitwise_count(sketch).astype(np.int64)
+        # Many sets agree in words with no or few bits. A set differs from similar ones by its own size's
+        # measure, so it agrees with them in two more groups than are spare here, and a set with no more
+        # groups of such words is found by the others.
+        largest = np.minimum(100 * sizes // percent, starts[band + 1] - 1)
+        spare = groups - 2 - (sizes + largest) * (100 - percent) // (100 + percent) // 2
         few = np.stack([bits[:, i] + bits[:, j] for i, j in _PAIRS])
-        needed = np.full(len(sizes), 2)
-        for most in (1, 0):
+        needed = np.full(len(sizes), 3)
+        for most in (2, 1, 0):
             needed[np.bincount(of[(few <= most).any(axis=0)], minlength=len(sizes)) > spare] = most
         for (i, j), set_bits in zip(_PAIRS, few, strict=True):
             told = np.flatnonzero(set_bits >= needed[of])
@@ -295,7 +300,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key:
                                          F.col("n_shingles").alias(f"n_{name}"))
     alike = alike.join(side("a"), "key_a").join(side("b"), "key_b").where(F.col("together") | _may_be_similar(percent))
     candidates = connected_components(alike.select("key_a", "key_b")).toDF("key", "group")
-    sketched = candidates.join(described.select("key", "n_shingles", F.col("sketch").alias("values")), "key")
+    # Similar sets differ in size by one band at most, so each meets those of its own band and the next.
+    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-4))
+    sketched = candidates.join(described.select("key", "n_shingles", F.col("sketch").alias("values")), "key") \
+        .withColumn("band", F.explode(F.array(band, band + 1))).withColumn("group", F.xxhash64("group", "band")).drop("band")
     candidates = cut_lineage(_placed(_linked_groups(_placed(sketched, _SKETCHES_TOGETHER), percent), _SETS_TOGETHER))
 
     def collect(keys: list, texts: list[str]) -> pa.RecordBatch:
