@@ -21,9 +21,10 @@ from datedim.llm.characters import (
 )
 from datedim.llm.frames import fit_in_one_task, labelled_sample, map_texts, text_rows
 
-#: Codes of words and word beginnings (a power of two), and in how many sampled documents a
-#: code must occur to get a weight.
-CODES, LEAST_DOCUMENTS = 1 << 20, 10
+#: Codes of words and word beginnings (a power of two), and in how many sampled documents a code
+#: must occur to get a weight: what a single text has says nothing of others, and training itself
+#: holds down the weights of rare words.
+CODES, LEAST_DOCUMENTS = 1 << 20, 2
 #: Sentences that score less are taken as harmless, but for a text's worst one: thousands of them would add up.
 SUSPICIOUS = 0.05
 #: Lengths of the word beginnings that count besides whole words: inflected forms share them.

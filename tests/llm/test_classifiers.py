@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import time
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from datedim.llm.frames import crc_part
 from datedim.llm.html_extract import extract_main_text, learn_tag_costs, main_text
 from datedim.llm.language_id import LanguageFilters, gram_codes, identify_languages, learn_languages
-from datedim.llm.toxicity import learn_toxicity, score_toxicity
+from datedim.llm.toxicity import SUSPICIOUS, document_scores, learn_toxicity, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +101,26 @@ def test_very_long_harmless_texts_are_not_toxic(spark, insults):
         assert {r.score for r in score_toxicity(long, learn_toxicity(frame, labels)).collect()} == {0.0}
 
 
+def test_toxicity_learned_from_few_documents(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = learn_toxicity(documents, labels.where(crc_part("doc_id", 4) != 2))
+    held_out = labels.where((crc_part("doc_id", 4) == 2) & F.col("toxic").isNotNull())
+    found = score_toxicity(documents, model).join(held_out, "doc_id").groupBy("toxic").agg(F.avg("predicted"))
+    share = dict(found.collect())
+    assert share[1] > 0.75 and share[0] < 0.05
+
+
+def test_document_scores_agree_with_plain_products():
+    rng = np.random.default_rng(3)
+    text, scores = np.sort(rng.integers(0, 40, 300)), rng.random(300) ** 4
+    found = document_scores(scores, text, 41)
+    for i in range(41):
+        own = scores[text == i].tolist()
+        harmless = math.prod(1 - s for s in own if s >= SUSPICIOUS)
+        assert found[i] == pytest.approx(max([1 - harmless, *own]))
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir, larger, odd_documents, no_documents):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     model = learn_toxicity(larger, labels.where(crc_part("doc_id", 4) != 2))
