@@ -10,13 +10,13 @@ and a word has one path whose labels spell it: its encoding.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from datedim.llm.frames import map_texts, text_rows
 from datedim.llm.words import TokenizerFile, WordMemory, Words, symbols, tokens_per_text
+from datedim.llm.workers import remembered
 
 
 class MergeAutomaton:
@@ -120,7 +120,7 @@ class AutomatonTokenizer:
         return self._automaton.decode(ids)
 
 
-@lru_cache(maxsize=2)
+@remembered
 def tokenizer(content: str) -> AutomatonTokenizer:
     return AutomatonTokenizer(content)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from datedim.llm.characters import batches_by_size
+from datedim.llm.workers import begin_work, free_memory
 from datedim.sources.workspace import output_root
 
 
@@ -28,6 +29,7 @@ def map_texts(rows: DataFrame, work: Callable[[list, list[str]], pa.RecordBatch]
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_work(work)
         for batch in batches:
             for begin, end in batches_by_size(pc.binary_length(batch.column("text")).to_pylist()):
                 some = batch.slice(begin, end - begin)  # only these texts become Python strings
@@ -35,7 +37,7 @@ def map_texts(rows: DataFrame, work: Callable[[list, list[str]], pa.RecordBatch]
                 if carry:
                     result = result.append_column(carry, some.column(carry))
                 yield result
-            pa.default_memory_pool().release_unused()
+            free_memory()
 
     if carry:
         schema += f", {carry} {dict(rows.dtypes)[carry]}"
@@ -80,6 +82,7 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[Iterator[pa.RecordBatch]],
     """The model that ``fit`` makes of all rows of a sample of bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_work(fit)
         yield pa.record_batch([pa.array([fit(batches)], pa.binary())], ["model"])
 
     fitted = sample.repartition(1).mapInArrow(run, "model binary").first()

@@ -13,13 +13,13 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from datedim.llm.frames import fit_in_one_task, map_texts, text_rows
+from datedim.llm.workers import remembered
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -227,7 +227,7 @@ def learn_tag_costs(pages: DataFrame, key: str = "page_id", page: str = "html",
     return fit_in_one_task(chosen.select("text"), count)
 
 
-@lru_cache(maxsize=2)
+@remembered
 def _load(model: bytes) -> tuple[dict[str, float], float]:
     return tuple(json.loads(model))
 

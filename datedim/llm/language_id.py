@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from datedim.llm.characters import LETTER, batches_by_size, character_classes, code_points, lower_case, mix
 from datedim.llm.frames import fit_in_one_task, labelled_sample, map_texts, text_rows
+from datedim.llm.workers import remembered
 
 #: Characters in an n-gram; n-gram codes and rows of the filters (powers of two); rows per n-gram.
 GRAM, CODES, ROWS, LOOKUPS = 4, 1 << 21, 1 << 20, 2
@@ -119,7 +119,7 @@ class LanguageFilters:
         return out.getvalue()
 
 
-@lru_cache(maxsize=2)
+@remembered
 def _load(data: bytes) -> LanguageFilters:
     with np.load(io.BytesIO(data)) as stored:
         return LanguageFilters([str(x) for x in stored["languages"]], stored["table"])

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 from tokenizers import Tokenizer
 
 from datedim.llm.words import TokenizerFile, WordMemory, Words, symbols, tokens_per_text
+from datedim.llm.workers import remembered
 
 
 class LibraryTokenizer:
@@ -34,6 +33,6 @@ class LibraryTokenizer:
         return ids, counts
 
 
-@lru_cache(maxsize=2)
+@remembered
 def library_tokenizer(content: str) -> LibraryTokenizer:
     return LibraryTokenizer(content)

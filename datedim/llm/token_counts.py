@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from datedim.llm.frames import map_texts, text_rows
 from datedim.llm.words import TokenizerFile, WordMemory, Words, symbols, tokens_per_text
+from datedim.llm.workers import remembered
 
 
 def merged_length(parts: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -61,7 +61,7 @@ class TokenCounter:
         return tokens_per_text(words, self._memory.counts[rows], len(texts))
 
 
-@lru_cache(maxsize=2)
+@remembered
 def _counter(content: str) -> TokenCounter:
     return TokenCounter(content)
 

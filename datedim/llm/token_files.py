@@ -9,7 +9,6 @@ Spark's committer writes the files, so a lost executor or a repeated task leaves
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,11 +20,15 @@ from datedim.llm.frame_of_reference import pack, unpack
 from datedim.llm.frames import map_texts, text_rows
 from datedim.llm.library_tokens import library_tokenizer
 from datedim.llm.words import TokenizerFile
+from datedim.llm.workers import begin_work, free_memory
 
 #: Documents in a shard, and the most shards: their starts are known to every task.
 SHARD_ROWS, MOST_SHARDS = 5_000, 20_000
 #: A segment ends with the document that brings it to this many ids.
-SEGMENT_IDS = 1 << 18
+SEGMENT_IDS = 1 << 17
+#: Parquet needn't compress packed ids again, and it ends a page when that is full instead of
+#: after 100 segments: whole pages are held in memory, several times while they are compressed.
+_PARQUET = {"compression": "none", "parquet.page.size.row.check.min": 1}
 
 _SEGMENTS = "shard int, begin long, n_ids long, keys array<long>, lengths array<long>, ids binary"
 
@@ -62,6 +65,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
                                 data.cast(pa.binary())], ["shard", "key", "ids"])
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_work(pack)
         shard, begin, keys, parts, size = None, 0, [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -86,7 +90,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
 
     encoded = map_texts(text_rows(documents, key, text), encode, "shard int, key long, ids binary")
     encoded.repartition("shard").sortWithinPartitions("shard", "key").mapInArrow(segments, _SEGMENTS) \
-        .write.parquet(path)
+        .write.options(**_PARQUET).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
@@ -98,8 +102,7 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     before = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library_tokenizer.cache_clear()  # a worker that wrote the files still holds its words
-        gc.collect()
+        begin_work(unpack)
         for batch in batches:
             for start, keys, lengths, data in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 ids = unpack(data).astype("<u4", copy=False).tobytes()
@@ -109,7 +112,7 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                     [pa.array(keys, pa.int64()), pa.array(start + begins), pa.array(lengths, pa.int64()),
                      pa.array([ids[4 * a:4 * b] for a, b in zip(begins, ends, strict=True)], pa.binary())],
                     ["key", "start", "n_tokens", "ids"])
-            pa.default_memory_pool().release_unused()
+            free_memory()
 
     return files.join(F.broadcast(before), "shard") \
         .select((F.col("before") + F.col("begin")).alias("start"), "keys", "lengths", "ids") \

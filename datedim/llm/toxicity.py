@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from datedim.llm.characters import (
     LETTER, SpanHasher, batches_by_size, character_classes, code_points, lower_case,
 )
 from datedim.llm.frames import fit_in_one_task, labelled_sample, map_texts, text_rows
+from datedim.llm.workers import remembered
 
 #: Codes of words and word beginnings (a power of two), and in how many sampled documents a code
 #: must occur to get a weight: what a single text has says nothing of others, and training itself
@@ -135,7 +135,7 @@ class ToxicityModel:
         return out.getvalue()
 
 
-@lru_cache(maxsize=2)
+@remembered
 def _load(data: bytes) -> ToxicityModel:
     with np.load(io.BytesIO(data)) as stored:
         return ToxicityModel(stored["weights"], float(stored["base"]))

@@ -6,15 +6,19 @@ import hashlib
 import random
 import unicodedata
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from datedim.llm.bpe_automaton import MergeAutomaton, encode_and_decode
 from datedim.llm.characters import SpanHasher, code_points
 from datedim.llm.frame_of_reference import pack, unpack
-from datedim.llm.library_tokens import LibraryTokenizer
+from datedim.llm.frames import map_texts, text_rows
+from datedim.llm.library_tokens import LibraryTokenizer, library_tokenizer
 from datedim.llm.packing import pack_documents, plan_sequences
 from datedim.llm.token_counts import count_tokens, merged_length
 from datedim.llm.token_files import read_token_files, write_token_files
@@ -138,6 +142,22 @@ def check_packing(rows, capacity):
     return len(places)
 
 
+def test_packed_ids_are_not_compressed_again(some, scratch, tokenizer_dir):
+    write_token_files(some, f"{scratch}/plain", (tokenizer_dir / "byte_bpe_50k.json").read_text())
+    footers = [pq.read_metadata(f) for f in Path(scratch, "plain").glob("*.parquet")]
+    chunks = [m.row_group(g).column(c) for m in footers for g in range(m.num_row_groups) for c in range(m.num_columns)]
+    assert {c.compression for c in chunks if c.path_in_schema == "ids"} == {"UNCOMPRESSED"}
+
+
+def test_workers_forget_tokenizers_when_other_work_begins(some, tokenizer_dir):
+    pack_documents(some, (tokenizer_dir / "word_bpe_49k.json").read_text()).collect()
+
+    def held(keys: list, texts: list[str]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([library_tokenizer.cache_info().currsize] * len(keys))], ["n"])
+
+    assert {r.n for r in map_texts(text_rows(some), held, "n long").collect()} == {0}
+
+
 @pytest.mark.parametrize("capacity", [7, 64, 2048])
 def test_packing(some, tokenizer_dir, capacity, monkeypatch):
     monkeypatch.setattr("datedim.llm.packing._GROUP_ROWS", 100)
