@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from datedim.llm.characters import SpanHasher, batches_by_size, code_points, gather_runs, mix
 from datedim.llm.components import connected_components
 from datedim.llm.frames import cut_lineage, map_texts, small_enough, text_rows
+from datedim.llm.workers import begin_work, free_memory
 
 #: White space that separates words, and the odd factors that tell an n-gram's places apart.
 _BLANKS = np.isin(np.arange(128), [9, 10, 11, 12, 13, 32])
@@ -158,12 +159,14 @@ def _signature_rows(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Signatures and the keys of the texts that have them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_work(signatures)
         for batch in batches:
             for begin, end in batches_by_size(pc.binary_length(batch.column("text")).to_pylist()):
                 some = batch.slice(begin, end - begin)
                 signed, owner = signatures(*shingle_sets(some.column("text").to_pylist(), size), percent)
                 yield pa.record_batch([pa.array(signed.view(np.int64)), some.column("key").take(pa.array(owner))],
                                       ["signature", "key"])
+            free_memory()
 
     return rows.mapInArrow(run, "signature long, key long")
 
