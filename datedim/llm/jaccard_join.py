@@ -12,7 +12,7 @@ show most of the others, and the rest are compared n-gram by n-gram.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -185,8 +185,8 @@ def _alike(signed: DataFrame) -> DataFrame:
         .agg(F.max("together").alias("together"), F.count("*").alias("shared")).where("together or shared > 1").drop("shared")
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, apart: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of sets of different kinds (``apart``) or, if all are alike, any pairs, that reach the similarity."""
+def similar_sets(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Sets, each with the later ones that reach the similarity."""
     sizes = np.array([len(s) for s in sets])
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -204,13 +204,11 @@ def similar_pairs(sets: list[np.ndarray], percent: int, apart: np.ndarray) -> It
         common += (member @ member.T).astype(np.int64)
     union = sizes[:, None] + sizes - common
     linked = np.triu(100 * common >= percent * union, 1)
-    if apart.any() and not apart.all():
-        linked &= apart[:, None] != apart
-    yield from zip(*(x.tolist() for x in np.nonzero(linked)), strict=True)
+    yield from ((i, np.flatnonzero(linked[i])) for i in np.flatnonzero(linked.any(axis=1)).tolist())
 
 
-def similar_sketches(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of sets whose short sketches differ in few enough bits for the sets to be similar."""
+def similar_sketches(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Sets, each with others whose short sketches differ in few enough bits for the sets to be similar."""
     lengths = np.array([len(s) for s in sketches])
     for length in np.unique(lengths).tolist():
         own = np.flatnonzero(lengths == length)
@@ -224,7 +222,8 @@ def similar_sketches(sketches: list[np.ndarray], sizes: np.ndarray, percent: int
             for i, row in zip(own.tolist(), a, strict=True):
                 distance = np.bitwise_count(row ^ b).sum(axis=1, dtype=np.int64)
                 near = distance * (100 + percent) <= (sizes[i] + sizes[other]) * (100 - percent)
-                yield from ((i, j) for j in other[near].tolist() if i != j)
+                if near.any():
+                    yield i, other[near]
 
 
 def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
@@ -233,42 +232,65 @@ def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def _links(table: pa.Table, percent: int) -> pa.Table:
-    """Enough links between the group's texts to connect all that are connected."""
-    keys, values = table.column("key").to_pylist(), _arrays(table.column("values"))
+    """Link the components whose texts are similar here to the smallest of them."""
+    values, component = _arrays(table.column("values")), table.column("component").to_numpy()
     if "n_shingles" in table.column_names:
-        pairs = similar_sketches(values, table.column("n_shingles").to_numpy(), percent)
+        similar = similar_sketches(values, table.column("n_shingles").to_numpy(), percent)
     else:
-        pairs = similar_pairs(values, percent, table.column("second").to_numpy())
-    root = list(range(len(keys)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    found = []
-    for i, j in pairs:
-        if (a := find(i)) != (b := find(j)):
-            root[a] = b
-            found.append((keys[i], keys[j]))
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-
-def _placed(members: DataFrame, together: int) -> DataFrame:
-    """Cut large groups into parts: adds ``place``, the group, its last part, and the row's own part."""
-    parts = members.groupBy("group").agg((F.count("*") / together).cast("int").alias("last"))
-    part = F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int")
-    return members.join(parts, "group").withColumn("place", F.struct("group", "last", part.alias("part"))).drop("group", "last")
-
-
-def _linked_groups(placed: DataFrame, percent: int) -> DataFrame:
-    """Compare each group's rows by their ``values``, part by part; ``key`` and ``group`` of those that have links."""
-    meeting = placed.select("*", "place.*", F.explode(F.sequence(F.lit(0), "place.last")).alias("other")) \
-        .withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other"), "second": F.col("part") > F.col("other")}) \
-        .drop("place", "last", "part", "other")
-    links = meeting.groupBy("group", "i", "j").applyInArrow(lambda t: _links(t, percent), "a long, b long")
-    return connected_components(links).toDF("key", "group")
+        similar = similar_sets(values, percent)
+    lowest = component.copy()
+    for i, others in similar:
+        met = np.unique(np.append(lowest[others], lowest[i]))
+        if len(met) > 1:
+            lowest[np.isin(lowest, met)] = met[0]
+    links = np.unique(np.stack([component, lowest])[:, component != lowest], axis=1)
+    return pa.table({"a": links[0], "b": links[1]})
+
+
+def _compare(placed: DataFrame, percent: int) -> DataFrame:
+    """Compare the ``values`` of each row with those of its group's parts ``place.first`` to ``place.last``;
+    ``node`` and ``component`` of the components that this links."""
+    meeting = placed.select("*", "place.*", F.explode(F.sequence("place.first", "place.last")).alias("other")) \
+        .withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}) \
+        .drop("place", "part", "first", "last", "other")
+    return connected_components(meeting.groupBy("group", "i", "j").applyInArrow(lambda t: _links(t, percent), "a long, b long"))
+
+
+def _linked_groups(members: DataFrame, with_values: Callable[[DataFrame], DataFrame], percent: int, together: int) -> DataFrame:
+    """``key`` and ``group``, the smallest key reachable, of the rows that have links in their ``group``.
+
+    ``with_values`` adds the ``values`` to compare to rows of ``key`` and ``place``. Large groups are cut
+    into parts. First, one part meets all others, which links most texts that are alike. Pairs
+    within a component can't link anything new, so then only texts outside the group's largest
+    component meet the whole group.
+    """
+    parts = lambda rows: (rows / together).cast("int") + 1
+    part_of = lambda number: F.pmod(F.xxhash64("key"), number).cast("int")
+    place = lambda component, part, first, last: F.struct(
+        "group", component.alias("component"), part.alias("part"), first.alias("first"), last.alias("last")).alias("place")
+
+    sizes = members.groupBy("group").agg(parts(F.count("*")).alias("parts"))
+    part, last = part_of(F.col("parts")), F.col("parts") - 1
+    first_meeting = members.join(sizes, "group").select("key", place(
+        F.col("key"), part, F.when(part == 0, F.least(last, F.lit(1))).otherwise(0), F.when(part == 0, last).otherwise(0)))
+    linked = cut_lineage(_compare(with_values(first_meeting), percent).toDF("key", "component"))
+
+    members = members.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    size, largest = F.sum("count"), F.max("count")
+    unfinished = cut_lineage(
+        members.groupBy("group", "component").count().groupBy("group")
+        .agg(F.max_by("component", "count").alias("largest"), parts(largest).alias("inner"),
+             parts(size - largest).alias("outer"), ((size >= together) & (size > largest)).alias("unfinished"))
+        .where("unfinished"))
+    if unfinished.isEmpty():
+        return linked.toDF("key", "group")
+    inside = F.col("component") == F.col("largest")
+    part = F.when(inside, part_of(F.col("inner"))).otherwise(F.col("inner") + part_of(F.col("outer")))
+    second_meeting = members.join(small_enough(unfinished), "group").select("key", place(
+        F.col("component"), part, F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1))
+    more = _compare(with_values(second_meeting), percent).toDF("component", "group")
+    return linked.join(more, "component", "full").select(F.coalesce("key", "component").alias("key"),
+                                                         F.coalesce("group", "component").alias("group"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key: str = "doc_id",
@@ -305,9 +327,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key:
     candidates = connected_components(alike.select("key_a", "key_b")).toDF("key", "group")
     # Similar sets differ in size by one band at most, so each meets those of its own band and the next.
     band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-4))
-    sketched = candidates.join(described.select("key", "n_shingles", F.col("sketch").alias("values")), "key") \
-        .withColumn("band", F.explode(F.array(band, band + 1))).withColumn("group", F.xxhash64("group", "band")).drop("band")
-    candidates = cut_lineage(_placed(_linked_groups(_placed(sketched, _SKETCHES_TOGETHER), percent), _SETS_TOGETHER))
+    banded = candidates.join(described.select("key", "n_shingles"), "key").withColumn("band", F.explode(F.array(band, band + 1))) \
+        .select("key", F.xxhash64("group", "band").alias("group"))
+    sketches = described.select("key", "n_shingles", F.col("sketch").alias("values"))
+    candidates = cut_lineage(_linked_groups(cut_lineage(banded), lambda placed: placed.join(sketches, "key"), percent, _SKETCHES_TOGETHER))
 
     def collect(keys: list, texts: list[str]) -> pa.RecordBatch:
         shingles, sizes = shingle_sets(texts, size)
@@ -315,8 +338,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, key:
         return pa.record_batch([pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(shingles.view(np.int64)))],
                                ["key", "values"])
 
-    sets = map_texts(rows.join(small_enough(candidates), "key"), collect, "key long, values array<long>", "place")
-    linked = _linked_groups(sets, percent).toDF("first", "component")
+    def with_sets(placed: DataFrame) -> DataFrame:
+        return map_texts(rows.join(small_enough(cut_lineage(placed)), "key"), collect, "key long, values array<long>", "place")
+
+    linked = _linked_groups(candidates, with_sets, percent, _SETS_TOGETHER).toDF("first", "component")
     components = first.join(linked, "first", "left").select("set", F.coalesce("component", "first").alias("component"))
     return described.join(components, "set", "left").select(
         F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"))

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from datedim.llm import jaccard_join
 from datedim.llm.components import connected_components
 from datedim.llm.jaccard_join import near_duplicates, shingle_sets, signatures
 from tests.llm.conftest import texts_of
@@ -67,6 +68,26 @@ def test_groups_on_texts_at_all_distances(spark, percent, size):
     assert found == by_force({i: t or "" for i, t in enumerate(texts)}, percent, size)
 
 
+def test_large_groups_need_few_links(spark, monkeypatch):
+    rng = random.Random(3)
+    text = [f"w{i}" for i in range(100)]
+    texts = [edited(rng, text, rng.randint(0, 5)) for _ in range(450)]
+    for _ in range(150):  # each version is like the one before, but not like much older ones
+        text = edited(rng, text, 2).split()
+        texts.append(" ".join(text))
+    links = []
+
+    def counted(edges):
+        links.append(edges.count())
+        return connected_components(edges)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", counted)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame).collect()}
+    assert found == by_force(dict(enumerate(texts)), 80, 5)
+    assert max(links[1:]) < 3 * len(texts)  # the first are candidates by their signatures
+
+
 def test_groups_of_documents(documents, odd_documents, no_documents):
     for frame in (documents, odd_documents):
         found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame, 85, 4).collect()}
